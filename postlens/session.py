@@ -31,6 +31,7 @@ def build_session(master: str = "local[*]", app_name: str = "postlens",
     """Create (or reuse) a session with the job settings.  Meant for local runs and tests."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**SESSION_SETTINGS, **(extra or {})}.items():
         builder = builder.config(key, value)
