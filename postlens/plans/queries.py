@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session
-from ..functions import geo
-from ..operators import panels, terms
-from ..sources import feed, lexicon, store
+from ..functions import geo, text
+from ..operators import authors, delivery, enrich, labels, panels, profiles, terms
+from ..sources import feed, lexicon, search_store, store
 from .inputs import Inputs
 
 # ---------------------------------------------------------------- feed and posts
@@ -68,49 +68,43 @@ def place_center(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact point, else place centre, else nulls, with the source used."""
-    from ..operators.enrich import with_coordinates
-    located = with_coordinates(Inputs(spark, data_dir).valid)
+    located = enrich.with_coordinates(Inputs(spark, data_dir).valid)
     return located.select(F.col("post_id").alias("id"), F.col("geo_lat").alias("lat"),
                           F.col("geo_lon").alias("lon"), F.col("geo_source").alias("source"))
 
 
 def engagement_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reposts plus likes per valid post delivery."""
-    from ..operators.enrich import with_engagement
-    return with_engagement(Inputs(spark, data_dir).valid).select(
+    return enrich.with_engagement(Inputs(spark, data_dir).valid).select(
         F.col("post_id").alias("id"), "retweets", "favorites", "engagement")
 
 
 def influence_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geometric mean of reach and engagement per valid post delivery."""
-    from ..operators.enrich import with_influence
-    scored = with_influence(Inputs(spark, data_dir).valid)
+    scored = enrich.with_influence(Inputs(spark, data_dir).valid)
     return scored.select(F.col("post_id").alias("id"), "author_id",
                          F.coalesce("followers", F.lit(0)).alias("followers"), "engagement", "influence")
 
 
 def lexicon_hits(spark: SparkSession, data_dir: str, revision: int | None = None) -> DataFrame:
     """Positive and negative opinion words found in each post's text."""
-    from ..operators.enrich import with_lexicon_hits
     inputs = Inputs(spark, data_dir, revision)
-    return with_lexicon_hits(inputs.valid, inputs.lexicon_sets).select(
+    return enrich.with_lexicon_hits(inputs.valid, inputs.lexicon_sets).select(
         F.col("post_id").alias("id"), "pos_hits", "neg_hits")
 
 
 def sentiment_score(spark: SparkSession, data_dir: str, revision: int | None = None) -> DataFrame:
     """tanh(pos_hits - neg_hits) per valid post delivery."""
-    from ..operators.enrich import with_sentiment
     inputs = Inputs(spark, data_dir, revision)
-    return with_sentiment(inputs.valid, inputs.lexicon_sets).select(
+    return enrich.with_sentiment(inputs.valid, inputs.lexicon_sets).select(
         F.col("post_id").alias("id"), "pos_hits", "neg_hits", "score")
 
 
 def sentiment_label(spark: SparkSession, data_dir: str, positive_above: float = 0.3,
                     negative_below: float = 0.3, revision: int | None = None) -> DataFrame:
     """Positive above ``positive_above``, else Negative below ``negative_below``, else Neutral."""
-    from ..operators.enrich import with_sentiment
     inputs = Inputs(spark, data_dir, revision)
-    return with_sentiment(inputs.valid, inputs.lexicon_sets, positive_above, negative_below).select(
+    return enrich.with_sentiment(inputs.valid, inputs.lexicon_sets, positive_above, negative_below).select(
         F.col("post_id").alias("id"), "score", "sentiment")
 
 
@@ -203,3 +197,240 @@ def dashboard(spark: SparkSession, data_dir: str, start=None, end=None) -> DataF
     """Every saved panel over the fact tables, under one optional time range."""
     inputs = Inputs(spark, data_dir)
     return panels.dashboard(panels.read_panels(inputs.table("panel_catalog")), inputs.facts, start, end)
+
+
+# ---------------------------------------------------------------- delivery checks
+
+
+def late_posts(spark: SparkSession, data_dir: str, threshold: int = 600) -> DataFrame:
+    """Deliveries that reached the broker more than ``threshold`` seconds after creation."""
+    return delivery.late_posts(Inputs(spark, data_dir).valid, threshold)
+
+
+def partition_delivery_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: messages, repeats, keyless and rejected messages, time range."""
+    return delivery.partition_delivery_stats(feed.parse_posts(Inputs(spark, data_dir).feed, keep=("msg_key",)))
+
+
+def duplicate_post_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts delivered more than once, by redelivery or by a resend."""
+    return delivery.duplicate_post_ids(Inputs(spark, data_dir).valid)
+
+
+def posts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries, distinct posts and reposts per day of post time."""
+    return delivery.posts_per_day(Inputs(spark, data_dir).valid)
+
+
+def retweet_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily share of reposts among distinct posts."""
+    return delivery.retweet_share(Inputs(spark, data_dir).distinct)
+
+
+# ---------------------------------------------------------------- authors and posts
+
+
+def _scored_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrich.with_influence(Inputs(spark, data_dir).distinct)
+
+
+def top_engaged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 distinct posts with the most engagement."""
+    return authors.top_engaged_posts(_scored_distinct(spark, data_dir))
+
+
+def top_influencers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 authors with the best influence score of any of their posts."""
+    return authors.top_influencers(_scored_distinct(spark, data_dir))
+
+
+def author_follower_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each author's follower count at the first and last post, and its peak."""
+    return authors.author_follower_growth(Inputs(spark, data_dir).distinct)
+
+
+def top_authors_by_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 authors with the most distinct posts."""
+    return authors.top_authors_by_posts(Inputs(spark, data_dir).distinct)
+
+
+def top_retweeted_originals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 originals reposted most often within the feed."""
+    return authors.top_retweeted_originals(Inputs(spark, data_dir).distinct)
+
+
+def copy_paste_campaigns(spark: SparkSession, data_dir: str, min_authors: int = 3) -> DataFrame:
+    """Identical texts posted by at least ``min_authors`` accounts."""
+    return authors.copy_paste_campaigns(Inputs(spark, data_dir).distinct, min_authors)
+
+
+def top_mentioned_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 accounts mentioned in the most distinct posts."""
+    return authors.top_mentioned_accounts(Inputs(spark, data_dir).distinct)
+
+
+def author_session_bursts(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Each author's bursts: runs of posts at most ``gap_seconds`` apart."""
+    return authors.author_sessions(Inputs(spark, data_dir).distinct, gap_seconds)
+
+
+def upsert_author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current profile per author, merged into a stored author table."""
+    root = f"{session.new_work_dir(spark, 'author_profiles')}"
+    return profiles.merge_profiles(spark, Inputs(spark, data_dir).valid, root)
+
+
+# ---------------------------------------------------------------- sentiment views
+
+
+def sentiment_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label counts per hour of post time."""
+    facts = Inputs(spark, data_dir).facts["sentiments"]
+    return facts.groupBy(F.date_trunc("hour", "time").alias("hour"), "sentiment").agg(
+        F.count(F.lit(1)).alias("post_count"))
+
+
+def _located(spark: SparkSession, data_dir: str) -> DataFrame:
+    enriched = Inputs(spark, data_dir).enriched
+    return enriched.where(F.col("country").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
+
+
+def sentiment_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label counts and mean score per country of located posts."""
+    return _located(spark, data_dir).groupBy("country", "sentiment").agg(
+        F.count(F.lit(1)).alias("post_count"), F.avg("score").alias("avg_score"))
+
+
+def geo_grid_sentiment(spark: SparkSession, data_dir: str, precision: int = 2) -> DataFrame:
+    """Label counts per geohash cell of located posts."""
+    located = _located(spark, data_dir)
+    return located.groupBy(geo.geohash(F.col("lat"), F.col("lon"), precision).alias("geohash"), "sentiment").agg(
+        F.count(F.lit(1)).alias("post_count"))
+
+
+def _term_sentiment(enriched: DataFrame, terms_col) -> DataFrame:
+    terms_rows = enriched.select(F.explode(terms_col).alias("term"), "score", "sentiment")
+    return terms_rows.groupBy("term").agg(
+        F.count(F.lit(1)).alias("post_count"), F.avg("score").alias("avg_score"),
+        F.count(F.when(F.col("sentiment") == "Positive", 1)).alias("positive_count"))
+
+
+def keyword_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per keyword: posts, mean score and positive posts."""
+    return _term_sentiment(Inputs(spark, data_dir).enriched, F.array_distinct("keywords"))
+
+
+def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hashtag regardless of case: posts, mean score and positive posts."""
+    return _term_sentiment(Inputs(spark, data_dir).enriched, text.distinct_lower_terms(F.col("hashtags")))
+
+
+# ---------------------------------------------------------------- hashtags and countries
+
+
+def hashtag_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per day and hashtag, regardless of case."""
+    return terms.daily_term_counts(Inputs(spark, data_dir).facts["hashtags"], "hashtags")
+
+
+def trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the 10 hashtags whose post count grew most over the day before."""
+    return terms.trending_terms(hashtag_daily_counts(spark, data_dir), 10)
+
+
+def hashtag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts using each pair of different hashtags together."""
+    return terms.term_pairs(Inputs(spark, data_dir).facts["hashtags"], "hashtags")
+
+
+def hashtag_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtags written under more than one spelling."""
+    return terms.case_variants(Inputs(spark, data_dir).facts["hashtags"], "hashtags")
+
+
+def country_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location facts per day and country."""
+    facts = Inputs(spark, data_dir).facts["locations"]
+    return facts.groupBy(F.to_date("time").alias("post_date"), "country").agg(F.count(F.lit(1)).alias("post_count"))
+
+
+# ---------------------------------------------------------------- lexicon upkeep and human labels
+
+
+def lexicon_gap_words(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """The 50 most used keywords that neither opinion list holds."""
+    inputs = Inputs(spark, data_dir)
+    kw = terms.row_terms(inputs.facts["keywords"], "keywords")
+    known = inputs.lexicon.select(F.col("word").alias("term")).distinct()
+    return terms.top_k(terms.term_counts(kw.join(known, "term", "left_anti")), "term", k)
+
+
+def lexicon_conflicts(spark: SparkSession, data_dir: str, revision: int | None = None) -> DataFrame:
+    """Opinion-list entries that cancel out, can never match, or repeat."""
+    entries = lexicon.lexicon_entries(Inputs(spark, data_dir).opinion_lexicon, revision)
+    return labels.lexicon_conflicts(entries)
+
+
+def _votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labels.counted_votes(Inputs(spark, data_dir).table("sentiment_labels"))
+
+
+def gold_sentiment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One agreed label per post that has a strict majority."""
+    return labels.gold_labels(_votes(spark, data_dir))
+
+
+def annotator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each annotator's counted vote equals the agreed label."""
+    votes = _votes(spark, data_dir)
+    return labels.annotator_agreement(votes, labels.gold_labels(votes))
+
+
+def _gold_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agreed labels joined to the distinct posts they label."""
+    inputs = Inputs(spark, data_dir)
+    gold = labels.gold_labels(labels.counted_votes(inputs.table("sentiment_labels")))
+    return inputs.distinct.join(gold.select("post_id", "gold"), "post_id")
+
+
+def sentiment_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion matrix of the three-way lexicon labels against the agreed labels."""
+    inputs = Inputs(spark, data_dir)
+    scored = enrich.with_sentiment(_gold_posts(spark, data_dir), inputs.lexicon_sets, 0.3, -0.3)
+    return labels.confusion(scored.select("gold", F.lower("sentiment").alias("predicted")))
+
+
+def label_word_log_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keywords ranked by log-odds between positive and negative agreed labels."""
+    inputs = Inputs(spark, data_dir)
+    examples = _gold_posts(spark, data_dir).where(F.col("gold").isin("positive", "negative"))
+    examples = enrich.with_keywords(examples, inputs.stop_words)
+    return labels.word_log_odds(examples.select("post_id", "gold", "keywords"), inputs.lexicon)
+
+
+# ---------------------------------------------------------------- legacy store and export
+
+
+def migrate_index_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed fact rows from the legacy store's export, merged by document id into stored tables."""
+    migrated = search_store.migrate_export(Inputs(spark, data_dir).table("index_export"))
+    root = f"{session.new_work_dir(spark, 'legacy')}/legacy_facts"
+    return search_store.merge_legacy(spark, migrated, root)
+
+
+def dashboard_with_history(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Dashboard panels over legacy documents and new fact rows together."""
+    inputs = Inputs(spark, data_dir)
+    legacy = search_store.legacy_facts(search_store.migrate_export(inputs.table("index_export")))
+    combined = {name: df.unionByName(legacy[name]) for name, df in inputs.facts.items()}
+    return panels.dashboard(panels.read_panels(inputs.table("panel_catalog")), combined, start, end)
+
+
+def export_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four fact tables as all-string documents, one JSON folder per index."""
+    documents = search_store.as_documents(Inputs(spark, data_dir).facts)
+    root = f"{session.new_work_dir(spark, 'export')}/documents"
+    search_store.write_documents(documents, root)
+    return (spark.read.schema("time_ms string, country string, geolocation string, sentiment string, "
+                              "terms string, index_name string").json(root)
+            .select("index_name", "time_ms", "country", "geolocation", "sentiment", "terms"))

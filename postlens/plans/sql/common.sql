@@ -116,7 +116,8 @@ p_terms AS (
 geo2 AS (
   SELECT *, least(floor((lon + 180.0) / 360.0 * 32.0), 31)::BIGINT AS gx,
             least(floor((lat + 90.0) / 180.0 * 32.0), 31)::BIGINT AS gy
-  FROM f_locations
+  FROM (SELECT id, time, country, lat, lon, sentiment FROM scored
+        WHERE country IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL)
 ),
 geo2_cells AS (
   SELECT *,
@@ -125,4 +126,25 @@ geo2_cells AS (
     || substr('0123456789bcdefghjkmnpqrstuvwxyz',
       1 + ((((gy >> 2) & 1) << 4) | (((gx >> 1) & 1) << 3) | (((gy >> 1) & 1) << 2) | ((gx & 1) << 1) | (gy & 1))::INTEGER, 1) AS geohash
   FROM geo2
+),
+label_rows AS (
+  SELECT DISTINCT label_id, post_id, annotator, labeled_at,
+         lower(regexp_replace(label, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g')) AS label
+  FROM sentiment_labels
+),
+votes AS (
+  SELECT post_id, annotator, arg_max(label, (labeled_at, label_id)) AS label
+  FROM label_rows WHERE label IN ('positive', 'negative', 'neutral') GROUP BY post_id, annotator
+),
+gold AS (
+  SELECT post_id, gold, votes, agree FROM (
+    SELECT post_id,
+           count(*) FILTER (WHERE label = 'positive') AS p, count(*) FILTER (WHERE label = 'negative') AS n,
+           count(*) FILTER (WHERE label = 'neutral') AS u, count(*) AS votes,
+           greatest(count(*) FILTER (WHERE label = 'positive'), count(*) FILTER (WHERE label = 'negative'),
+                    count(*) FILTER (WHERE label = 'neutral')) AS agree,
+           CASE WHEN count(*) FILTER (WHERE label = 'positive') > greatest(count(*) FILTER (WHERE label = 'negative'), count(*) FILTER (WHERE label = 'neutral')) THEN 'positive'
+                WHEN count(*) FILTER (WHERE label = 'negative') > greatest(count(*) FILTER (WHERE label = 'positive'), count(*) FILTER (WHERE label = 'neutral')) THEN 'negative'
+                WHEN count(*) FILTER (WHERE label = 'neutral') > greatest(count(*) FILTER (WHERE label = 'positive'), count(*) FILTER (WHERE label = 'negative')) THEN 'neutral' END AS gold
+    FROM votes GROUP BY post_id) WHERE gold IS NOT NULL
 )

@@ -136,10 +136,13 @@ def _post_fields(j: Column) -> list[Column]:
     ]
 
 
-def parse_posts(feed: DataFrame) -> DataFrame:
-    """Typed post fields for every feed row; repeats kept, dirt gives nulls."""
-    staged = _parsed_stage(feed)
-    return staged.select("part_no", "msg_offset", "broker_ts", *_post_fields(F.col("j")))
+def parse_posts(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed post fields for every feed row; repeats kept, dirt gives nulls.
+
+    ``keep`` names extra feed columns (such as ``msg_key``) to carry along.
+    """
+    staged = _parsed_stage(feed, *keep)
+    return staged.select("part_no", "msg_offset", "broker_ts", *_post_fields(F.col("j")), *keep)
 
 
 def valid_posts(posts: DataFrame) -> DataFrame:
