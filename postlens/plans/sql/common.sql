@@ -147,4 +147,19 @@ gold AS (
                 WHEN count(*) FILTER (WHERE label = 'negative') > greatest(count(*) FILTER (WHERE label = 'positive'), count(*) FILTER (WHERE label = 'neutral')) THEN 'negative'
                 WHEN count(*) FILTER (WHERE label = 'neutral') > greatest(count(*) FILTER (WHERE label = 'positive'), count(*) FILTER (WHERE label = 'negative')) THEN 'neutral' END AS gold
     FROM votes GROUP BY post_id) WHERE gold IS NOT NULL
+),
+legacy_docs AS (
+  SELECT index_name, doc_id, any_value(source_doc)::JSON AS d FROM index_export GROUP BY index_name, doc_id
+),
+legacy AS (
+  SELECT index_name, doc_id,
+         CASE WHEN regexp_full_match(d->>'time', '[0-9]+') THEN epoch_ms(TRY_CAST(d->>'time' AS BIGINT))::TIMESTAMPTZ
+              WHEN regexp_matches(d->>'time', '^[0-9]{4}-[0-9]{2}-[0-9]{2}T') THEN TRY_CAST(d->>'time' AS TIMESTAMPTZ) END AS time,
+         CASE WHEN index_name = 'locations' THEN d->>'country' END AS country,
+         CASE WHEN index_name = 'locations' THEN TRY_CAST(trim(split_part(d->>'geolocation', ',', 1)) AS DOUBLE) END AS lat,
+         CASE WHEN index_name = 'locations' THEN TRY_CAST(trim(split_part(d->>'geolocation', ',', 2)) AS DOUBLE) END AS lon,
+         CASE WHEN index_name = 'sentiments' THEN d->>'sentiment' END AS sentiment,
+         CASE WHEN index_name = 'hashtags' AND d->>'hashtags' IS NOT NULL THEN list_filter(string_split(d->>'hashtags', ' '), lambda t: t <> '')
+              WHEN index_name = 'keywords' AND d->>'keywords' IS NOT NULL THEN list_filter(string_split(d->>'keywords', ' '), lambda t: t <> '') END AS terms
+  FROM legacy_docs
 )
