@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from .. import session
 from ..functions import geo, text
-from ..operators import authors, delivery, enrich, labels, panels, profiles, terms
+from ..operators import (approx, authors, classifier, clustering, delivery, enrich, graph, labels, panels,
+                         profiles, terms)
 from ..sources import feed, lexicon, search_store, store
 from .inputs import Inputs
 
@@ -434,3 +435,101 @@ def export_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return (spark.read.schema("time_ms string, country string, geolocation string, sentiment string, "
                               "terms string, index_name string").json(root)
             .select("index_name", "time_ms", "country", "geolocation", "sentiment", "terms"))
+
+
+# ---------------------------------------------------------------- bounded-memory estimates
+
+
+def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct authors per day of post time (HyperLogLog++, 1% standard error)."""
+    valid = Inputs(spark, data_dir).valid
+    return approx.approx_distinct_by(valid, F.to_date("created_at").alias("post_date"), "author_id", "authors")
+
+
+def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated 15 most used hashtags from merged Misra-Gries summaries."""
+    return approx.heavy_hitters(terms.row_terms(Inputs(spark, data_dir).facts["hashtags"], "hashtags"), 15)
+
+
+def approx_engagement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Engagement at the 50th, 90th, 99th and 99.9th percentiles of distinct posts."""
+    return approx.quantiles(enrich.with_engagement(Inputs(spark, data_dir).distinct), "engagement")
+
+
+def approx_hashtag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct authors per hashtag, regardless of case."""
+    distinct = Inputs(spark, data_dir).distinct.where(F.col("author_id").isNotNull() & (F.size("hashtags") > 0))
+    tagged = distinct.select(F.explode(text.distinct_lower_terms(F.col("hashtags"))).alias("term"), "author_id")
+    return approx.approx_distinct_by(tagged, "term", "author_id", "authors")
+
+
+# ---------------------------------------------------------------- graphs and clusters
+
+
+def retweet_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of authors in the repost graph: reposting passes rank to the original author."""
+    reposts = Inputs(spark, data_dir).distinct.where(
+        F.col("is_retweet") & F.col("author_id").isNotNull() & F.col("retweeted_author_id").isNotNull()
+        & (F.col("author_id") != F.col("retweeted_author_id")))
+    edges = reposts.select(F.col("author_id").alias("src"), F.col("retweeted_author_id").alias("dst"),
+                           F.lit(1.0).alias("w"))
+    return graph.pagerank(edges).select(F.col("node").alias("author_id"), "rank")
+
+
+def hashtag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtags grouped into communities connected by being used in the same post."""
+    tags = terms.row_terms(Inputs(spark, data_dir).facts["hashtags"], "hashtags").where(F.col("term").isNotNull())
+    per_row = (Inputs(spark, data_dir).facts["hashtags"]
+               .select(F.array_sort(F.filter(text.distinct_lower_terms(F.col("hashtags")),
+                                             lambda t: t.isNotNull())).alias("t"))
+               .where(F.size("t") > 1))
+    # Each row links its tags to its smallest tag: a star, never all pairs.
+    edges = per_row.select(F.col("t")[0].alias("a"), F.explode(F.slice("t", 2, 1 << 20)).alias("b"))
+    nodes = tags.select(F.col("term").alias("node")).distinct()
+    components = graph.connected_components(edges, nodes)
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return components.join(sizes, "component").select(F.col("node").alias("term"),
+                                                      F.col("component").alias("community"), "size")
+
+
+def location_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """K-means clusters of located posts from the points of the k smallest post ids."""
+    locations = Inputs(spark, data_dir).facts["locations"]
+    points = locations.groupBy("id").agg(F.min(F.struct("lat", "lon")).alias("p")).select(
+        "id", F.col("p")["lat"].alias("lat"), F.col("p")["lon"].alias("lon"))
+    return clustering.kmeans(points, k)
+
+
+# ---------------------------------------------------------------- trained classifier
+
+
+def _labelled_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
+    examples = _gold_posts(spark, data_dir)
+    examples = enrich.with_keywords(examples, inputs.stop_words)
+    return enrich.with_lexicon_hits(examples, inputs.lexicon_sets)
+
+
+def train_sentiment_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                               held_out=None) -> DataFrame:
+    """Train on agreed labels of posts outside the held-out set; predict the held-out posts; save the model.
+
+    The held-out set is post_id % 5 = 0 unless another condition is given.
+    """
+    examples = _labelled_examples(spark, data_dir).checkpoint()
+    held_out = ((F.col("post_id") % 5) == 0) if held_out is None else held_out
+    model = classifier.train(examples.where(~held_out))
+    classifier.save(model, model_path or f"{session.new_work_dir(spark, 'sentiment_model')}/model")
+    return classifier.predict(model, examples.where(held_out)).select("post_id", "gold", "predicted")
+
+
+def score_posts_with_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Label every valid post delivery with the trained classifier (training it first if no model is given)."""
+    inputs = Inputs(spark, data_dir)
+    if model_path is None:
+        model_path = f"{session.new_work_dir(spark, 'sentiment_model')}/model"
+        train_sentiment_classifier(spark, data_dir, model_path)
+    posts = enrich.with_lexicon_hits(enrich.with_keywords(inputs.valid, inputs.stop_words), inputs.lexicon_sets)
+    scored = classifier.predict(classifier.load(model_path), posts)
+    return scored.select(F.col("post_id").alias("id"), F.col("created_at").alias("time"),
+                         F.col("predicted").alias("sentiment"), "confidence")
