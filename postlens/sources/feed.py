@@ -195,7 +195,20 @@ def read_feed_stream(spark: SparkSession, source: str, topic: str | None = None,
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
+    folder, name = _folder_and_name(spark, source)
+    if name is not None:
+        reader = reader.option("pathGlobFilter", name)
+    stream = reader.parquet(folder)
     if topic is not None:
         stream = stream.where(F.col("topic") == topic)
     return stream
+
+
+def _folder_and_name(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """A file stream reads folders; a single landed file is read as its folder filtered to that name."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return hpath.getParent().toString(), hpath.getName()
+    return path, None
