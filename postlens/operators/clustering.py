@@ -2,7 +2,9 @@
 
 The k centres are a handful of numbers, so they travel with the plan as
 literals; each round is one narrow assignment and one grouped aggregate that
-returns k rows.  The points are checkpointed once, so rounds never re-parse the feed.
+returns k rows.  The points are checkpointed once and cached over the
+checkpoint files, so rounds never re-parse the feed and a lost cache block is
+re-read from durable files.
 """
 
 from __future__ import annotations
@@ -38,10 +40,11 @@ def kmeans(points: DataFrame, k: int = 8, max_rounds: int = 100) -> DataFrame:
         raise ValueError(f"k must be between 1 and {MAX_K}")
     spark = points.sparkSession
     session.checkpoint_root(spark)
-    points = points.select("id", "lat", "lon").checkpoint()
+    points = points.select("id", "lat", "lon").checkpoint().persist()
     seeds = points.orderBy("id").limit(k).collect()
     schema = "cluster int, lat double, lon double, posts bigint"
     if len(seeds) < k:
+        points.unpersist()
         return spark.createDataFrame([(j, r["lat"], r["lon"], 1) for j, r in enumerate(seeds)], schema)
     centers = [(r["lat"], r["lon"]) for r in seeds]
     previous = None
@@ -62,4 +65,5 @@ def kmeans(points: DataFrame, k: int = 8, max_rounds: int = 100) -> DataFrame:
         previous, centers = centers, moved
         if not any_change:
             break
+    points.unpersist()
     return spark.createDataFrame([(j, centers[j][0], centers[j][1], counts[j]) for j in range(k)], schema)

@@ -1,18 +1,43 @@
 """Graph jobs on DataFrames: weighted PageRank and connected components.
 
-Both iterate joins and grouped aggregates; every iteration's result is
-checkpointed to the session's checkpoint folder, which cuts the lineage and lets
-a lost executor recompute only the last step.
+Both iterate one join and one grouped aggregate per round.  Each round is
+written to the session's checkpoint folder, which cuts the lineage (a lost
+executor recomputes one round from durable files), and the figures that decide
+convergence are observed while that write runs, so a round costs one job.
+Rounds are written keyed by node, in the same partitioning as the edge table,
+so the per-round join leaves the edges in place; only the rank (or label)
+flowing along them is shuffled, after map-side partial aggregation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from .. import session
 
 DAMPING = 0.85
+def _partitioned_checkpoint(df: DataFrame) -> DataFrame:
+    """Checkpoint a hash-partitioned frame so that its partitioning is kept.
+
+    Written under adaptive execution the checkpoint forgets how it was
+    partitioned, and every later join on the key would shuffle it again; written
+    without it, joins with frames partitioned the same way leave it in place.
+    """
+    conf = df.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df.checkpoint()
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def _checkpoint_round(df: DataFrame, *metrics: Column) -> tuple[DataFrame, Row]:
+    """Write one round durably, keeping its partitioning, and return it with ``metrics`` over its rows."""
+    observation = Observation()
+    written = _partitioned_checkpoint(df.observe(observation, *metrics))
+    return written, Row(**observation.get)
 
 
 def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-12, max_iter: int = 300) -> DataFrame:
@@ -25,30 +50,41 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-12, max
     spark = edges.sparkSession
     session.checkpoint_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    weights = edges.groupBy("src", "dst").agg(F.sum("w").alias("w"))
+    # The one pass over the input: summed weight per edge, written durably.
+    weights = edges.groupBy("src", "dst").agg(F.sum("w").alias("w")).checkpoint()
     out_weight = weights.groupBy("src").agg(F.sum("w").alias("total"))
-    links = (weights.join(out_weight, "src")
-             .select("src", "dst", (F.col("w") / F.col("total")).alias("p"))
-             .repartition(parts, "src").checkpoint())
-    nodes = (links.select(F.col("src").alias("node")).union(links.select(F.col("dst").alias("node"))).distinct()
+    nodes = (weights.select(F.col("src").alias("node")).union(weights.select(F.col("dst").alias("node")))
+             .distinct()
              .join(out_weight.select(F.col("src").alias("node"), F.lit(False).alias("dangling")), "node", "left")
-             .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling")))
-    n = nodes.count()
+             .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling"))
+             .checkpoint())
+    # Every node also links to itself with share 0, marked ``own``: one join per
+    # round then carries each node's previous rank and its dangling flag along with
+    # the rank flowing in, so a round reads the previous ranks only once.
+    links = (weights.join(out_weight, "src")
+             .select("src", "dst", (F.col("w") / F.col("total")).alias("p"), F.lit(False).alias("own"))
+             .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"),
+                                       F.lit(0.0).alias("p"), F.lit(True).alias("own")))
+             .repartition(parts, "src"))
+    links = _partitioned_checkpoint(links)
+    sizes = nodes.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("dangling"), 1)).alias("d")).first()
+    n = sizes["n"]
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).repartition(parts, "node").checkpoint()
-    dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
+    ranks = nodes.withColumn("rank", F.lit(1.0 / n))
+    dangling_mass = sizes["d"] / n
     for _ in range(max_iter):
-        flow = (links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-                .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
         base = (1.0 - damping) / n + damping * dangling_mass / n
-        new = (ranks.select("node", "dangling", F.col("rank").alias("old")).join(flow, "node", "left")
-               .select("node", "dangling", "old",
-                       (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank"))
-               .checkpoint())
-        stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-                        F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("dm")).first()
-        ranks = new.select("node", "dangling", "rank")
+        new = (links.join(ranks.select(F.col("node").alias("src"), "rank", "dangling"), "src")
+               .groupBy(F.col("dst").alias("node"))
+               .agg(F.max(F.when(F.col("own"), F.col("dangling"))).alias("dangling"),
+                    F.max(F.when(F.col("own"), F.col("rank"))).alias("old"),
+                    F.sum(F.col("rank") * F.col("p")).alias("inflow"))
+               .select("node", "dangling", "old", (F.lit(base) + damping * F.col("inflow")).alias("rank")))
+        written, stats = _checkpoint_round(
+            new, F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+            F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("dm"))
+        ranks = written.select("node", "dangling", "rank")
         dangling_mass = stats["dm"] or 0.0
         if stats["delta"] < tol:
             break
@@ -62,18 +98,21 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_iter: int = 100
     """
     spark = nodes.sparkSession
     session.checkpoint_root(spark)
-    both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
+    # Each node also offers its label to itself, so one join per round brings a
+    # node's current label together with its neighbours' offers.
+    both = (edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+            .union(labels.select(F.col("node").alias("a"), F.col("node").alias("b")))
+            .distinct().repartition(parts, "a"))
+    both = _partitioned_checkpoint(both)
     for _ in range(max_iter):
-        offers = (both.join(labels.select(F.col("node").alias("a"), F.col("label").alias("offer")), "a")
-                  .groupBy(F.col("b").alias("node")).agg(F.min("offer").alias("offer")))
-        new = (labels.join(offers, "node", "left")
-               .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                       (F.coalesce("offer", "label") < F.col("label")).alias("changed"))
-               .checkpoint())
-        changed = new.where("changed").limit(1).count()
-        labels = new.select("node", "label")
-        if changed == 0:
+        new = (both.join(labels.select(F.col("node").alias("a"), "label"), "a")
+               .groupBy(F.col("b").alias("node"))
+               .agg(F.min("label").alias("label"), F.max(F.when(F.col("a") == F.col("b"), F.col("label"))).alias("old"))
+               .select("node", "label", (F.col("label") < F.col("old")).alias("changed")))
+        written, stats = _checkpoint_round(new, F.count(F.when(F.col("changed"), 1)).alias("changed"))
+        labels = written.select("node", "label")
+        if stats["changed"] == 0:
             break
     return labels.select("node", F.col("label").alias("component"))
