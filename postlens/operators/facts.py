@@ -37,3 +37,51 @@ def keyword_facts(enriched: DataFrame) -> DataFrame:
 def fact_tables(enriched: DataFrame) -> dict[str, DataFrame]:
     return {"locations": location_facts(enriched), "sentiments": sentiment_facts(enriched),
             "hashtags": hashtag_facts(enriched), "keywords": keyword_facts(enriched)}
+
+
+# Columns of the four fact tables side by side, the shape of ``fact_rows``.
+FACT_ROW_COLUMNS = ["table_name", "id", "time", "country", "lat", "lon", "sentiment", "terms"]
+
+
+def fact_rows(enriched: DataFrame) -> DataFrame:
+    """All four fact tables as one long table, from a single pass over the enriched posts.
+
+    Each post yields one row per table it qualifies for, tagged ``table_name``;
+    a job that reads several tables (the dashboard) then parses and enriches
+    the feed once instead of once per table.
+    """
+    none_s, none_d = F.lit(None).cast("string"), F.lit(None).cast("double")
+    none_terms = F.lit(None).cast("array<string>")
+
+    def entry(name, country=none_s, lat=none_d, lon=none_d, sentiment=none_s, terms=none_terms):
+        return F.struct(F.lit(name).alias("table_name"), country.alias("country"), lat.alias("lat"),
+                        lon.alias("lon"), sentiment.alias("sentiment"), terms.alias("terms"))
+
+    located = F.col("country").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    entries = F.array(
+        F.when(located, entry("locations", country=F.col("country"), lat=F.col("lat"), lon=F.col("lon"))),
+        entry("sentiments", sentiment=F.col("sentiment")),
+        F.when(F.size("hashtags") > 0, entry("hashtags", terms=F.col("hashtags"))),
+        F.when(F.size("keywords") > 0, entry("keywords", terms=F.col("keywords"))),
+    )
+    return (enriched.select("id", "time", F.inline(F.filter(entries, lambda e: e.isNotNull())))
+            .select(*FACT_ROW_COLUMNS))
+
+
+def long_fact_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """Fact tables given one by one (such as migrated legacy rows) in the shape of ``fact_rows``."""
+    none_s, none_d = F.lit(None).cast("string"), F.lit(None).cast("double")
+    none_terms = F.lit(None).cast("array<string>")
+    shapes = {
+        "locations": lambda df: [F.col("country"), F.col("lat"), F.col("lon"), none_s, none_terms],
+        "sentiments": lambda df: [none_s, none_d, none_d, F.col("sentiment"), none_terms],
+        "hashtags": lambda df: [none_s, none_d, none_d, none_s, F.col("hashtags")],
+        "keywords": lambda df: [none_s, none_d, none_d, none_s, F.col("keywords")],
+    }
+    result = None
+    for name, df in tables.items():
+        country, lat, lon, sentiment, terms = shapes[name](df)
+        rows = df.select(F.lit(name).alias("table_name"), "id", "time", country.alias("country"),
+                         lat.alias("lat"), lon.alias("lon"), sentiment.alias("sentiment"), terms.alias("terms"))
+        result = rows if result is None else result.unionByName(rows)
+    return result

@@ -3,17 +3,20 @@
 A panel is a saved aggregation: a row count, a terms bucket list (top-k by rows)
 or a geohash grid with the mean point per cell.  ``dashboard`` answers every
 saved panel of a catalog under one optional time range; panels that ask the same
-question (the dot map and the heat map) share one computation.
+question (the dot map and the heat map) share one computation, and all panels
+are answered by one grouped aggregate over the long fact rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .. import session
 from ..functions.geo import geohash
+from ..functions.text import distinct_lower_terms
 from .terms import row_terms, top_k
 
 PANEL_COLUMNS = ["panel_id", "bucket", "post_count", "lat", "lon"]
@@ -100,19 +103,69 @@ def panel_answer(panel: Panel, facts: DataFrame) -> DataFrame:
     raise ValueError(f"unknown panel aggregation {panel.agg_type!r}")
 
 
-def dashboard(panels: list[Panel], facts: dict[str, DataFrame], start=None, end=None) -> DataFrame:
-    """Every panel's rows, under one optional time range: panel_id, bucket, post_count, lat, lon."""
-    spark = next(iter(facts.values())).sparkSession
-    ranged = {name: in_time_range(df, start, end) for name, df in facts.items()}
-    answers, keys = {}, []
+def _panel_buckets(panel: Panel) -> tuple[Column, bool]:
+    """The buckets one fact row adds to a panel, and whether the panel averages the points."""
+    if panel.agg_type == "count":
+        return F.array(F.lit(None).cast("string")), False
+    if panel.agg_type == "terms":
+        if panel.agg_field in ("hashtags", "keywords"):
+            return distinct_lower_terms(F.col("terms")), False
+        return F.array(F.col(panel.agg_field).cast("string")), False
+    if panel.agg_type == "geohash_grid":
+        return F.array(geohash(F.col("lat"), F.col("lon"), panel.geo_precision or 2)), True
+    raise ValueError(f"unknown panel aggregation {panel.agg_type!r}")
+
+
+def _fed_row(key: str, lat: Column, lon: Column):
+    def row(bucket: Column) -> Column:
+        return F.struct(F.lit(key).alias("_query"), bucket.alias("bucket"), lat.alias("lat"), lon.alias("lon"))
+    return row
+
+
+def dashboard(panels: list[Panel], fact_rows: DataFrame, start=None, end=None) -> DataFrame:
+    """Every panel's rows, under one optional time range: panel_id, bucket, post_count, lat, lon.
+
+    ``fact_rows`` holds the fact tables in long form (see ``facts.fact_rows``).
+    Each fact row is expanded into one (query, bucket) row per distinct panel
+    question it feeds, and one grouped aggregate, partially aggregated before
+    its shuffle, counts them all.  That aggregate is written once to the
+    checkpoint folder; term panels then keep their top k with a distributed
+    top-k over it.
+    """
+    spark = fact_rows.sparkSession
+    session.checkpoint_root(spark)
+    distinct, keys = {}, []
     for panel in panels:
         key = repr(panel.query_key)
-        if key not in answers:
-            answers[key] = panel_answer(panel, ranged[panel.index_name]).withColumn("_query", F.lit(key))
+        distinct.setdefault(key, panel)
         keys.append((panel.panel_id, key))
-    union = None
-    for answer in answers.values():
-        union = answer if union is None else union.unionByName(answer)
+    no_point = F.lit(None).cast("double")
+    feeds = []
+    for key, panel in distinct.items():
+        buckets, with_point = _panel_buckets(panel)
+        lat, lon = (F.col("lat"), F.col("lon")) if with_point else (no_point, no_point)
+        feeds.append(F.when(F.col("table_name") == panel.index_name,
+                            F.transform(buckets, _fed_row(key, lat, lon))))
+    fed = in_time_range(fact_rows, start, end).select(
+        F.inline(F.flatten(F.filter(F.array(*feeds), lambda f: f.isNotNull()))))
+    # Written once to the checkpoint folder: it holds one row per panel bucket,
+    # and every panel below reads it instead of recomputing the pass over the facts.
+    counted = fed.groupBy("_query", "bucket").agg(
+        F.count(F.lit(1)).alias("post_count"), F.avg("lat").alias("lat"), F.avg("lon").alias("lon")).checkpoint()
+    answers = []
+    for key, panel in distinct.items():
+        rows = counted.where(F.col("_query") == key)
+        if panel.agg_type == "count":
+            # A count panel has an answer even when no row is in range.
+            rows = (rows.unionByName(spark.createDataFrame([(key, None, 0, None, None)], counted.schema))
+                    .groupBy("_query", "bucket").agg(F.sum("post_count").alias("post_count"),
+                                                     F.first("lat").alias("lat"), F.first("lon").alias("lon")))
+        elif panel.agg_type == "terms" and panel.bucket_size is not None:
+            rows = top_k(rows, "bucket", panel.bucket_size)
+        answers.append(rows)
+    union = answers[0]
+    for answer in answers[1:]:
+        union = union.unionByName(answer)
     # The catalog mapping is as small as the panel list, which is bounded above.
     catalog = spark.createDataFrame(keys, "panel_id string, _query string")
     return union.join(F.broadcast(catalog), "_query").select(*PANEL_COLUMNS)

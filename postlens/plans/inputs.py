@@ -24,7 +24,7 @@ class Inputs:
 
     @cached_property
     def feed(self) -> DataFrame:
-        return self.table("tweet_feed")
+        return feed.spread_feed(self.table("tweet_feed"))
 
     @cached_property
     def posts(self) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from .. import session
 from ..functions import geo, text
-from ..operators import (approx, authors, classifier, clustering, delivery, enrich, graph, labels, panels,
-                         profiles, terms)
+from ..operators import (approx, authors, classifier, clustering, delivery, enrich, facts, graph, labels,
+                         panels, profiles, terms)
 from ..sources import feed, lexicon, search_store, store
 from .inputs import Inputs
 
@@ -197,7 +197,8 @@ def geo_grid(spark: SparkSession, data_dir: str, precision: int = 2) -> DataFram
 def dashboard(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Every saved panel over the fact tables, under one optional time range."""
     inputs = Inputs(spark, data_dir)
-    return panels.dashboard(panels.read_panels(inputs.table("panel_catalog")), inputs.facts, start, end)
+    return panels.dashboard(panels.read_panels(inputs.table("panel_catalog")), facts.fact_rows(inputs.enriched),
+                            start, end)
 
 
 # ---------------------------------------------------------------- delivery checks
@@ -423,7 +424,7 @@ def dashboard_with_history(spark: SparkSession, data_dir: str, start=None, end=N
     """Dashboard panels over legacy documents and new fact rows together."""
     inputs = Inputs(spark, data_dir)
     legacy = search_store.legacy_facts(search_store.migrate_export(inputs.table("index_export")))
-    combined = {name: df.unionByName(legacy[name]) for name, df in inputs.facts.items()}
+    combined = facts.fact_rows(inputs.enriched).unionByName(facts.long_fact_rows(legacy))
     return panels.dashboard(panels.read_panels(inputs.table("panel_catalog")), combined, start, end)
 
 

@@ -145,6 +145,21 @@ def parse_posts(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return staged.select("part_no", "msg_offset", "broker_ts", *_post_fields(F.col("j")), *keep)
 
 
+def spread_feed(feed: DataFrame) -> DataFrame:
+    """Spread a feed read in fewer partitions than the cluster has cores over all of them.
+
+    Parsing and enrichment are narrow and CPU-bound, so they run one task per
+    scan partition; a feed landed as a few large files would otherwise parse on
+    a few cores.  The rows are hashed on their topic position, which keeps a
+    retried task's output identical.  A scan that already has enough
+    partitions (the normal case for a large feed) is returned unchanged.
+    """
+    cores = feed.sparkSession.sparkContext.defaultParallelism
+    if feed.isStreaming or feed.rdd.getNumPartitions() >= cores:
+        return feed
+    return feed.repartition(cores, "part_no", "msg_offset")
+
+
 def valid_posts(posts: DataFrame) -> DataFrame:
     """Parsed rows that are usable posts: a post time and a text (empty text is kept)."""
     return posts.where(F.col("created_at").isNotNull() & F.col("text").isNotNull())

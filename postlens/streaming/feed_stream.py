@@ -53,6 +53,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 def write_fact_batch(batch: DataFrame, batch_id: int, output_root: str, lexicon_sets: Lexicon,
                      stop: WordSet, on_table_written: Callable[[int, str], None] | None = None) -> None:
     """Parse one micro-batch once and store its four fact tables and its rejected messages."""
+    batch = feed.spread_feed(batch)
     parsed = feed.parse_posts(batch, keep=("payload",)).persist()
     try:
         valid = feed.valid_posts(parsed).drop("payload")
