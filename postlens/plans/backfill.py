@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,15 +20,22 @@ from .inputs import Inputs
 
 
 def backfill(inputs: Inputs, output_root: str, dates: Iterable[str] | None = None) -> None:
-    """Write the four fact tables under ``output_root/<table>/post_date=D``; quarantine rejects on full runs."""
+    """Write the four fact tables under ``output_root/<table>/post_date=D``; quarantine rejects on full runs.
+
+    The feed is parsed and enriched once: the enriched rows are cached (memory,
+    then disk) for the four writes and released afterwards.
+    """
     parsed = feed.parse_posts(inputs.feed)
     enriched = enrich.enrich(feed.valid_posts(parsed), inputs.lexicon_sets, inputs.stop_words)
-    chosen = [F.lit(d).cast("date") for d in dates] if dates is not None else None
-    for name, rows in facts.fact_tables(enriched).items():
-        dated = rows.withColumn("post_date", F.to_date("time"))
-        if chosen is not None:
-            dated = dated.where(F.col("post_date").isin(*chosen))
-        store.replace_partitions(dated, f"{output_root}/{name}", ["post_date"])
+    if dates is not None:
+        enriched = enriched.where(F.to_date("time").isin(*[F.lit(d).cast("date") for d in dates]))
+    enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for name, rows in facts.fact_tables(enriched).items():
+            store.replace_partitions(rows.withColumn("post_date", F.to_date("time")), f"{output_root}/{name}",
+                                     ["post_date"])
+    finally:
+        enriched.unpersist()
     if dates is None:
         rejected = feed.rejected_messages(inputs.feed).withColumn("broker_date", F.to_date("broker_ts"))
         store.replace_partitions(rejected, f"{output_root}/rejected", ["broker_date"])

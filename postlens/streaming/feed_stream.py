@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,12 +53,15 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def write_fact_batch(batch: DataFrame, batch_id: int, output_root: str, lexicon_sets: Lexicon,
                      stop: WordSet, on_table_written: Callable[[int, str], None] | None = None) -> None:
-    """Parse one micro-batch once and store its four fact tables and its rejected messages."""
+    """Parse and enrich one micro-batch once and store its four fact tables and its rejected messages.
+
+    The enriched rows are cached (memory, then disk) for the four writes; a lost
+    block is recomputed from the batch, which the source can replay.
+    """
     batch = feed.spread_feed(batch)
-    parsed = feed.parse_posts(batch, keep=("payload",)).persist()
+    enriched = enrich.enrich(feed.valid_posts(feed.parse_posts(batch)), lexicon_sets, stop)
+    enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        valid = feed.valid_posts(parsed).drop("payload")
-        enriched = enrich.enrich(valid, lexicon_sets, stop)
         for name, rows in facts.fact_tables(enriched).items():
             store.overwrite_table(rows.withColumn("post_date", F.to_date("time")),
                                   _batch_path(output_root, name, batch_id), ["post_date"])
@@ -65,7 +69,7 @@ def write_fact_batch(batch: DataFrame, batch_id: int, output_root: str, lexicon_
                 on_table_written(batch_id, name)
         store.overwrite_table(feed.rejected_messages(batch), _batch_path(output_root, "rejected", batch_id))
     finally:
-        parsed.unpersist()
+        enriched.unpersist()
 
 
 def feed_to_fact_tables(spark: SparkSession, source: str, topic: str | None, output_root: str,
