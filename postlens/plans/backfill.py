@@ -32,12 +32,16 @@ def backfill(inputs: Inputs, output_root: str, dates: Iterable[str] | None = Non
     enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for name, rows in facts.fact_tables(enriched).items():
-            store.replace_partitions(rows.withColumn("post_date", F.to_date("time")), f"{output_root}/{name}",
-                                     ["post_date"])
+            # Range partitioning on (date, id) gives each task a few dates, so the
+            # write makes about one file per task rather than one per task and date,
+            # and a surge day still spreads over several tasks.
+            dated = rows.withColumn("post_date", F.to_date("time")).repartitionByRange("post_date", "id")
+            store.replace_partitions(dated, f"{output_root}/{name}", ["post_date"])
     finally:
         enriched.unpersist()
     if dates is None:
-        rejected = feed.rejected_messages(inputs.feed).withColumn("broker_date", F.to_date("broker_ts"))
+        rejected = (feed.rejected_messages(inputs.feed).withColumn("broker_date", F.to_date("broker_ts"))
+                    .repartitionByRange("broker_date", "part_no", "msg_offset"))
         store.replace_partitions(rejected, f"{output_root}/rejected", ["broker_date"])
 
 
