@@ -2,9 +2,12 @@
 
 The k centres are a handful of numbers, so they travel with the plan as
 literals; each round is one narrow assignment and one grouped aggregate that
-returns k rows.  The points are checkpointed once and cached over the
-checkpoint files, so rounds never re-parse the feed and a lost cache block is
-re-read from durable files.
+returns k rows.  Points at the same coordinates always fall in the same
+cluster, and located posts share few coordinates (every post of a place
+without an exact point sits on the place centre), so the rounds run over the
+distinct coordinates weighted by their number of points.  That table is
+checkpointed once and cached over the checkpoint files: rounds never re-parse
+the feed, and a lost cache block is re-read from durable files.
 """
 
 from __future__ import annotations
@@ -18,17 +21,14 @@ MAX_K = 10_000
 
 
 def _nearest(lat: Column, lon: Column, centers: list[tuple[float, float]]) -> Column:
-    """Index of the centre with the least squared distance; ties go to the smaller index."""
-    best_d, best_j = None, None
-    for j, (clat, clon) in enumerate(centers):
-        d = (lat - F.lit(clat)) * (lat - F.lit(clat)) + (lon - F.lit(clon)) * (lon - F.lit(clon))
-        if best_d is None:
-            best_d, best_j = d, F.lit(j)
-        else:
-            closer = d < best_d
-            best_j = F.when(closer, F.lit(j)).otherwise(best_j)
-            best_d = F.when(closer, d).otherwise(best_d)
-    return best_j
+    """Index of the centre with the least squared distance; ties go to the smaller index.
+
+    The distances form one array and the answer is the first position of its
+    minimum, so the expression grows linearly with k.
+    """
+    distances = F.array(*[(lat - F.lit(clat)) * (lat - F.lit(clat)) + (lon - F.lit(clon)) * (lon - F.lit(clon))
+                          for clat, clon in centers])
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def kmeans(points: DataFrame, k: int = 8, max_rounds: int = 100) -> DataFrame:
@@ -40,21 +40,22 @@ def kmeans(points: DataFrame, k: int = 8, max_rounds: int = 100) -> DataFrame:
         raise ValueError(f"k must be between 1 and {MAX_K}")
     spark = points.sparkSession
     session.checkpoint_root(spark)
-    points = points.select("id", "lat", "lon").checkpoint().persist()
+    points = points.select("id", "lat", "lon").checkpoint()
     seeds = points.orderBy("id").limit(k).collect()
     schema = "cluster int, lat double, lon double, posts bigint"
     if len(seeds) < k:
-        points.unpersist()
         return spark.createDataFrame([(j, r["lat"], r["lon"], 1) for j, r in enumerate(seeds)], schema)
+    weighted = points.groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("w")).checkpoint().persist()
     centers = [(r["lat"], r["lon"]) for r in seeds]
     previous = None
     counts = [0] * k
     for _ in range(max_rounds):
         current = _nearest(F.col("lat"), F.col("lon"), centers)
         changed = F.lit(1) if previous is None else (current != _nearest(F.col("lat"), F.col("lon"), previous)).cast("int")
-        rows = (points.select(current.alias("cluster"), "lat", "lon", changed.alias("changed"))
-                .groupBy("cluster").agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon"),
-                                        F.count(F.lit(1)).alias("posts"), F.sum("changed").alias("changed"))
+        rows = (weighted.select(current.alias("cluster"), "lat", "lon", "w", changed.alias("changed"))
+                .groupBy("cluster").agg((F.sum(F.col("lat") * F.col("w")) / F.sum("w")).alias("lat"),
+                                        (F.sum(F.col("lon") * F.col("w")) / F.sum("w")).alias("lon"),
+                                        F.sum("w").alias("posts"), F.sum("changed").alias("changed"))
                 .collect())
         moved = list(centers)
         counts = [0] * k
@@ -65,5 +66,5 @@ def kmeans(points: DataFrame, k: int = 8, max_rounds: int = 100) -> DataFrame:
         previous, centers = centers, moved
         if not any_change:
             break
-    points.unpersist()
+    weighted.unpersist()
     return spark.createDataFrame([(j, centers[j][0], centers[j][1], counts[j]) for j in range(k)], schema)
