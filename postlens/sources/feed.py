@@ -99,14 +99,18 @@ def _as_bigint(text: Column) -> Column:
 def _parsed_stage(feed: DataFrame, *keep: str) -> DataFrame:
     """Feed rows with the payload parsed once into ``j`` (null unless a JSON object).
 
-    The generator keeps the optimizer from copying ``from_json`` into every later
-    filter on a parsed field.  A value that is not an object (``null``, an array,
+    The payload is parsed in a projection of its own, and the generator above
+    it only tests and passes on the parsed struct; the generator keeps the
+    optimizer from copying ``from_json`` into every later filter on a parsed
+    field.  A value that is not an object (``null``, an array,
     cut-off text) sets the corrupt-record field; only those rare rows are checked
     again for being an object with a mistyped field.
     """
-    raw = F.from_json("payload", POST_JSON_SCHEMA, _JSON_OPTIONS)
+    parsed = feed.select("part_no", "msg_offset", "broker_ts", "payload", *[c for c in keep if c != "payload"],
+                         F.from_json("payload", POST_JSON_SCHEMA, _JSON_OPTIONS).alias("_raw"))
+    raw = F.col("_raw")
     is_object = raw.isNotNull() & (raw["_corrupt"].isNull() | F.json_object_keys("payload").isNotNull())
-    return feed.select(
+    return parsed.select(
         "part_no", "msg_offset", "broker_ts", *keep,
         F.inline(F.array(F.struct(F.when(is_object, raw).alias("j")))),
     )
