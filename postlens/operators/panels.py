@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from .. import session
 from ..functions.geo import geohash
 from ..functions.text import distinct_lower_terms
-from .terms import row_terms, top_k
+from .terms import top_k
 
 PANEL_COLUMNS = ["panel_id", "bucket", "post_count", "lat", "lon"]
 MAX_PANELS = 10_000
@@ -42,13 +42,6 @@ def value_counts(facts: DataFrame, field: str, k: int | None = None) -> DataFram
     return top_k(counts, "bucket", k) if k is not None else counts
 
 
-def term_bucket_counts(facts: DataFrame, field: str, k: int | None = None) -> DataFrame:
-    """Rows containing each lower-cased term, as (bucket, post_count); the top k if given."""
-    counts = (row_terms(facts, field).groupBy(F.col("term").alias("bucket"))
-              .agg(F.count(F.lit(1)).alias("post_count")))
-    return top_k(counts, "bucket", k) if k is not None else counts
-
-
 def geo_grid(locations: DataFrame, precision: int = 2) -> DataFrame:
     """geohash, post_count and the mean lat, lon of the points in each occupied cell."""
     return (locations.groupBy(geohash(F.col("lat"), F.col("lon"), precision).alias("geohash"))
@@ -84,25 +77,6 @@ def read_panels(panel_catalog: DataFrame) -> list[Panel]:
                   r["geo_precision"]) for r in rows]
 
 
-def panel_answer(panel: Panel, facts: DataFrame) -> DataFrame:
-    """(bucket, post_count, lat, lon) rows answering one panel over its fact table."""
-    no_point = F.lit(None).cast("double")
-    if panel.agg_type == "count":
-        return row_count(facts).select(F.lit(None).cast("string").alias("bucket"), "post_count",
-                                       no_point.alias("lat"), no_point.alias("lon"))
-    if panel.agg_type == "terms":
-        if panel.agg_field in ("hashtags", "keywords"):
-            counts = term_bucket_counts(facts, panel.agg_field, panel.bucket_size)
-        else:
-            counts = value_counts(facts, panel.agg_field, panel.bucket_size)
-        return counts.select(F.col("bucket").cast("string"), "post_count",
-                             no_point.alias("lat"), no_point.alias("lon"))
-    if panel.agg_type == "geohash_grid":
-        grid = geo_grid(facts, panel.geo_precision or 2)
-        return grid.select(F.col("geohash").alias("bucket"), "post_count", "lat", "lon")
-    raise ValueError(f"unknown panel aggregation {panel.agg_type!r}")
-
-
 def _panel_buckets(panel: Panel) -> tuple[Column, bool]:
     """The buckets one fact row adds to a panel, and whether the panel averages the points."""
     if panel.agg_type == "count":
@@ -122,23 +96,23 @@ def _fed_row(key: str, lat: Column, lon: Column):
     return row
 
 
-def dashboard(panels: list[Panel], fact_rows: DataFrame, start=None, end=None) -> DataFrame:
-    """Every panel's rows, under one optional time range: panel_id, bucket, post_count, lat, lon.
-
-    ``fact_rows`` holds the fact tables in long form (see ``facts.fact_rows``).
-    Each fact row is expanded into one (query, bucket) row per distinct panel
-    question it feeds, and one grouped aggregate, partially aggregated before
-    its shuffle, counts them all.  That aggregate is written once to the
-    checkpoint folder; term panels then keep their top k with a distributed
-    top-k over it.
-    """
-    spark = fact_rows.sparkSession
-    session.checkpoint_root(spark)
+def questions(panels: list[Panel]) -> tuple[dict[str, Panel], list[tuple[str, str]]]:
+    """The distinct panel questions by key, and (panel_id, key) for every panel."""
     distinct, keys = {}, []
     for panel in panels:
         key = repr(panel.query_key)
         distinct.setdefault(key, panel)
         keys.append((panel.panel_id, key))
+    return distinct, keys
+
+
+def bucket_counts(distinct: dict[str, Panel], fact_rows: DataFrame) -> DataFrame:
+    """_query, bucket, post_count, lat, lon for every panel question, from one pass over long fact rows.
+
+    Each fact row is expanded into one (question, bucket) row per question it
+    feeds; one grouped aggregate, partially aggregated before its shuffle,
+    counts them all.  Works on batch and streaming rows alike.
+    """
     no_point = F.lit(None).cast("double")
     feeds = []
     for key, panel in distinct.items():
@@ -146,23 +120,37 @@ def dashboard(panels: list[Panel], fact_rows: DataFrame, start=None, end=None) -
         lat, lon = (F.col("lat"), F.col("lon")) if with_point else (no_point, no_point)
         feeds.append(F.when(F.col("table_name") == panel.index_name,
                             F.transform(buckets, _fed_row(key, lat, lon))))
-    fed = in_time_range(fact_rows, start, end).select(
-        F.inline(F.flatten(F.filter(F.array(*feeds), lambda f: f.isNotNull()))))
-    # Written once to the checkpoint folder: it holds one row per panel bucket,
-    # and every panel below reads it instead of recomputing the pass over the facts.
-    counted = fed.groupBy("_query", "bucket").agg(
-        F.count(F.lit(1)).alias("post_count"), F.avg("lat").alias("lat"), F.avg("lon").alias("lon")).checkpoint()
-    answers = []
-    for key, panel in distinct.items():
-        rows = counted.where(F.col("_query") == key)
-        if panel.agg_type == "count":
-            # A count panel has an answer even when no row is in range.
-            rows = (rows.unionByName(spark.createDataFrame([(key, None, 0, None, None)], counted.schema))
-                    .groupBy("_query", "bucket").agg(F.sum("post_count").alias("post_count"),
-                                                     F.first("lat").alias("lat"), F.first("lon").alias("lon")))
-        elif panel.agg_type == "terms" and panel.bucket_size is not None:
-            rows = top_k(rows, "bucket", panel.bucket_size)
-        answers.append(rows)
+    fed = fact_rows.select(F.inline(F.flatten(F.filter(F.array(*feeds), lambda f: f.isNotNull()))))
+    return fed.groupBy("_query", "bucket").agg(
+        F.count(F.lit(1)).alias("post_count"), F.avg("lat").alias("lat"), F.avg("lon").alias("lon"))
+
+
+def question_answer(counted: DataFrame, key: str, panel: Panel) -> DataFrame:
+    """One question's rows out of ``bucket_counts``: the top k for term panels, a row even for an empty count."""
+    rows = counted.where(F.col("_query") == key)
+    if panel.agg_type == "count":
+        zero = counted.sparkSession.createDataFrame([(key, None, 0, None, None)], counted.schema)
+        return (rows.unionByName(zero).groupBy("_query", "bucket")
+                .agg(F.sum("post_count").alias("post_count"), F.first("lat").alias("lat"),
+                     F.first("lon").alias("lon")))
+    if panel.agg_type == "terms" and panel.bucket_size is not None:
+        return top_k(rows, "bucket", panel.bucket_size)
+    return rows
+
+
+def dashboard(panels: list[Panel], fact_rows: DataFrame, start=None, end=None) -> DataFrame:
+    """Every panel's rows, under one optional time range: panel_id, bucket, post_count, lat, lon.
+
+    ``fact_rows`` holds the fact tables in long form (see ``facts.fact_rows``).
+    All questions are counted in one pass (``bucket_counts``); that aggregate,
+    one row per panel bucket, is written once to the checkpoint folder, and
+    term panels then keep their top k with a distributed top-k over it.
+    """
+    spark = fact_rows.sparkSession
+    session.checkpoint_root(spark)
+    distinct, keys = questions(panels)
+    counted = bucket_counts(distinct, in_time_range(fact_rows, start, end)).checkpoint()
+    answers = [question_answer(counted, key, panel) for key, panel in distinct.items()]
     union = answers[0]
     for answer in answers[1:]:
         union = union.unionByName(answer)

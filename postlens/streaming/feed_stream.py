@@ -205,48 +205,31 @@ def live_panels(spark: SparkSession, source: str, topic: str | None, output_root
                 panel_list: list[panels.Panel], opinion_lexicon: DataFrame, stop_words: DataFrame,
                 available_now: bool = True, processing_time: str | None = None,
                 max_files_per_trigger: int | None = None, kafka_options: dict | None = None):
-    """One streaming query per distinct panel question, each keeping its answer current.
+    """One streaming query keeping every panel's answer current.
 
-    Counts live in the state store (complete mode); each trigger replaces the
-    panel's answer folder with the current top buckets.  Returns the queries.
+    The topic is parsed and enriched once; each post's long fact rows feed one
+    running count per (panel question, bucket) in the state store (complete
+    mode).  Each trigger replaces every question's answer folder with its
+    current rows, trimmed to the top buckets for term panels.  Returns the query.
     """
     lexicon_sets = lexicon.lexicon_sets(lexicon.load_lexicon(opinion_lexicon))
     stop = lexicon.stop_word_set(stop_words)
-    started, queries = set(), []
-    for panel in panel_list:
-        slug = _panel_slug(panel)
-        if slug in started:
-            continue
-        started.add(slug)
-        valid = _valid_stream(spark, source, topic, max_files_per_trigger, kafka_options)
-        fact = facts.fact_tables(enrich.enrich(valid, lexicon_sets, stop))[panel.index_name]
-        answer = _streaming_panel(panel, fact)
-        target = f"{output_root}/{slug}"
-
-        def each_batch(batch: DataFrame, batch_id: int, panel=panel, target=target) -> None:
-            current = batch
-            if panel.agg_type == "terms" and panel.bucket_size is not None:
-                current = panels.top_k(batch, "bucket", panel.bucket_size)
-            store.overwrite_table(current.withColumn(BATCH, F.lit(batch_id)), target)
-
-        writer = answer.writeStream.outputMode("complete").foreachBatch(each_batch)
-        queries.append(_start(writer, f"{checkpoint_root}/{slug}", available_now, processing_time))
-    return queries
-
-
-def _streaming_panel(panel: panels.Panel, fact: DataFrame) -> DataFrame:
-    """Full (untrimmed) aggregate answering one panel on a stream: bucket, post_count, lat, lon."""
-    no_point = F.lit(None).cast("double")
-    if panel.agg_type == "count":
-        return fact.groupBy().agg(F.count(F.lit(1)).alias("post_count")).select(
-            F.lit(None).cast("string").alias("bucket"), "post_count", no_point.alias("lat"), no_point.alias("lon"))
-    if panel.agg_type == "terms":
-        counts = (panels.term_bucket_counts(fact, panel.agg_field) if panel.agg_field in facts.TERM_FIELDS
-                  else panels.value_counts(fact, panel.agg_field))
-        return counts.select(F.col("bucket").cast("string"), "post_count", no_point.alias("lat"),
-                             no_point.alias("lon"))
-    grid = panels.geo_grid(fact, panel.geo_precision or 2)
-    return grid.select(F.col("geohash").alias("bucket"), "post_count", "lat", "lon")
+    distinct, _ = panels.questions(panel_list)
+    valid = _valid_stream(spark, source, topic, max_files_per_trigger, kafka_options)
+    counted = panels.bucket_counts(distinct, facts.fact_rows(enrich.enrich(valid, lexicon_sets, stop)))
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            for key, panel in distinct.items():
+                answer = panels.question_answer(batch, key, panel).select("bucket", "post_count", "lat", "lon")
+                store.overwrite_table(answer.withColumn(BATCH, F.lit(batch_id)),
+                                      f"{output_root}/{_panel_slug(panel)}")
+        finally:
+            batch.unpersist()
+
+    writer = counted.writeStream.outputMode("complete").foreachBatch(each_batch)
+    return [_start(writer, f"{checkpoint_root}/panels", available_now, processing_time)]
 
 
 def read_live_panels(spark: SparkSession, output_root: str, panel_list: list[panels.Panel]) -> DataFrame:
