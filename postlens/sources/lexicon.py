@@ -10,21 +10,21 @@ from pyspark.sql import functions as F
 from ..functions.wordsets import MAX_INLINE_WORDS, WordSet, word_set
 
 
-def latest_revision(opinion_lexicon: DataFrame) -> int:
-    return opinion_lexicon.agg(F.max("revision")).first()[0]
-
-
 def lexicon_entries(opinion_lexicon: DataFrame, revision: int | None = None) -> DataFrame:
     """Word-file lines of one revision that are entries: no ';' comments, no blank lines.
 
-    Columns list_name, line_no, word; the word is exactly as written.
+    Columns list_name, line_no, word; the word is exactly as written.  Without a
+    revision the latest one is taken, inside the plan (a join with the one-row
+    maximum), so no job runs before the lexicon is used.
     """
+    lines = opinion_lexicon
     if revision is None:
-        revision = latest_revision(opinion_lexicon)
-    return (opinion_lexicon
-            .where((F.col("revision") == F.lit(revision))
-                   & ~F.col("line").startswith(";")
-                   & ~F.col("line").rlike(r"^\s*$"))
+        latest = opinion_lexicon.agg(F.max("revision").alias("_latest"))
+        lines = lines.join(latest, F.col("revision") == F.col("_latest")).drop("_latest")
+    else:
+        lines = lines.where(F.col("revision") == F.lit(revision))
+    return (lines
+            .where(~F.col("line").startswith(";") & ~F.col("line").rlike(r"^\s*$"))
             .select("list_name", "line_no", F.col("line").alias("word")))
 
 
@@ -44,10 +44,21 @@ class Lexicon:
 
 
 def lexicon_sets(lexicon: DataFrame, max_inline: int = MAX_INLINE_WORDS) -> Lexicon:
-    """Size-checked word sets of both polarities of a (word, polarity) table."""
-    return Lexicon(word_set(lexicon.where(F.col("polarity") == 1), max_inline=max_inline),
-                   word_set(lexicon.where(F.col("polarity") == -1), max_inline=max_inline),
-                   lexicon)
+    """Size-checked word sets of both polarities of a (word, polarity) table, collected in one job.
+
+    A polarity with more than ``max_inline`` words stays a table, and the
+    operators that use it switch to joins.
+    """
+    words = lexicon.select("word", "polarity").where(F.col("word").isNotNull()).distinct()
+    head = words.limit(2 * max_inline + 1).collect()
+
+    def side(polarity: int) -> WordSet:
+        chosen = frozenset(r["word"] for r in head if r["polarity"] == polarity)
+        if len(head) > 2 * max_inline or len(chosen) > max_inline:
+            return WordSet(None, words.where(F.col("polarity") == polarity).select("word"))
+        return WordSet(chosen, None)
+
+    return Lexicon(side(1), side(-1), lexicon)
 
 
 def stop_word_set(stop_words: DataFrame, max_inline: int = MAX_INLINE_WORDS) -> WordSet:
