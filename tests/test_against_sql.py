@@ -2,17 +2,17 @@
 
 import pytest
 
-from postlens.plans import backfill, queries, reference_sql, streams
+from postlens.plans import backfill, duckdb_statements, queries, streams
 from tests.helpers import assert_same_rows, data_dir
 
 JOBS = {name: getattr(queries, name, None) or getattr(streams, name, None) or getattr(backfill, name)
-        for name in reference_sql.available()}
+        for name in duckdb_statements.available()}
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_statement_on_dirty_tables(spark, data_root, name):
     folder = data_dir("odd")
-    assert_same_rows(JOBS[name](spark, folder), reference_sql.statement(name), folder)
+    assert_same_rows(JOBS[name](spark, folder), duckdb_statements.statement(name), folder)
 
 
 @pytest.mark.parametrize("name", ["parse_posts", "valid_posts", "rejected_messages", "enriched_posts",
@@ -20,4 +20,4 @@ def test_job_matches_statement_on_dirty_tables(spark, data_root, name):
                                   "top_hashtags", "top_keywords", "geo_grid"])
 def test_core_jobs_match_statement_on_small_tables(spark, data_root, name):
     folder = data_dir("sf0.001")
-    assert_same_rows(JOBS[name](spark, folder), reference_sql.statement(name), folder)
+    assert_same_rows(JOBS[name](spark, folder), duckdb_statements.statement(name), folder)
