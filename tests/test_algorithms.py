@@ -233,3 +233,18 @@ def test_classifier_is_deterministic_and_close_to_lexicon(spark, data_root, scra
     assert model_acc >= lex_acc - 0.05
     scored = queries.score_posts_with_classifier(spark, folder, os.path.join(scratch, "m1"))
     assert scored.count() == Inputs(spark, folder).valid.count()
+
+
+def test_pagerank_round_leaves_the_edges_in_place(spark, monkeypatch):
+    plans = []
+    original = graph._checkpoint_round
+
+    def spy(df, *metrics):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return original(df, *metrics)
+
+    monkeypatch.setattr(graph, "_checkpoint_round", spy)
+    edges = spark.createDataFrame([(i % 40, (i * 7) % 43, 1.0) for i in range(400)], "src long, dst long, w double")
+    graph.pagerank(edges, max_iter=3, tol=0.0).collect()
+    # After the first round, only the rank flowing along the edges is shuffled.
+    assert all(plan.count("Exchange") == 1 for plan in plans[1:]), plans[1]
