@@ -2,7 +2,9 @@
 
 Every per-author result is a grouped aggregate of algebraic pieces (counts,
 minimum and maximum of ordering structs), so map-side partial aggregation
-pre-sums the hot author before the shuffle.
+pre-sums the hot author before the shuffle.  Inputs are distinct posts, so a
+post id occurs once and posts are counted with a plain count of ids rather
+than a distinct count, which would add a shuffle.
 """
 
 from __future__ import annotations
@@ -50,7 +52,7 @@ def top_engaged_posts(scored: DataFrame, k: int = 20) -> DataFrame:
 def top_retweeted_originals(distinct: DataFrame, k: int = 20) -> DataFrame:
     reposts = distinct.where(F.col("is_retweet") & F.col("retweeted_id").isNotNull())
     agg = reposts.groupBy(F.col("retweeted_id").alias("original_id")).agg(
-        F.countDistinct("post_id").alias("retweets"),
+        F.count("post_id").alias("retweets"),
         F.min(F.struct("post_id", "retweeted_author_id")).alias("first"))
     ranked = agg.orderBy(F.desc("retweets"), F.asc("original_id")).limit(k)
     return ranked.select("original_id", F.col("first")["retweeted_author_id"].alias("original_author_id"), "retweets")
@@ -61,14 +63,14 @@ def copy_paste_campaigns(distinct: DataFrame, min_authors: int = 3) -> DataFrame
     originals = distinct.where(~F.col("is_retweet")).select(
         text.normalized_text(F.col("text")).alias("norm_text"), "author_id", "post_id", "created_at")
     agg = originals.where(F.col("norm_text") != "").groupBy("norm_text").agg(
-        F.countDistinct("author_id").alias("authors"), F.countDistinct("post_id").alias("posts"),
+        F.countDistinct("author_id").alias("authors"), F.count("post_id").alias("posts"),
         F.min("created_at").alias("first_time"), F.max("created_at").alias("last_time"))
     return agg.where(F.col("authors") >= min_authors)
 
 
 def top_mentioned_accounts(distinct: DataFrame, k: int = 20) -> DataFrame:
     handles = distinct.select("post_id", F.explode(F.array_distinct(text.mention_handles(F.col("text")))).alias("handle"))
-    counts = handles.groupBy("handle").agg(F.countDistinct("post_id").alias("posts"))
+    counts = handles.groupBy("handle").agg(F.count("post_id").alias("posts"))
     return top_k(counts, "handle", k, "posts")
 
 
