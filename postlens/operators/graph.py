@@ -1,12 +1,10 @@
 """Graph jobs on DataFrames: weighted PageRank and connected components.
 
-Both iterate one join and one grouped aggregate per round.  Each round is
-written to the session's checkpoint folder, which cuts the lineage (a lost
-executor recomputes one round from durable files), and the figures that decide
-convergence are observed while that write runs, so a round costs one job.
-Rounds are written keyed by node, in the same partitioning as the edge table,
-so the per-round join leaves the edges in place; only the rank (or label)
-flowing along them is shuffled, after map-side partial aggregation.
+Each round is written to the session's checkpoint folder, which cuts the lineage:
+a lost executor recomputes one round from durable files.  A PageRank round is
+written keyed by node, in the same partitioning as the edge table, so the join of
+the next round leaves the edges in place; only the rank flowing along them is
+shuffled, after map-side partial aggregation.
 """
 
 from __future__ import annotations
@@ -17,6 +15,8 @@ from pyspark.sql import functions as F
 from .. import session
 
 DAMPING = 0.85
+
+
 def _partitioned_checkpoint(df: DataFrame) -> DataFrame:
     """Checkpoint a hash-partitioned frame so that its partitioning is kept.
 
@@ -91,28 +91,40 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-12, max
     return ranks.select("node", "rank")
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """Smallest node of each node's component, by min-label propagation; returns (node, component).
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Smallest node of each node's component, by local contraction; returns (node, component).
 
     ``edges`` (a, b) are undirected; ``nodes`` (node) may hold isolated nodes.
+    Each round, every node joins the neighbour (or itself) that comes first in an
+    order drawn anew, and the groups become the nodes of the next round.  The
+    graph shrinks by a constant factor, so long chains take a logarithmic number
+    of rounds.
     """
-    spark = nodes.sparkSession
-    session.checkpoint_root(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    # Each node also offers its label to itself, so one join per round brings a
-    # node's current label together with its neighbours' offers.
-    both = (edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-            .union(labels.select(F.col("node").alias("a"), F.col("node").alias("b")))
-            .distinct().repartition(parts, "a"))
-    both = _partitioned_checkpoint(both)
-    for _ in range(max_iter):
-        new = (both.join(labels.select(F.col("node").alias("a"), "label"), "a")
-               .groupBy(F.col("b").alias("node"))
-               .agg(F.min("label").alias("label"), F.max(F.when(F.col("a") == F.col("b"), F.col("label"))).alias("old"))
-               .select("node", "label", (F.col("label") < F.col("old")).alias("changed")))
-        written, stats = _checkpoint_round(new, F.count(F.when(F.col("changed"), 1)).alias("changed"))
-        labels = written.select("node", "label")
-        if stats["changed"] == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+    nodes = nodes.select("node").distinct()
+    links = edges.where(F.col("a") != F.col("b")).select("a", "b")
+    links = session.stored(links.union(links.select("b", "a")).distinct(), "links")
+    rounds: list[DataFrame] = []
+    while not links.isEmpty():
+        def place(node: str, turn: int = len(rounds)) -> Column:
+            return F.struct(F.xxhash64(node, F.lit(turn)).alias("order"), F.col(node).alias("node"))
+
+        joined = session.stored(
+            links.groupBy("a").agg(F.min(place("b")).alias("first"))
+            .select(F.col("a").alias("node"), F.least("first", place("a"))["node"].alias("into")), "groups")
+        rounds.append(joined)
+        links = session.stored(
+            links.join(joined.select(F.col("node").alias("a"), F.col("into").alias("ia")), "a")
+            .join(joined.select(F.col("node").alias("b"), F.col("into").alias("ib")), "b")
+            .where(F.col("ia") != F.col("ib"))
+            .select(F.col("ia").alias("a"), F.col("ib").alias("b")).distinct(), "links")
+    if not rounds:
+        return nodes.select("node", F.col("node").alias("component"))
+    groups = rounds.pop()
+    while rounds:
+        later = groups.select(F.col("node").alias("into"), F.col("into").alias("last"))
+        groups = (rounds.pop().join(later, "into", "left")
+                  .select("node", F.coalesce("last", "into").alias("into")))
+    groups = session.stored(groups, "groups")
+    smallest = session.stored(groups.groupBy("into").agg(F.min("node").alias("component")), "components")
+    members = groups.join(smallest, "into").select("node", "component")
+    return nodes.join(members, "node", "left").select("node", F.coalesce("component", "node").alias("component"))

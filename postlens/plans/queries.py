@@ -485,7 +485,7 @@ def hashtag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
                                              lambda t: t.isNotNull())).alias("t"))
                .where(F.size("t") > 1))
     # Each row links its tags to its smallest tag: a star, never all pairs.
-    edges = per_row.select(F.col("t")[0].alias("a"), F.explode(F.slice("t", 2, 1 << 20)).alias("b"))
+    edges = per_row.select(F.col("t")[0].alias("a"), F.explode(F.slice("t", F.lit(2), F.size("t"))).alias("b"))
     nodes = tags.select(F.col("term").alias("node")).distinct()
     components = graph.connected_components(edges, nodes)
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))

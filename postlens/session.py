@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for post dates and hours, adaptive execution
 # for skewed keys (one author or one hashtag can hold a large share of rows).
@@ -68,3 +68,15 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh folder under the checkpoint root, and read back.
+
+    Cuts the lineage like ``checkpoint()``, but computes the rows once, keeps the
+    columns prunable and gives the optimizer the table's true size.
+    """
+    spark = df.sparkSession
+    path = f"{new_work_dir(spark, name)}/rows"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
