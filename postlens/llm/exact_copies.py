@@ -83,7 +83,8 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         docs.select(F.col(id_col).alias("id"), text_digest(F.col(text_col)).alias("digest"),
                     F.monotonically_increasing_id().alias("row")), "digests")
     words = _filter_words(digests.count())
-    flagged = session.stored(with_repeat_flag(digests, repeated_bits(digests, words), words), "flagged")
+    repeats = session.stored(repeated_bits(digests, words), "repeats")
+    flagged = session.stored(with_repeat_flag(digests, repeats, words), "flagged")
     alone = flagged.where(~F.col("suspect")).select(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"),
         "digest")

@@ -136,7 +136,8 @@ def first_words(text: Column, n: Column) -> Column:
     """The text up to its n-th word, white space as it is."""
     pieces = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     lead = F.when(text.rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
-    return F.rtrim(F.array_join(F.slice(pieces, F.lit(1), (n + lead).cast("int")), ""))
+    return F.regexp_replace(F.array_join(F.slice(pieces, F.lit(1), (n + lead).cast("int")), ""),
+                            r"[\x20\x09-\x0D]+$", "")
 
 
 def mix(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:

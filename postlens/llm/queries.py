@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_copies, mixing, vector_links
+from . import exact_copies, mixing, near_copies, vector_links
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,3 +27,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embeddings of one label linked by cosine, with the component of each."""
     return vector_links.link_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the smallest id among its near copies."""
+    return near_copies.near_copy_groups(_table(spark, data_dir, "documents")).select(
+        F.col("id").alias("doc_id"), "class_id", "kept")
