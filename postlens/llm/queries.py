@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_copies, mixing, near_copies, vector_links
+from . import exact_copies, licenses, mixing, near_copies, page_text, toxicity, vector_links
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,3 +33,35 @@ def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the smallest id among its near copies."""
     return near_copies.near_copy_groups(_table(spark, data_dir, "documents")).select(
         F.col("id").alias("doc_id"), "class_id", "kept")
+
+
+def _held_out(doc_id: str, parts: int, part: int):
+    """Documents outside the training set, by a checksum of their id."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts == part, F.lit(False))
+
+
+def labelled_examples(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Training rows of the toxicity index: labelled documents that are not held out."""
+    labels = (_table(spark, data_dir, "labels").where("toxic is not null").where(~_held_out("doc_id", 5, 0))
+              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    return docs.join(labels, "doc_id").select(F.col("doc_id").alias("name"), "text", "toxic")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its toxicity score and the labelled document nearest to it."""
+    docs = _table(spark, data_dir, "documents")
+    scored = toxicity.with_toxicity(docs, toxicity.fit(labelled_examples(spark, docs, data_dir)))
+    return scored.withColumnRenamed("id", "doc_id").select(
+        "doc_id", _held_out("doc_id", 5, 0).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices inside documents."""
+    return licenses.scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_text.extract_text(_table(spark, data_dir, "pages")).withColumn(
+        "n_chars", F.char_length("text").cast("long"))

@@ -84,3 +84,20 @@ def words_of(texts: pa.Array, kind: np.ndarray = SPACED, chunk_bytes: int = CHUN
         words = Words(row, np.searchsorted(starts, borders), np.empty(0, np.uint64), starts, ends, sums)
         yield words._replace(hashes=words.parts(starts, ends))
         row = end
+
+
+def word_runs(hashes: np.ndarray, firsts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of k words of each text, and where each text's runs begin.
+
+    A text of fewer words has one run of all its words, a text without words none.
+    """
+    n_words = np.diff(firsts)
+    gaps = (k - 1) * np.arange(len(n_words))
+    padded = np.zeros(len(hashes) + (k - 1) * len(n_words) + k, dtype=np.uint64)
+    padded[np.arange(len(hashes)) + np.repeat(gaps, n_words)] = hashes
+    runs = np.zeros(len(padded) - k + 1, dtype=np.uint64)
+    for i in range(k):
+        runs += padded[i:i + len(runs)] * powers(k + 1)[i + 1]
+    counts = np.where(n_words > 0, np.maximum(n_words - k + 1, 1), 0)
+    starts = np.concatenate([[0], np.cumsum(counts)])
+    return mixed(runs[np.arange(starts[-1]) + np.repeat(firsts[:-1] + gaps - starts[:-1], counts)]), starts
