@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_copies, licenses, mixing, near_copies, page_text, toxicity, vector_links
+from . import (exact_copies, language_model, licenses, mixing, near_copies, page_text, toxicity,
+               vector_links)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,17 +41,16 @@ def _held_out(doc_id: str, parts: int, part: int):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
-def labelled_examples(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Training rows of the toxicity index: labelled documents that are not held out."""
-    labels = (_table(spark, data_dir, "labels").where("toxic is not null").where(~_held_out("doc_id", 5, 0))
-              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    return docs.join(labels, "doc_id").select(F.col("doc_id").alias("name"), "text", "toxic")
+def toxicity_index(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.Index:
+    """Index of the labelled documents that are not held out."""
+    labels = _table(spark, data_dir, "labels").where(~_held_out("doc_id", 5, 0))
+    return toxicity.fit(docs, labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its toxicity score and the labelled document nearest to it."""
     docs = _table(spark, data_dir, "documents")
-    scored = toxicity.with_toxicity(docs, toxicity.fit(labelled_examples(spark, docs, data_dir)))
+    scored = toxicity.with_toxicity(docs, toxicity_index(spark, docs, data_dir))
     return scored.withColumnRenamed("id", "doc_id").select(
         "doc_id", _held_out("doc_id", 5, 0).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
@@ -65,3 +65,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return page_text.extract_text(_table(spark, data_dir, "pages")).withColumn(
         "n_chars", F.char_length("text").cast("long"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a bigram model of the documents that are not held out."""
+    docs = _table(spark, data_dir, "documents")
+    model = language_model.train(docs.where(~_held_out("doc_id", 7, 2)))
+    return language_model.with_scores(docs, model).select(
+        F.col("id").alias("doc_id"), _held_out("id", 7, 2).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")

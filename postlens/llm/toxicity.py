@@ -142,12 +142,17 @@ def scores(index: Index, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (toxic + PRIOR_WEIGHT * index.toxic_share) / (rows + PRIOR_WEIGHT), example[:, 0]
 
 
-def fit(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> Index:
-    """Index of examples (name, text, toxic 0/1).  Without any, or without features, all scores are the toxic share."""
-    def drawn(df):
-        return df.where("toxic is not null").orderBy(F.xxhash64("name"), "name").limit(max_examples)
-
-    examples = session.stored(drawn(examples.withColumn("toxic", F.col("toxic").cast("int"))), "examples")
+def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+        max_examples: int = MAX_EXAMPLES) -> Index:
+    """Index of the documents that ``labels`` (id, toxic 0/1) marks.
+
+    Without any, or without features that go with the label, all scores are the toxic share.
+    """
+    chosen = (labels.where("toxic is not null").select(F.col(id_col).alias("name"), F.col("toxic").cast("int"))
+              .orderBy(F.xxhash64("name"), "name").limit(max_examples))
+    # At most ``max_examples`` rows are broadcast, so the documents are filtered where they are read.
+    examples = session.stored(docs.select(F.col(id_col).alias("name"), F.col(text_col).alias("text"))
+                              .join(F.broadcast(chosen), "name"), "examples")
     total = examples.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("bad")).first()
     counted = session.stored(
         examples.select("text", "toxic").mapInArrow(_count_features, "feature bigint, toxic_docs bigint, docs bigint")

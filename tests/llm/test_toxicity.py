@@ -36,7 +36,7 @@ def test_held_out_texts_are_told_apart(spark):
         rows.append((i, " ".join(words), int(bad)))
     train = spark.createDataFrame(rows[:600] + [(5000, None, 0), (5001, "", None), (None, "fnurd", 1)],
                                   "name long, text string, toxic int")
-    index = toxicity.fit(train)
+    index = toxicity.fit(train.drop("toxic"), train.drop("text"), "name")
     docs = spark.createDataFrame([(i, t, 1) for i, t, _ in rows[600:]] + [(7000, None, 1), (7001, "", 1), (None, "a", 1)],
                                  "doc_id long, text string, score int")
     scores = {r.id: r.score for r in toxicity.with_toxicity(docs, index).collect()}
@@ -47,7 +47,7 @@ def test_held_out_texts_are_told_apart(spark):
 
 
 def test_no_examples_and_no_documents(spark):
-    index = toxicity.fit(spark.createDataFrame([], "name long, text string, toxic int"))
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
+    index = toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.with_toxicity(docs, index).first().score == 0
     assert toxicity.with_toxicity(docs.where("false"), index).count() == 0
