@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (exact_copies, language_model, licenses, mixing, near_copies, page_text, toxicity,
-               vector_links)
+from . import (exact_copies, language_model, licenses, mixing, near_copies, page_text, subwords,
+               toxicity, vector_links)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -74,3 +74,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_model.with_scores(docs, model).select(
         F.col("id").alias("doc_id"), _held_out("id", 7, 2).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def subword_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token ids under the SentencePiece model in TOKENIZER_DIR."""
+    return subwords.encode(_table(spark, data_dir, "documents")).select(
+        F.col("id").alias("doc_id"), "ids", F.size("ids").alias("n_tokens"), "round_trip")

@@ -22,6 +22,7 @@ SPACED = ~WHITE
 LETTERS = np.array([i >= 0x80 or chr(i).isalnum() for i in range(256)])
 #: A random value per byte; upper-case ASCII letters have those of their lower case.
 _VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
+CASED = _VALUES.copy()
 _VALUES[65:91] = _VALUES[97:123]
 _powers = {}
 
@@ -60,8 +61,8 @@ class Words(NamedTuple):
         return mixed((self.sums[ends] - self.sums[starts]) * inverse[starts])
 
 
-def words_of(texts: pa.Array, kind: np.ndarray = SPACED, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Words]:
-    """The words of all texts, in chunks of whole texts of about that many bytes.  A null text has none."""
+def chunks_of(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """First row, bytes and text borders of chunks of whole texts of about that many bytes.  Null texts are empty."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
@@ -69,8 +70,20 @@ def words_of(texts: pa.Array, kind: np.ndarray = SPACED, chunk_bytes: int = CHUN
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + chunk_bytes, "right")) - 1)
         end = min(end, len(texts))
-        borders = offsets[row:end + 1] - offsets[row]
-        chunk = data[offsets[row]:offsets[end]]
+        yield row, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
+        row = end
+
+
+def byte_sums(chunk: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Prefix sums from which ``Words.parts`` gets the hash of any range of bytes."""
+    sums = np.zeros(len(chunk) + 1, dtype=np.uint64)
+    np.cumsum(values[chunk] * powers(len(chunk)), out=sums[1:])
+    return sums
+
+
+def words_of(texts: pa.Array, kind: np.ndarray = SPACED, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Words]:
+    """The words of all texts, whatever their ASCII case, in chunks of whole texts.  A null text has none."""
+    for row, chunk, borders in chunks_of(texts, chunk_bytes):
         inside = np.zeros(len(chunk) + 2, dtype=bool)
         inside[1:-1] = kind[chunk]
         full = borders[:-1][borders[1:] > borders[:-1]]
@@ -79,11 +92,9 @@ def words_of(texts: pa.Array, kind: np.ndarray = SPACED, chunk_bytes: int = CHUN
         after[full[1:] - 1] = False
         starts = np.flatnonzero(inside[1:-1] & ~before)
         ends = np.flatnonzero(inside[1:-1] & ~after) + 1
-        sums = np.zeros(len(chunk) + 1, dtype=np.uint64)
-        np.cumsum(_VALUES[chunk] * powers(len(chunk)), out=sums[1:])
-        words = Words(row, np.searchsorted(starts, borders), np.empty(0, np.uint64), starts, ends, sums)
+        words = Words(row, np.searchsorted(starts, borders), np.empty(0, np.uint64), starts, ends,
+                      byte_sums(chunk, _VALUES))
         yield words._replace(hashes=words.parts(starts, ends))
-        row = end
 
 
 def word_runs(hashes: np.ndarray, firsts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
