@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import (exact_copies, language_model, licenses, mixing, near_copies, page_text, subwords,
-               toxicity, vector_links)
+               token_files, toxicity, vector_links)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -80,3 +80,10 @@ def subword_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token ids under the SentencePiece model in TOKENIZER_DIR."""
     return subwords.encode(_table(spark, data_dir, "documents")).select(
         F.col("id").alias("doc_id"), "ids", F.size("ids").alias("n_tokens"), "round_trip")
+
+
+def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in files of compressed token ids, read back from them."""
+    path = token_files.new_folder(spark)
+    token_files.write_ids(_table(spark, data_dir, "documents"), path)
+    return token_files.read_ids(spark, path, with_tokens=False).withColumnRenamed("id", "doc_id")

@@ -31,7 +31,7 @@ from sentencepiece import sentencepiece_model_pb2
 
 from .. import session
 from .shared_arrays import load_array, look_up, save_array
-from .word_hashes import CASED, Words, byte_sums, chunks_of
+from .word_hashes import CASED, Words, byte_sums, chunks_of, positions
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
@@ -94,7 +94,7 @@ def _merged(cuts: Column) -> Column:
     """Cuts of a unit after joining pieces by score, the leftmost first among equals."""
     def step(cuts: Column, _: Column) -> Column:
         pairs = F.transform(cuts, lambda cut, i: F.struct(
-            (-F.try_element_at("lattice", _edge(cut, F.get(cuts, i + 2)))["score"]).alias("order"), (i + 1).alias("i")))
+            (-F.try_element_at("scores", _edge(cut, F.get(cuts, i + 2)))).alias("order"), (i + 1).alias("i")))
         best = F.array_min(F.filter(pairs, lambda p: p["order"].isNotNull()))
         # An array of one binds the choice, which would else be computed for each cut.
         return F.transform(F.array(best), lambda b: F.when(b.isNull(), cuts).otherwise(
@@ -106,7 +106,7 @@ def _best_path(cuts: Column, unknown: float) -> Column:
     """Cuts of a unit along the path of the best total score (Viterbi)."""
     def reach(best: Column, end: Column) -> Column:
         steps = F.transform(best, lambda before, start: F.struct(
-            (before["score"] + F.coalesce(F.try_element_at("lattice", _edge(start, end))["score"],
+            (before["score"] + F.coalesce(F.try_element_at("scores", _edge(start, end)),
                                           F.when(start == end - 1, F.lit(unknown)))).alias("score"),
             start.alias("start")))
         return F.concat(best, F.array(F.array_max(F.filter(steps, lambda s: s["score"].isNotNull()))))
@@ -121,27 +121,29 @@ def _best_path(cuts: Column, unknown: float) -> Column:
 def encode_units(units: DataFrame, pieces: Pieces) -> DataFrame:
     """Ids of each distinct unit: (unit, ids), from units (unit, text)."""
     # The table of pieces belongs to the model and does not grow with the corpus.
-    table = F.broadcast(units.sparkSession.createDataFrame(pieces.rows, "piece string, id int, score double"))
+    table = F.broadcast(units.sparkSession.createDataFrame(pieces.rows, "piece string, id int, score float"))
     spans = (units.withColumn("text", F.replace("text", F.lit(" "), F.lit(SPACE)))
-             .withColumn("n", F.char_length("text"))
-             .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+             .withColumn("start", F.explode(F.sequence(F.lit(0), F.char_length("text") - 1)))
              .withColumn("end", F.explode(F.sequence(F.col("start") + 1, F.least(
-                 F.col("n"), F.col("start") + pieces.longest))))
+                 F.char_length("text"), F.col("start") + pieces.longest))))
              .withColumn("piece", F.substring("text", F.col("start") + 1, F.col("end") - F.col("start"))))
     # Single characters stay without a piece, so that no unit is lost.
     edges = spans.join(table, "piece", "left").where("id is not null or end = start + 1")
-    lattices = edges.groupBy("unit").agg(
-        F.first("text").alias("text"), F.first("n").alias("n"),
-        F.map_from_entries(F.collect_list(F.struct(_edge(F.col("start"), F.col("end")), F.struct("id", "score"))))
-        .alias("lattice"))
-    cuts = F.sequence(F.lit(0), F.col("n"))
+    lattices = (edges.groupBy("unit", "text").agg(F.collect_list(
+        F.struct(_edge(F.col("start"), F.col("end")).alias("edge"), "id", "score")).alias("edges"))
+        .withColumn("ids", F.map_from_entries(F.transform("edges", lambda e: F.struct(e["edge"], e["id"]))))
+        .withColumn("scores", F.map_from_entries(F.transform(
+            # Joining pieces never asks for single characters.
+            F.filter("edges", lambda e: F.lit(pieces.unigram) | (e["edge"] % (2 * LONGEST_UNIT + 1) != 1)),
+            lambda e: F.struct(e["edge"], e["score"])))))
+    cuts = F.sequence(F.lit(0), F.char_length("text"))
     cuts = _best_path(cuts, min(s for _, _, s in pieces.rows) - 10) if pieces.unigram else _merged(cuts)
 
     def ids(start: Column, end: Column) -> Column:
         char = F.hex(F.substring("text", start + 1, F.lit(1)).cast("binary"))
         as_bytes = F.transform(F.sequence(F.lit(1), F.length(char), F.lit(2)), lambda at: (
             F.conv(F.substring(char, at, F.lit(2)), 16, 10).cast("int") + pieces.first_byte))
-        whole = F.try_element_at("lattice", _edge(start, end))["id"]
+        whole = F.try_element_at("ids", _edge(start, end))
         return F.when(whole.isNull(), as_bytes).otherwise(F.array(whole))
 
     return lattices.withColumn("cuts", cuts).select("unit", F.flatten(F.transform(
@@ -172,7 +174,7 @@ def encode_vocabulary(docs: DataFrame, pieces: Pieces, text_col: str = "text") -
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = int(4 + size // SHARD_BYTES)
     borders = [(s << 64) // shards for s in range(1, shards)]
-    units = texts.mapInArrow(_distinct_units, "unit bigint, text string").groupBy("unit").agg(F.first("text").alias("text"))
+    units = texts.mapInArrow(_distinct_units, "unit bigint, text string").distinct()
     coded = encode_units(units.where(F.char_length("text") <= LONGEST_UNIT), pieces)
     # Unsigned order, as the arrays are sorted.
     high = F.shiftrightunsigned("unit", 32)
@@ -199,7 +201,7 @@ def _ids_of_units(encoded: Encoded, processor, hashes: np.ndarray, unit_text) ->
             ends, ids = (load_array(encoded.folder, f"{name}-{shard}") for name in ("ends", "ids"))
             firsts[order[held]], n = ends[at[held]], ends[at[held] + 1] - ends[at[held]]
             lengths[order[held]] = n
-            parts.append(ids[_ranges(ends[at[held]], n)])
+            parts.append(ids[positions(ends[at[held]], n)])
             firsts[order[held]] = size + np.cumsum(n) - n
             size += int(n.sum())
     for missing in order[at < 0]:  # longer than the lattice takes; a line end before it keeps it a unit of its own
@@ -209,12 +211,7 @@ def _ids_of_units(encoded: Encoded, processor, hashes: np.ndarray, unit_text) ->
         firsts[missing], lengths[missing] = size, len(ids)
         size += len(ids)
     table = np.concatenate(parts) if parts else np.zeros(0, dtype=np.int32)
-    return table[_ranges(firsts[back], lengths[back])], np.cumsum(lengths[back])
-
-
-def _ranges(firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """All positions of the ranges, one after the other."""
-    return np.arange(lengths.sum()) + np.repeat(firsts - np.cumsum(lengths) + lengths, lengths)
+    return table[positions(firsts[back], lengths[back])], np.cumsum(lengths[back])
 
 
 def with_ids(docs: DataFrame, pieces: Pieces, encoded: Encoded, id_col: str = "doc_id",
@@ -254,7 +251,7 @@ def decode_bytes(ids: np.ndarray, surfaces: tuple[np.ndarray, np.ndarray]) -> tu
     """The text of the ids in UTF-8, and the number of bytes of each id."""
     data, ends = surfaces
     sizes = ends[ids + 1] - ends[ids]
-    return data[_ranges(ends[ids], sizes)], sizes
+    return data[positions(ends[ids], sizes)], sizes
 
 
 def _same_texts(decoded: np.ndarray, decoded_at: np.ndarray, chunk: np.ndarray, at: np.ndarray) -> np.ndarray:

@@ -20,10 +20,10 @@ WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 #: Bytes of words cut at white space only, and of words of letters and digits (all non-ASCII characters count as letters).
 SPACED = ~WHITE
 LETTERS = np.array([i >= 0x80 or chr(i).isalnum() for i in range(256)])
-#: A random value per byte; upper-case ASCII letters have those of their lower case.
-_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
-CASED = _VALUES.copy()
-_VALUES[65:91] = _VALUES[97:123]
+#: A random value per byte; in FOLDED, upper-case ASCII letters have those of their lower case.
+CASED = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
+FOLDED = CASED.copy()
+FOLDED[65:91] = CASED[97:123]
 _powers = {}
 
 
@@ -81,8 +81,9 @@ def byte_sums(chunk: np.ndarray, values: np.ndarray) -> np.ndarray:
     return sums
 
 
-def words_of(texts: pa.Array, kind: np.ndarray = SPACED, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Words]:
-    """The words of all texts, whatever their ASCII case, in chunks of whole texts.  A null text has none."""
+def words_of(texts: pa.Array, kind: np.ndarray = SPACED, chunk_bytes: int = CHUNK_BYTES,
+             values: np.ndarray = FOLDED) -> Iterator[Words]:
+    """The words of all texts, by default whatever their ASCII case, in chunks of whole texts.  A null text has none."""
     for row, chunk, borders in chunks_of(texts, chunk_bytes):
         inside = np.zeros(len(chunk) + 2, dtype=bool)
         inside[1:-1] = kind[chunk]
@@ -93,7 +94,7 @@ def words_of(texts: pa.Array, kind: np.ndarray = SPACED, chunk_bytes: int = CHUN
         starts = np.flatnonzero(inside[1:-1] & ~before)
         ends = np.flatnonzero(inside[1:-1] & ~after) + 1
         words = Words(row, np.searchsorted(starts, borders), np.empty(0, np.uint64), starts, ends,
-                      byte_sums(chunk, _VALUES))
+                      byte_sums(chunk, values))
         yield words._replace(hashes=words.parts(starts, ends))
 
 
@@ -112,3 +113,8 @@ def word_runs(hashes: np.ndarray, firsts: np.ndarray, k: int) -> tuple[np.ndarra
     counts = np.where(n_words > 0, np.maximum(n_words - k + 1, 1), 0)
     starts = np.concatenate([[0], np.cumsum(counts)])
     return mixed(runs[np.arange(starts[-1]) + np.repeat(firsts[:-1] + gaps - starts[:-1], counts)]), starts
+
+
+def positions(firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All positions of some ranges, one range after the other."""
+    return np.arange(lengths.sum()) + np.repeat(firsts - np.cumsum(lengths) + lengths, lengths)
