@@ -19,7 +19,7 @@ import numpy as np
 BLOCK_IDS = 4096
 BLOCKS_AT_ONCE = 1024
 PARTS = 20  # the code range is cut into 2 ** PARTS parts
-TABLE = 12  # bits of the tables that hold what followed a context
+TABLE = 11  # bits of the tables that hold what followed a context
 RATE = 4
 HEADER = 8  # bytes: number of ids and their checksum
 _ALL = 1 << PARTS
@@ -36,7 +36,7 @@ class _Model:
         self.after_one = np.full(blocks << TABLE, -1, dtype=np.int32)
         self.trust_two, self.trust_one = (np.full(blocks, _ALL // 4) for _ in range(2))
         self.last, self.before = np.zeros(blocks, dtype=np.int64), np.zeros(blocks, dtype=np.int64)
-        self.seen = np.zeros((blocks, longest), dtype=np.int32)
+        self.seen = np.zeros((longest, blocks), dtype=np.int32)  # a row for each step, so steps write in one place
         self.slots = 0
         #: Where the run of an id begins in the sorted history, plus one; the coder alone looks ids up.
         self.place = None
@@ -59,7 +59,7 @@ class _Model:
         self.has_two, self.has_one = self.two >= 0, (self.one >= 0) & (self.one != self.two)
         self.share_two = self.trust_two[:n] * self.has_two
         self.known = self.share_two + self.trust_one[:n] * self.has_one
-        self.slot = (_ALL - self.known) * 15 // (16 * self.slots) if self.slots else np.zeros(n, dtype=np.int64)
+        self.slot = (_ALL - self.known) * 15 >> 3 + self.slots.bit_length() if self.slots else np.zeros(n, dtype=np.int64)
         self.new = self.known + self.slot * self.slots
 
     def learn(self, step: int, ids: np.ndarray) -> None:
@@ -70,18 +70,18 @@ class _Model:
         self.after_two[self.at_two] = ids
         self.after_one[self.at_one] = ids
         self.before[:n], self.last[:n] = self.last[:n], ids
-        self.seen[:n, step] = ids
+        self.seen[step, :n] = ids
         if step + 1 >= 32 and step + 1 & step == 0:  # the history counts anew whenever it has doubled
             self._count(n, step + 1)
 
     def _count(self, n: int, length: int) -> None:
         self.slots = length
-        self.sorted = np.sort(self.seen[:n, :length], axis=1)
+        self.sorted = np.sort(self.seen[:length, :n].T, axis=1)
         new = np.ones((n, length + 1), dtype=bool)
         new[:, 1:-1] = self.sorted[:, 1:] != self.sorted[:, :-1]
-        places = np.arange(length + 1)
-        self.first = np.maximum.accumulate(np.where(new, places, 0), axis=1)[:, :-1]
-        following = np.where(new, places, length)[:, 1:]
+        places = np.arange(length + 1, dtype=np.uint16)
+        self.first = np.maximum.accumulate(np.where(new, places, np.uint16(0)), axis=1)[:, :-1]
+        following = np.where(new, places, np.uint16(length))[:, 1:]
         self.run = np.minimum.accumulate(following[:, ::-1], axis=1)[:, ::-1] - self.first
         if self.place is not None:
             self.place[:n][self.rows[:n, None], self.column(self.sorted)] = self.first + 1
@@ -103,9 +103,9 @@ def _narrow(low: np.ndarray, width: np.ndarray) -> np.ndarray:
 
 def _encode(blocks: list[np.ndarray]) -> list[bytes]:
     lengths = np.array([len(b) for b in blocks])
-    ids = np.zeros((len(blocks), lengths[0]), dtype=np.int64)
+    ids = np.zeros((lengths[0], len(blocks)), dtype=np.int64)
     for row, block in enumerate(blocks):
-        ids[row, :len(block)] = block
+        ids[:len(block), row] = block
     model = _Model(len(blocks), lengths[0], ids)
     low, width = np.zeros(len(blocks), np.uint64), np.full(len(blocks), 2**64 - 1, np.uint64)
     out, size = np.zeros((len(blocks), lengths[0] * 2 + 4), dtype=np.uint32), np.zeros(len(blocks), dtype=np.int64)
@@ -122,7 +122,7 @@ def _encode(blocks: list[np.ndarray]) -> list[bytes]:
 
     for step in range(lengths[0]):
         n = int(np.searchsorted(-lengths, -step))
-        now = ids[:n, step]
+        now = ids[step, :n]
         model.predict(n)
         start, share = model.new.copy(), _ALL - model.new
         unseen = np.ones(n, dtype=bool)
@@ -195,7 +195,7 @@ def _decode(blocks: list[bytes], lengths: np.ndarray) -> np.ndarray:
                 take(new, half << 4, np.full(len(new), 16))
                 now[new] = now[new] << 16 | half
         model.learn(step, now)
-    return model.seen
+    return model.seen.T
 
 
 def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
