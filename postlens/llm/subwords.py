@@ -90,32 +90,35 @@ def _edge(start: Column, end: Column) -> Column:
     return start * (2 * LONGEST_UNIT) + end
 
 
-def _merged(cuts: Column) -> Column:
+def _bound(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _merged(cuts: Column, scores: Column) -> Column:
     """Cuts of a unit after joining pieces by score, the leftmost first among equals."""
     def step(cuts: Column, _: Column) -> Column:
         pairs = F.transform(cuts, lambda cut, i: F.struct(
-            (-F.try_element_at("scores", _edge(cut, F.get(cuts, i + 2)))).alias("order"), (i + 1).alias("i")))
+            (-F.try_element_at(scores, _edge(cut, F.get(cuts, i + 2)))).alias("order"), (i + 1).alias("i")))
         best = F.array_min(F.filter(pairs, lambda p: p["order"].isNotNull()))
-        # An array of one binds the choice, which would else be computed for each cut.
-        return F.transform(F.array(best), lambda b: F.when(b.isNull(), cuts).otherwise(
-            F.filter(cuts, lambda _, i: i != b["i"])))[0]
+        return _bound(best, lambda b: F.when(b.isNull(), cuts).otherwise(F.filter(cuts, lambda _, i: i != b["i"])))
     return F.aggregate(F.slice(cuts, F.lit(3), F.size(cuts)), cuts, step)
 
 
-def _best_path(cuts: Column, unknown: float) -> Column:
+def _best_path(cuts: Column, scores: Column, unknown: float) -> Column:
     """Cuts of a unit along the path of the best total score (Viterbi)."""
     def reach(best: Column, end: Column) -> Column:
         steps = F.transform(best, lambda before, start: F.struct(
-            (before["score"] + F.coalesce(F.try_element_at("scores", _edge(start, end)),
+            (before["score"] + F.coalesce(F.try_element_at(scores, _edge(start, end)),
                                           F.when(start == end - 1, F.lit(unknown)))).alias("score"),
             start.alias("start")))
         return F.concat(best, F.array(F.array_max(F.filter(steps, lambda s: s["score"].isNotNull()))))
 
     best = F.aggregate(F.slice(cuts, F.lit(2), F.size(cuts)),
                        F.array(F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("start"))), reach)
-    return F.transform(F.array(best), lambda best: F.aggregate(
+    return _bound(best, lambda best: F.aggregate(
         cuts, F.array(F.size(cuts) - 1), lambda path, _: F.when(path[0] == 0, path).otherwise(
-            F.concat(F.array(F.get(best, path[0])["start"]), path))))[0]
+            F.concat(F.array(F.get(best, path[0])["start"]), path))))
 
 
 def encode_units(units: DataFrame, pieces: Pieces) -> DataFrame:
@@ -129,25 +132,30 @@ def encode_units(units: DataFrame, pieces: Pieces) -> DataFrame:
              .withColumn("piece", F.substring("text", F.col("start") + 1, F.col("end") - F.col("start"))))
     # Single characters stay without a piece, so that no unit is lost.
     edges = spans.join(table, "piece", "left").where("id is not null or end = start + 1")
-    lattices = (edges.groupBy("unit", "text").agg(F.collect_list(
+    lattices = edges.groupBy("unit", "text").agg(F.collect_list(
         F.struct(_edge(F.col("start"), F.col("end")).alias("edge"), "id", "score")).alias("edges"))
-        .withColumn("ids", F.map_from_entries(F.transform("edges", lambda e: F.struct(e["edge"], e["id"]))))
-        .withColumn("scores", F.map_from_entries(F.transform(
-            # Joining pieces never asks for single characters.
-            F.filter("edges", lambda e: F.lit(pieces.unigram) | (e["edge"] % (2 * LONGEST_UNIT + 1) != 1)),
-            lambda e: F.struct(e["edge"], e["score"])))))
-    cuts = F.sequence(F.lit(0), F.char_length("text"))
-    cuts = _best_path(cuts, min(s for _, _, s in pieces.rows) - 10) if pieces.unigram else _merged(cuts)
-
-    def ids(start: Column, end: Column) -> Column:
-        char = F.hex(F.substring("text", start + 1, F.lit(1)).cast("binary"))
-        as_bytes = F.transform(F.sequence(F.lit(1), F.length(char), F.lit(2)), lambda at: (
-            F.conv(F.substring(char, at, F.lit(2)), 16, 10).cast("int") + pieces.first_byte))
-        whole = F.try_element_at("ids", _edge(start, end))
-        return F.when(whole.isNull(), as_bytes).otherwise(F.array(whole))
-
-    return lattices.withColumn("cuts", cuts).select("unit", F.flatten(F.transform(
-        F.slice("cuts", F.lit(1), F.size("cuts") - 1), lambda cut, i: ids(cut, F.get("cuts", i + 1)))).alias("ids"))
+
+    def walked(maps: Column) -> Column:
+        cuts = F.sequence(F.lit(0), F.char_length("text"))
+        cuts = (_best_path(cuts, maps["scores"], min(s for _, _, s in pieces.rows) - 10) if pieces.unigram
+                else _merged(cuts, maps["scores"]))
+
+        def ids(start: Column, end: Column) -> Column:
+            char = F.hex(F.substring("text", start + 1, F.lit(1)).cast("binary"))
+            as_bytes = F.transform(F.sequence(F.lit(1), F.length(char), F.lit(2)), lambda at: (
+                F.conv(F.substring(char, at, F.lit(2)), 16, 10).cast("int") + pieces.first_byte))
+            return _bound(F.try_element_at(maps["ids"], _edge(start, end)),
+                          lambda whole: F.when(whole.isNull(), as_bytes).otherwise(F.array(whole)))
+
+        return _bound(cuts, lambda cuts: F.flatten(F.transform(
+            F.slice(cuts, F.lit(1), F.size(cuts) - 1), lambda cut, i: ids(cut, F.get(cuts, i + 1)))))
+
+    # Joining pieces never asks for single characters.
+    scored = F.filter("edges", lambda e: F.lit(pieces.unigram) | (e["edge"] % (2 * LONGEST_UNIT + 1) != 1))
+    maps = F.struct(
+        F.map_from_entries(F.transform("edges", lambda e: F.struct(e["edge"], e["id"]))).alias("ids"),
+        F.map_from_entries(F.transform(scored, lambda e: F.struct(e["edge"], e["score"]))).alias("scores"))
+    return lattices.select("unit", _bound(maps, walked).alias("ids"))
 
 
 class Encoded(NamedTuple):
