@@ -23,16 +23,16 @@ HASH_FEATURES = 1 << 14
 # to the lexicon and departs from it only where many examples agree.
 LEXICON_SCALE = 8.0
 REG_PARAM = 0.3
+LEXICON_FEATURES = ["lexicon_negative", "lexicon_neutral", "lexicon_positive", "pos_hits_d", "neg_hits_d"]
 
 
 def with_features_input(posts: DataFrame) -> DataFrame:
     """Columns the pipeline reads; ``posts`` carries keywords, pos_hits and neg_hits."""
     lexicon_class = (F.when(F.col("pos_hits") > F.col("neg_hits"), 2)
                      .when(F.col("pos_hits") < F.col("neg_hits"), 0).otherwise(1))
-    classes = F.array(*[(lexicon_class == i).cast("double") * F.lit(LEXICON_SCALE) for i in range(3)])
-    return (posts.withColumn("lexicon_vec", vector.array_to_vector(classes))
-            .withColumn("pos_hits_d", F.col("pos_hits").cast("double") * F.lit(LEXICON_SCALE))
-            .withColumn("neg_hits_d", F.col("neg_hits").cast("double") * F.lit(LEXICON_SCALE)))
+    # Plain numbers need no sizing, so the pipeline also takes empty tables and streams.
+    values = [(lexicon_class == i).cast("double") for i in range(3)] + [F.col("pos_hits"), F.col("neg_hits")]
+    return posts.withColumns({name: value.cast("double") * LEXICON_SCALE for name, value in zip(LEXICON_FEATURES, values)})
 
 
 def label_index(gold: str = "gold"):
@@ -43,7 +43,7 @@ def label_index(gold: str = "gold"):
 def build_pipeline(reg_param: float = REG_PARAM) -> Pipeline:
     return Pipeline(stages=[
         HashingTF(inputCol="keywords", outputCol="terms_tf", numFeatures=HASH_FEATURES, binary=True),
-        VectorAssembler(inputCols=["terms_tf", "lexicon_vec", "pos_hits_d", "neg_hits_d"],
+        VectorAssembler(inputCols=["terms_tf", *LEXICON_FEATURES],
                         outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
                            maxIter=60, regParam=reg_param, elasticNetParam=0.0, standardization=False),
@@ -63,7 +63,7 @@ def predict(model: PipelineModel, posts: DataFrame) -> DataFrame:
     return (scored.withColumn("predicted", F.element_at(names, F.col("prediction").cast("int") + 1))
             .withColumn("confidence", F.array_max(vector.vector_to_array("probability")))
             .drop("terms_tf", "features", "rawPrediction", "probability", "prediction",
-                  "lexicon_vec", "pos_hits_d", "neg_hits_d"))
+                  *LEXICON_FEATURES))
 
 
 def save(model: PipelineModel, path: str) -> None:
