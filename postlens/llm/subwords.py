@@ -38,6 +38,7 @@ SPACE = "▁"
 LONGEST_UNIT = 64
 UNIGRAM = 1
 SHARD_BYTES = 64 << 20
+LATTICE_TASKS = 4
 _CONTROL = np.isin(np.arange(256), range(0x09, 0x0E))
 
 
@@ -182,7 +183,9 @@ def encode_vocabulary(docs: DataFrame, pieces: Pieces, text_col: str = "text") -
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = int(4 + size // SHARD_BYTES)
     borders = [(s << 64) // shards for s in range(1, shards)]
-    units = texts.mapInArrow(_distinct_units, "unit bigint, text string").distinct()
+    # A unit becomes some twenty rows of its lattice, so the tasks that hold lattices get fewer units than others rows.
+    tasks = LATTICE_TASKS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    units = texts.mapInArrow(_distinct_units, "unit bigint, text string").repartition(tasks, "unit").distinct()
     coded = encode_units(units.where(F.char_length("text") <= LONGEST_UNIT), pieces)
     # Unsigned order, as the arrays are sorted.
     high = F.shiftrightunsigned("unit", 32)
