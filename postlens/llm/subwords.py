@@ -87,45 +87,56 @@ def _distinct_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                   names=["unit", "text"])
 
 
-def _edge(start: Column, end: Column) -> Column:
-    return start * (2 * LONGEST_UNIT) + end
-
-
 def _bound(value: Column, use) -> Column:
     """``use(value)`` with the value computed once, however often it is used."""
     return F.transform(F.array(value), use)[0]
 
 
-def _merged(cuts: Column, scores: Column) -> Column:
-    """Cuts of a unit after joining pieces by score, the leftmost first among equals."""
-    def step(cuts: Column, _: Column) -> Column:
-        pairs = F.transform(cuts, lambda cut, i: F.struct(
-            (-F.try_element_at(scores, _edge(cut, F.get(cuts, i + 2)))).alias("order"), (i + 1).alias("i")))
-        best = F.array_min(F.filter(pairs, lambda p: p["order"].isNotNull()))
-        return _bound(best, lambda b: F.when(b.isNull(), cuts).otherwise(F.filter(cuts, lambda _, i: i != b["i"])))
-    return F.aggregate(F.slice(cuts, F.lit(3), F.size(cuts)), cuts, step)
+def _low_bits(n: Column) -> Column:
+    """A long whose lowest ``n`` bits are set, from 1 to 64 of them."""
+    return F.call_function("shiftrightunsigned", F.lit(-1).cast("long"), 64 - n)
+
+
+def _cut(position: Column) -> Column:
+    """A unit's cuts are the bits of one long: the bit of a position after the first character or a later one."""
+    return F.when(position > 0, F.call_function("shiftleft", F.lit(1).cast("long"), position - 1)).otherwise(0)
+
 
+def _between_cuts(cuts: Column, edge: Column) -> Column:
+    return cuts.bitwiseAND(edge["ends"]) == edge["ends"]
 
-def _best_path(cuts: Column, scores: Column, unknown: float) -> Column:
+
+def _merged(edges: Column, length: Column) -> Column:
+    """Cuts of a unit after joining pieces by score, the leftmost first among equals; edges come in that order."""
+    def step(pairs: Column, cuts: Column) -> Column:
+        # An edge joins two pieces if a single cut lies inside it.
+        joined = F.filter(pairs, lambda e: _between_cuts(cuts, e) & (F.bit_count(cuts.bitwiseAND(e["inside"])) == 1))
+        return cuts.bitwiseAND(F.bitwise_not(F.coalesce(F.get(joined, 0)["inside"], F.lit(0).cast("long"))))
+
+    return _bound(F.filter(edges, lambda e: e["inside"] != 0), lambda pairs: F.aggregate(
+        F.slice(pairs, F.lit(1), length - 1), _low_bits(length), lambda cuts, _: step(pairs, cuts)))
+
+
+def _best_path(edges: Column, length: Column, unknown: float) -> Column:
     """Cuts of a unit along the path of the best total score (Viterbi)."""
     def reach(best: Column, end: Column) -> Column:
-        steps = F.transform(best, lambda before, start: F.struct(
-            (before["score"] + F.coalesce(F.try_element_at(scores, _edge(start, end)),
-                                          F.when(start == end - 1, F.lit(unknown)))).alias("score"),
-            start.alias("start")))
-        return F.concat(best, F.array(F.array_max(F.filter(steps, lambda s: s["score"].isNotNull()))))
-
-    best = F.aggregate(F.slice(cuts, F.lit(2), F.size(cuts)),
-                       F.array(F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("start"))), reach)
+        return F.concat(best, F.array(F.array_max(F.transform(
+            F.filter(edges, lambda e: e["end"] == end), lambda e: F.struct(
+                (F.get(best, e["start"])["score"] - F.coalesce(e["order"], F.lit(-unknown))).alias("score"),
+                e["start"].alias("start"))))))
+
+    ends = F.sequence(F.lit(1), length)
+    best = F.aggregate(ends, F.array(F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("start"))), reach)
     return _bound(best, lambda best: F.aggregate(
-        cuts, F.array(F.size(cuts) - 1), lambda path, _: F.when(path[0] == 0, path).otherwise(
-            F.concat(F.array(F.get(best, path[0])["start"]), path))))
+        ends, F.struct(length.alias("at"), F.lit(0).cast("long").alias("cuts")), lambda path, _: F.struct(
+            F.get(best, path["at"])["start"].alias("at"), path["cuts"].bitwiseOR(_cut(path["at"])).alias("cuts")),
+        lambda path: path["cuts"]))
 
 
 def encode_units(units: DataFrame, pieces: Pieces) -> DataFrame:
     """Ids of each distinct unit: (unit, ids), from units (unit, text)."""
     # The table of pieces belongs to the model and does not grow with the corpus.
-    table = F.broadcast(units.sparkSession.createDataFrame(pieces.rows, "piece string, id int, score float"))
+    table = F.broadcast(units.sparkSession.createDataFrame(pieces.rows, "piece string, id int, score double"))
     spans = (units.withColumn("text", F.replace("text", F.lit(" "), F.lit(SPACE)))
              .withColumn("start", F.explode(F.sequence(F.lit(0), F.char_length("text") - 1)))
              .withColumn("end", F.explode(F.sequence(F.col("start") + 1, F.least(
@@ -133,30 +144,28 @@ def encode_units(units: DataFrame, pieces: Pieces) -> DataFrame:
              .withColumn("piece", F.substring("text", F.col("start") + 1, F.col("end") - F.col("start"))))
     # Single characters stay without a piece, so that no unit is lost.
     edges = spans.join(table, "piece", "left").where("id is not null or end = start + 1")
-    lattices = edges.groupBy("unit", "text").agg(F.collect_list(
-        F.struct(_edge(F.col("start"), F.col("end")).alias("edge"), "id", "score")).alias("edges"))
-
-    def walked(maps: Column) -> Column:
-        cuts = F.sequence(F.lit(0), F.char_length("text"))
-        cuts = (_best_path(cuts, maps["scores"], min(s for _, _, s in pieces.rows) - 10) if pieces.unigram
-                else _merged(cuts, maps["scores"]))
-
-        def ids(start: Column, end: Column) -> Column:
-            char = F.hex(F.substring("text", start + 1, F.lit(1)).cast("binary"))
-            as_bytes = F.transform(F.sequence(F.lit(1), F.length(char), F.lit(2)), lambda at: (
-                F.conv(F.substring(char, at, F.lit(2)), 16, 10).cast("int") + pieces.first_byte))
-            return _bound(F.try_element_at(maps["ids"], _edge(start, end)),
-                          lambda whole: F.when(whole.isNull(), as_bytes).otherwise(F.array(whole)))
-
-        return _bound(cuts, lambda cuts: F.flatten(F.transform(
-            F.slice(cuts, F.lit(1), F.size(cuts) - 1), lambda cut, i: ids(cut, F.get(cuts, i + 1)))))
-
-    # Joining pieces never asks for single characters.
-    scored = F.filter("edges", lambda e: F.lit(pieces.unigram) | (e["edge"] % (2 * LONGEST_UNIT + 1) != 1))
-    maps = F.struct(
-        F.map_from_entries(F.transform("edges", lambda e: F.struct(e["edge"], e["id"]))).alias("ids"),
-        F.map_from_entries(F.transform(scored, lambda e: F.struct(e["edge"], e["score"]))).alias("scores"))
-    return lattices.select("unit", _bound(maps, walked).alias("ids"))
+    start, end = F.col("start"), F.col("end")
+    inside = F.when(end - start > 1, F.call_function("shiftleft", _low_bits(end - start - 1), start)).otherwise(0)
+    lattices = edges.groupBy("unit", "text").agg(F.sort_array(F.collect_list(F.struct(
+        (-F.col("score")).alias("order"), "start", "end", _cut(start).bitwiseOR(_cut(end)).alias("ends"),
+        inside.alias("inside"), "id"))).alias("edges"))
+
+    def ids(edge: Column) -> Column:
+        char = F.hex(F.substring("text", edge["start"] + 1, F.lit(1)).cast("binary"))
+        as_bytes = F.transform(F.sequence(F.lit(1), F.length(char), F.lit(2)), lambda at: (
+            F.conv(F.substring(char, at, F.lit(2)), 16, 10).cast("int") + pieces.first_byte))
+        return F.when(edge["id"].isNull(), as_bytes).otherwise(F.array(edge["id"]))
+
+    def walked(edges: Column) -> Column:
+        length = F.char_length("text")
+        cuts = (_best_path(edges, length, min(s for _, _, s in pieces.rows) - 10) if pieces.unigram
+                else _merged(edges, length))
+        taken = _bound(cuts, lambda cuts: F.filter(
+            edges, lambda e: _between_cuts(cuts, e) & (cuts.bitwiseAND(e["inside"]) == 0)))
+        in_order = F.sort_array(F.transform(taken, lambda e: F.struct(e["start"].alias("start"), ids(e).alias("ids"))))
+        return F.flatten(in_order["ids"])
+
+    return lattices.select("unit", _bound(F.col("edges"), walked).alias("ids"))
 
 
 class Encoded(NamedTuple):
