@@ -1,9 +1,8 @@
 """Word lists used for membership tests on token arrays.
 
-A word list (opinion lexicon, stop list) is small and fixed in practice, so it is
-inlined into the plan as a literal set: the test then runs per row without any
-shuffle.  The size is checked first; a list above ``MAX_INLINE_WORDS`` is kept as
-a DataFrame and callers switch to a join that works at any size.
+A word list (opinion lexicon, stop list) is a hand-kept table that does not grow
+with the feed, so it is put into the plan as a literal set: the test runs per row
+without any shuffle, in batches and streams alike.
 """
 
 from __future__ import annotations
@@ -13,32 +12,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_INLINE_WORDS = 200_000
-
 
 @dataclass(frozen=True)
 class WordSet:
-    """Either the words themselves (``words``) or, above the inline bound, the table."""
-
-    words: frozenset | None
-    table: DataFrame | None = None
-
-    @property
-    def inline(self) -> bool:
-        return self.words is not None
+    words: frozenset
 
     def contains(self, word: Column) -> Column:
-        if not self.inline:
-            raise ValueError("word list is too large to inline; use the join form")
         if not self.words:
             return F.lit(False)
         return word.isin(sorted(self.words))
 
 
-def word_set(words: DataFrame, column: str = "word", max_inline: int = MAX_INLINE_WORDS) -> WordSet:
-    """Collect the distinct words if there are at most ``max_inline`` of them."""
+def word_set(words: DataFrame, column: str = "word") -> WordSet:
+    """The distinct words of a list."""
     distinct = words.select(F.col(column).alias("word")).where(F.col("word").isNotNull()).distinct()
-    head = distinct.limit(max_inline + 1).collect()
-    if len(head) > max_inline:
-        return WordSet(None, distinct)
-    return WordSet(frozenset(r["word"] for r in head), None)
+    return WordSet(frozenset(r["word"] for r in distinct.collect()))

@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from .. import session
 
-MAX_K = 10_000
-
 
 def _nearest(lat: Column, lon: Column, centers: list[tuple[float, float]]) -> Column:
     """Index of the centre with the least squared distance; ties go to the smaller index.
@@ -36,8 +34,8 @@ def kmeans(points: DataFrame, k: int = 8, max_rounds: int = 100) -> DataFrame:
 
     Returns cluster, lat, lon (final centre) and posts (points assigned).
     """
-    if not 1 <= k <= MAX_K:
-        raise ValueError(f"k must be between 1 and {MAX_K}")
+    if k < 1:
+        raise ValueError("k must be at least 1")
     spark = points.sparkSession
     session.checkpoint_root(spark)
     points = points.select("id", "lat", "lon").checkpoint()

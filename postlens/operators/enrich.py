@@ -1,7 +1,6 @@
 """Per-post enrichment: keywords, lexicon sentiment, location, engagement, influence.
 
-All of it is narrow (no shuffle) while the word lists are inlined; above the
-inline bound the token tests turn into joins against the word tables.
+All of it is narrow (no shuffle): the word lists are part of the plan.
 """
 
 from __future__ import annotations
@@ -13,22 +12,11 @@ from ..functions import geo, scores, text
 from ..functions.wordsets import WordSet
 from ..sources.lexicon import Lexicon
 
-_ROW = "_post_row"
-
 
 def with_keywords(posts: DataFrame, stop: WordSet, out: str = "keywords") -> DataFrame:
     """Add the post's keywords: ASCII letter runs of the cleaned text minus stop words, in order."""
     candidates = text.keyword_candidates(F.col("text"))
-    if stop.inline:
-        return posts.withColumn(out, F.filter(candidates, lambda w: ~stop.contains(w)))
-    keyed = posts.withColumn(_ROW, F.monotonically_increasing_id()).withColumn("_cand", candidates)
-    tokens = keyed.select(_ROW, F.posexplode("_cand").alias("_pos", "word"))
-    kept = tokens.join(stop.table, "word", "left_anti")
-    lists = kept.groupBy(_ROW).agg(F.sort_array(F.collect_list(F.struct("_pos", "word"))).alias("_kw"))
-    return (keyed.join(lists, _ROW, "left")
-            .withColumn(out, F.coalesce(F.transform("_kw", lambda x: x["word"]),
-                                        F.array().cast("array<string>")))
-            .drop(_ROW, "_cand", "_kw"))
+    return posts.withColumn(out, F.filter(candidates, lambda w: ~stop.contains(w)))
 
 
 def _count_in(tokens: Column, words: WordSet) -> Column:
@@ -38,22 +26,10 @@ def _count_in(tokens: Column, words: WordSet) -> Column:
 def with_lexicon_hits(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add pos_hits and neg_hits: sentiment tokens found in each opinion list, repeats counted."""
     tokens = text.sentiment_tokens(F.col("text"))
-    if lexicon.positive.inline and lexicon.negative.inline:
-        return (posts.withColumn("_tokens", tokens)
-                .withColumn("pos_hits", _count_in(F.col("_tokens"), lexicon.positive))
-                .withColumn("neg_hits", _count_in(F.col("_tokens"), lexicon.negative))
-                .drop("_tokens"))
-    keyed = posts.withColumn(_ROW, F.monotonically_increasing_id())
-    hits = (keyed.select(_ROW, F.explode(tokens).alias("word"))
-            .where(F.col("word") != "")
-            .join(lexicon.table, "word")
-            .groupBy(_ROW)
-            .agg(F.count(F.when(F.col("polarity") == 1, 1)).cast("int").alias("pos_hits"),
-                 F.count(F.when(F.col("polarity") == -1, 1)).cast("int").alias("neg_hits")))
-    return (keyed.join(hits, _ROW, "left")
-            .withColumn("pos_hits", F.coalesce("pos_hits", F.lit(0)))
-            .withColumn("neg_hits", F.coalesce("neg_hits", F.lit(0)))
-            .drop(_ROW))
+    return (posts.withColumn("_tokens", tokens)
+            .withColumn("pos_hits", _count_in(F.col("_tokens"), lexicon.positive))
+            .withColumn("neg_hits", _count_in(F.col("_tokens"), lexicon.negative))
+            .drop("_tokens"))
 
 
 def with_sentiment(posts: DataFrame, lexicon: Lexicon, positive_above: float = scores.POSITIVE_ABOVE,

@@ -40,13 +40,15 @@ def _checkpoint_round(df: DataFrame, *metrics: Column) -> tuple[DataFrame, Row]:
     return written, Row(**observation.get)
 
 
-def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-12, max_iter: int = 300) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-12) -> DataFrame:
     """PageRank of a weighted directed graph given as (src, dst, w); returns (node, rank).
 
     Rank flows along edges in proportion to weight; rank of nodes without an
     outgoing edge is spread evenly over all nodes.  Iterates until the L1 change
-    is below ``tol``.
+    is below ``tol``; each round shrinks it by at least the factor ``damping``.
     """
+    if not (0 <= damping < 1 and tol > 0):
+        raise ValueError("damping must be at least 0 and below 1, and tol above 0")
     spark = edges.sparkSession
     session.checkpoint_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -73,7 +75,7 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-12, max
         return nodes.select("node", F.lit(0.0).alias("rank"))
     ranks = nodes.withColumn("rank", F.lit(1.0 / n))
     dangling_mass = sizes["d"] / n
-    for _ in range(max_iter):
+    while True:
         base = (1.0 - damping) / n + damping * dangling_mass / n
         new = (links.join(ranks.select(F.col("node").alias("src"), "rank", "dangling"), "src")
                .groupBy(F.col("dst").alias("node"))
@@ -87,8 +89,7 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-12, max
         ranks = written.select("node", "dangling", "rank")
         dangling_mass = stats["dm"] or 0.0
         if stats["delta"] < tol:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -20,7 +20,6 @@ from ..functions.text import distinct_lower_terms
 from .terms import top_k
 
 PANEL_COLUMNS = ["panel_id", "bucket", "post_count", "lat", "lon"]
-MAX_PANELS = 10_000
 
 
 def in_time_range(facts: DataFrame, start=None, end=None) -> DataFrame:
@@ -68,11 +67,9 @@ class Panel:
 
 
 def read_panels(panel_catalog: DataFrame) -> list[Panel]:
-    """The saved panels; a catalog holds a handful of rows, checked against ``MAX_PANELS``."""
+    """The saved panels of the whole catalog, which people keep by hand."""
     rows = panel_catalog.select("panel_id", "index_name", "agg_type", "agg_field", "bucket_size",
-                                "geo_precision").limit(MAX_PANELS + 1).collect()
-    if len(rows) > MAX_PANELS:
-        raise ValueError(f"panel catalog holds more than {MAX_PANELS} panels")
+                                "geo_precision").collect()
     return [Panel(r["panel_id"], r["index_name"], r["agg_type"], r["agg_field"], r["bucket_size"],
                   r["geo_precision"]) for r in rows]
 
@@ -154,6 +151,5 @@ def dashboard(panels: list[Panel], fact_rows: DataFrame, start=None, end=None) -
     union = answers[0]
     for answer in answers[1:]:
         union = union.unionByName(answer)
-    # The catalog mapping is as small as the panel list, which is bounded above.
     catalog = spark.createDataFrame(keys, "panel_id string, _query string")
-    return union.join(F.broadcast(catalog), "_query").select(*PANEL_COLUMNS)
+    return union.join(catalog, "_query").select(*PANEL_COLUMNS)

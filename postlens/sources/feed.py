@@ -51,6 +51,8 @@ POST_JSON_SCHEMA = T.StructType([
 ])
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
 
+FEED_PARTITIONS = "spark.postlens.feedPartitions"
+
 # Schema of the landed topic table (and of a file-backed stream of it).
 FEED_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -150,18 +152,15 @@ def parse_posts(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def spread_feed(feed: DataFrame) -> DataFrame:
-    """Spread a feed read in fewer partitions than the cluster has cores over all of them.
+    """Spread a feed over as many partitions as the session's ``spark.postlens.feedPartitions`` says, if it is set.
 
-    Parsing and enrichment are narrow and CPU-bound, so they run one task per
-    scan partition; a feed landed as a few large files would otherwise parse on
-    a few cores.  The rows are hashed on their topic position, which keeps a
-    retried task's output identical.  A scan that already has enough
-    partitions (the normal case for a large feed) is returned unchanged.
+    Parsing and enrichment run one task per scan partition.  Set it only for a feed
+    landed as a few large files that cannot be split: every payload is then
+    shuffled, hashed on its topic position, which keeps a retried task's output
+    identical.  For Kafka, pass the source's own ``minPartitions`` instead.
     """
-    cores = feed.sparkSession.sparkContext.defaultParallelism
-    if feed.isStreaming or feed.rdd.getNumPartitions() >= cores:
-        return feed
-    return feed.repartition(cores, "part_no", "msg_offset")
+    partitions = feed.sparkSession.conf.get(FEED_PARTITIONS, None)
+    return feed.repartition(int(partitions), "part_no", "msg_offset") if partitions else feed
 
 
 def valid_posts(posts: DataFrame) -> DataFrame:

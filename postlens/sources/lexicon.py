@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.wordsets import MAX_INLINE_WORDS, WordSet, word_set
+from ..functions.wordsets import WordSet, word_set
 
 
 def lexicon_entries(opinion_lexicon: DataFrame, revision: int | None = None) -> DataFrame:
@@ -40,26 +40,14 @@ def load_lexicon(opinion_lexicon: DataFrame, revision: int | None = None) -> Dat
 class Lexicon:
     positive: WordSet
     negative: WordSet
-    table: DataFrame
 
 
-def lexicon_sets(lexicon: DataFrame, max_inline: int = MAX_INLINE_WORDS) -> Lexicon:
-    """Size-checked word sets of both polarities of a (word, polarity) table, collected in one job.
-
-    A polarity with more than ``max_inline`` words stays a table, and the
-    operators that use it switch to joins.
-    """
-    words = lexicon.select("word", "polarity").where(F.col("word").isNotNull()).distinct()
-    head = words.limit(2 * max_inline + 1).collect()
-
-    def side(polarity: int) -> WordSet:
-        chosen = frozenset(r["word"] for r in head if r["polarity"] == polarity)
-        if len(head) > 2 * max_inline or len(chosen) > max_inline:
-            return WordSet(None, words.where(F.col("polarity") == polarity).select("word"))
-        return WordSet(chosen, None)
-
-    return Lexicon(side(1), side(-1), lexicon)
+def lexicon_sets(lexicon: DataFrame) -> Lexicon:
+    """Word sets of both polarities of a (word, polarity) table, collected in one job."""
+    rows = lexicon.select("word", "polarity").where(F.col("word").isNotNull()).distinct().collect()
+    positive, negative = (WordSet(frozenset(r["word"] for r in rows if r["polarity"] == p)) for p in (1, -1))
+    return Lexicon(positive, negative)
 
 
-def stop_word_set(stop_words: DataFrame, max_inline: int = MAX_INLINE_WORDS) -> WordSet:
-    return word_set(stop_words, "word", max_inline=max_inline)
+def stop_word_set(stop_words: DataFrame) -> WordSet:
+    return word_set(stop_words, "word")

@@ -245,6 +245,6 @@ def test_pagerank_round_leaves_the_edges_in_place(spark, monkeypatch):
 
     monkeypatch.setattr(graph, "_checkpoint_round", spy)
     edges = spark.createDataFrame([(i % 40, (i * 7) % 43, 1.0) for i in range(400)], "src long, dst long, w double")
-    graph.pagerank(edges, max_iter=3, tol=0.0).collect()
+    graph.pagerank(edges, tol=1e-3).collect()
     # After the first round, only the rank flowing along the edges is shuffled.
     assert all(plan.count("Exchange") == 1 for plan in plans[1:]), plans[1]

@@ -32,15 +32,15 @@ def post(text="hello", created_at="Tue Mar 10 12:00:00 +0000 2026", **extra):
     return json.dumps(body)
 
 
-def lexicon_of(spark, max_inline=200_000):
+def lexicon_of(spark):
     rows = ([("positive", 1, i + 1, w) for i, w in enumerate(POSITIVE)]
             + [("negative", 1, i + 1, w) for i, w in enumerate(NEGATIVE)])
     table = spark.createDataFrame(rows, "list_name string, revision int, line_no int, line string")
-    return lexicon.lexicon_sets(lexicon.load_lexicon(table), max_inline=max_inline)
+    return lexicon.lexicon_sets(lexicon.load_lexicon(table))
 
 
-def stop_of(spark, max_inline=200_000):
-    return word_set(spark.createDataFrame([(w,) for w in STOP], "word string"), max_inline=max_inline)
+def stop_of(spark):
+    return word_set(spark.createDataFrame([(w,) for w in STOP], "word string"))
 
 
 def valid_of(spark, texts):
@@ -59,9 +59,8 @@ KEYWORD_CASES = [
 ]
 
 
-@pytest.mark.parametrize("inline", [True, False])
-def test_keywords(spark, inline):
-    stop = stop_of(spark, 200_000 if inline else 0)
+def test_keywords(spark):
+    stop = stop_of(spark)
     texts = [t for t, _ in KEYWORD_CASES]
     out = enrich.with_keywords(valid_of(spark, texts), stop).select("text", "keywords").collect()
     got = {r["text"]: r["keywords"] for r in out}
@@ -84,9 +83,8 @@ SENTIMENT_CASES = [
 ]
 
 
-@pytest.mark.parametrize("inline", [True, False])
-def test_sentiment(spark, inline):
-    lex = lexicon_of(spark, 200_000 if inline else 0)
+def test_sentiment(spark):
+    lex = lexicon_of(spark)
     valid = valid_of(spark, [c[0] for c in SENTIMENT_CASES])
     default = {r["text"]: r for r in enrich.with_sentiment(valid, lex).collect()}
     three = {r["text"]: r for r in enrich.with_sentiment(valid, lex, 0.3, -0.3).collect()}

@@ -21,19 +21,19 @@ def _feed_rows(spark):
     return df.withColumn("broker_ts", F.to_timestamp("broker_ts"))
 
 
-def test_spread_feed_uses_every_core_and_keeps_rows(spark):
+def test_spread_feed_follows_its_setting_and_keeps_rows(spark):
     narrow = _feed_rows(spark).coalesce(1)
-    spread = feed.spread_feed(narrow)
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert feed.spread_feed(narrow) is narrow
+    spark.conf.set(feed.FEED_PARTITIONS, "3")
+    try:
+        spread = feed.spread_feed(narrow)
+    finally:
+        spark.conf.unset(feed.FEED_PARTITIONS)
+    assert spread.rdd.getNumPartitions() == 3
     assert sorted(map(tuple, feed.parse_posts(spread).collect()), key=repr) == \
         sorted(map(tuple, feed.parse_posts(narrow).collect()), key=repr)
 
 
-def test_spread_feed_leaves_a_wide_feed_alone(spark):
-    wide = _feed_rows(spark).repartition(spark.sparkContext.defaultParallelism * 2)
-    assert feed.spread_feed(wide) is wide
-
-
 def test_long_fact_rows_equal_the_four_tables(spark, data_root):
     enriched = Inputs(spark, data_dir("odd")).enriched
     long_rows = facts.fact_rows(enriched).cache()
