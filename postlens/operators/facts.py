@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FACT_TABLES = ("locations", "sentiments", "hashtags", "keywords")
+# Columns of the stored tables: a table that has no rows yet can only be read with them.
+FACT_SCHEMAS = {
+    "locations": "id bigint, time timestamp, country string, lat double, lon double",
+    "sentiments": "id bigint, time timestamp, sentiment string",
+    "hashtags": "id bigint, time timestamp, hashtags array<string>",
+    "keywords": "id bigint, time timestamp, keywords array<string>",
+}
+FACT_TABLES = tuple(FACT_SCHEMAS)
 TERM_FIELDS = ("hashtags", "keywords")
 
 

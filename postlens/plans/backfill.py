@@ -52,8 +52,9 @@ def date_counts(spark: SparkSession, output_root: str) -> DataFrame:
         path = f"{output_root}/{name}"
         if not exists(spark, path):
             continue
-        counts = (spark.read.parquet(path).groupBy("post_date").agg(F.count(F.lit(1)).alias("row_count"))
-                  .select(F.lit(name).alias("table_name"), F.col("post_date").cast("date"), "row_count"))
+        stored = spark.read.schema(f"{facts.FACT_SCHEMAS[name]}, post_date date").parquet(path)
+        counts = (stored.groupBy("post_date").agg(F.count(F.lit(1)).alias("row_count"))
+                  .select(F.lit(name).alias("table_name"), "post_date", "row_count"))
         result = counts if result is None else result.unionByName(counts)
     return result
 

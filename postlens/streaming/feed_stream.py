@@ -95,7 +95,7 @@ def feed_to_fact_tables(spark: SparkSession, source: str, topic: str | None, out
 
 def read_fact_table(spark: SparkSession, output_root: str, name: str) -> DataFrame:
     """A stored fact table without its storage columns."""
-    table = spark.read.parquet(f"{output_root}/{name}")
+    table = spark.read.schema(facts.FACT_SCHEMAS[name]).parquet(f"{output_root}/{name}")
     return table.drop(BATCH, "post_date")
 
 
@@ -105,7 +105,7 @@ def stored_row_counts(spark: SparkSession, output_root: str) -> DataFrame:
     for name in facts.FACT_TABLES:
         path = f"{output_root}/{name}"
         if exists(spark, path):
-            part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
+            part = read_fact_table(spark, output_root, name).agg(F.count(F.lit(1)).alias("row_count"))
         else:
             part = spark.range(1).select(F.lit(0).cast("bigint").alias("row_count"))
         part = part.select(F.lit(name).alias("table_name"), "row_count")

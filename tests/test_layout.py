@@ -1,10 +1,16 @@
 """Physical layout helpers keep results exact: feed spreading and the long fact rows."""
 
+from types import SimpleNamespace
+
 from pyspark.sql import functions as F
 
+from postlens.functions.wordsets import WordSet
 from postlens.operators import facts
+from postlens.plans import backfill
 from postlens.plans.inputs import Inputs
 from postlens.sources import feed
+from postlens.sources.lexicon import Lexicon
+from postlens.streaming import feed_stream
 from tests.helpers import data_dir
 
 
@@ -50,3 +56,15 @@ def test_long_rows_of_separate_tables_match_the_single_pass(spark, data_root):
     separate = facts.long_fact_rows(facts.fact_tables(enriched))
     assert single.exceptAll(separate).count() == 0
     assert separate.exceptAll(single).count() == 0
+
+
+def test_fact_tables_without_rows_are_stored_and_counted(spark, scratch):
+    inputs = SimpleNamespace(feed=_feed_rows(spark), stop_words=WordSet(frozenset()),
+                             lexicon_sets=Lexicon(WordSet(frozenset({"love"})), WordSet(frozenset())))
+    feed_stream.write_fact_batch(inputs.feed, 0, f"{scratch}/ingest", inputs.lexicon_sets, inputs.stop_words)
+    counts = {r["table_name"]: r["row_count"] for r in feed_stream.stored_row_counts(spark, f"{scratch}/ingest").collect()}
+    assert counts == {"locations": 0, "sentiments": 2, "hashtags": 2, "keywords": 2}
+    backfill.backfill(inputs, f"{scratch}/backfill")
+    dated = {(r["table_name"], str(r["post_date"]), r["row_count"])
+             for r in backfill.date_counts(spark, f"{scratch}/backfill").collect()}
+    assert dated == {(name, "2026-03-04", 2) for name in ("sentiments", "hashtags", "keywords")}
