@@ -27,3 +27,16 @@ def test_notices_are_found_whole_or_nearly_whole(spark):
     got = sorted((r.doc_id, r.license, r.first_word) for r in licenses.scan_licenses(docs).collect())
     assert got == [(1, "MIT", 100), (2, "Apache-2.0", 0), (6, "BSD-3-Clause", 7), (8, "MIT", 0), (8, "MIT", 10)]
     assert licenses.scan_licenses(docs.where("false")).count() == 0
+
+
+def test_whole_texts_headers_and_other_wordings_are_found(spark):
+    texts = dict(licenses.license_texts())
+    rows = [(name, "Copyright 2020 Jo Doe\n" + text) for name, text in texts.items()]
+    rows += [("GPL-2.0", licenses.HEADERS[1][1]), ("LGPL-2.1", licenses.HEADERS[5][1]),
+             ("MIT", "It is licensed under the MIT License."), ("MIT", "distributed under the terms of the MIT licence"),
+             ("GPL-3.0", "You may use it under the GNU GPL v3."), ("CC-BY-SA-4.0", "Shared under CC BY-SA 4.0"),
+             ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
+             ("GPL-3.0", " ".join(texts["GPL-3.0"].split()[2000:2100]))]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = [(r.doc_id, r.license) for r in licenses.scan_licenses(docs).orderBy("doc_id", "first_word").collect()]
+    assert got == [(i, name) for i, (name, _) in enumerate(rows)]
