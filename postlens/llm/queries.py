@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (exact_copies, language_model, licenses, mixing, near_copies, page_text, subwords,
+from . import (exact_copies, language_model, licenses, merkle, mixing, near_copies, page_text, subwords,
                token_files, toxicity, vector_links)
 
 
@@ -87,3 +89,20 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     path = token_files.new_folder(spark)
     token_files.write_ids(_table(spark, data_dir, "documents"), path)
     return token_files.read_ids(spark, path, with_tokens=False).withColumnRenamed("id", "doc_id")
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proof of every document, tried on a copy of the table in which a fifth of the texts were lower-cased.
+
+    ``verified`` is false for just those documents whose text the lower-casing changed.
+    """
+    docs = _table(spark, data_dir, "documents")
+    fields = [F.col(c) for c in ["doc_id", "source", "lang", "n_chars"]]
+    leaf = merkle.row_digest([*fields, F.col("text")])
+    changed = merkle.row_digest([*fields, F.translate("text", string.ascii_uppercase, string.ascii_lowercase)])
+    leaves = docs.select("doc_id", "source", leaf.alias("leaf"),
+                         F.when(_held_out("doc_id", 5, 0), changed).otherwise(leaf).alias("found"))
+    proved = merkle.proofs(leaves, "source", "doc_id", "leaf")
+    return proved.select("doc_id", "leaf", "subroot", "root", merkle.path_digest(F.col("path")).alias("proof_sha256"),
+                         merkle.folded(F.col("found"), F.col("path")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
