@@ -7,7 +7,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (exact_copies, language_model, licenses, merkle, mixing, near_copies, page_text, subwords,
+from . import (collocations, exact_copies, language_model, licenses, merkle, mixing, near_copies, page_text, subwords,
                token_files, toxicity, vector_links)
 
 
@@ -106,3 +106,8 @@ def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
     return proved.select("doc_id", "leaf", "subroot", "root", merkle.path_digest(F.col("path")).alias("proof_sha256"),
                          merkle.folded(F.col("found"), F.col("path")).alias("folded_root")).withColumn(
         "verified", F.col("folded_root") == F.col("root"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of two or three words that are most typical of each language."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
