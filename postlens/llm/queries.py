@@ -7,8 +7,8 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (collocations, exact_copies, language_model, licenses, merkle, mixing, near_copies, page_text, subwords,
-               token_files, toxicity, vector_links)
+from . import (collocations, exact_copies, language_model, licenses, merkle, mixing, near_copies, page_text,
+               secret_scan, subwords, token_files, toxicity, vector_links)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -111,3 +111,17 @@ def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases of two or three words that are most typical of each language."""
     return collocations.collocations(_table(spark, data_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document.  The counts and ``base_sha256`` cover only those that stand in the text unencoded."""
+    plain = F.filter("spans", lambda span: span["inside"] == "")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    counts = [F.size(F.filter(plain, lambda span, kind=kind: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in secret_scan.KINDS]
+    return secret_scan.scan_secrets(_table(spark, data_dir, "documents")).select(
+        F.col("id").alias("doc_id"), *counts, F.sha2(listed(plain).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"))
