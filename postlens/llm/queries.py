@@ -120,7 +120,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
 
-    counts = [F.size(F.filter(plain, lambda span, kind=kind: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    counts = [F.size(F.filter(plain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
               for kind in secret_scan.KINDS]
     return secret_scan.scan_secrets(_table(spark, data_dir, "documents")).select(
         F.col("id").alias("doc_id"), *counts, F.sha2(listed(plain).cast("binary"), 256).alias("base_sha256"),
