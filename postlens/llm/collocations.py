@@ -3,7 +3,7 @@
 Texts are read once and kept as blocks of word numbers, each with a word list of its own.  The
 lists give the exact count of every word.  Words that are frequent enough to be in a phrase get ids, and
 each block counts its phrases of ids in counting quotient filters (``quotient_filter``), whose
-entries are exact.  Filters are merged in rounds: each round merges the filters of up to 256
+entries are exact.  Filters are merged in rounds: each round merges the filters of up to 1,024
 neighbouring groups of blocks and cuts the result into as many ranges of quotients, so a task never
 holds much more than one block's worth of phrases, however many blocks there are or however often a phrase occurs.
 
@@ -69,7 +69,16 @@ class _Block:
     def row(self, block: int, lang: str) -> dict:
         numbers = np.concatenate(self.parts)
         return {"block": block, "lang": lang, "words": [word.decode() for word in self.numbers],
-                "counts": np.bincount(numbers, minlength=len(self.numbers)), "numbers": numbers.tobytes()}
+                "counts": np.bincount(numbers, minlength=len(self.numbers)), "numbers": _planes(numbers)}
+
+
+def _planes(numbers: np.ndarray) -> bytes:
+    """All lowest bytes, then all second ones and so on: common words have small numbers, so the upper planes pack well."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, dtype=np.uint8).reshape(4, -1).T.copy().view("<u4").reshape(-1)
 
 
 def _blocker(block_words: int) -> Callable:
@@ -107,7 +116,7 @@ def _counter(bits: int, ranges: int) -> Callable:
     def count(block: pa.Table, ids: pa.Table) -> pa.Table:
         rows = []
         for numbers in block["numbers"].to_pylist():
-            numbers = np.frombuffer(numbers, dtype=np.uint32)
+            numbers = _from_planes(numbers)
             id_of = np.zeros(int(numbers.max()) + 1, dtype=np.uint64)
             id_of[ids["number"].to_numpy()] = ids["id"].to_numpy()
             for size in (2, 3):
@@ -151,7 +160,7 @@ def _reader(bits: int, least: int) -> Callable:
 
 
 def count_phrases(docs: DataFrame, least: int, lang_col: str = "lang", text_col: str = "text",
-                  block_words: int = 1 << 20, merged: int = 256) -> tuple[DataFrame, DataFrame]:
+                  block_words: int = 1 << 21, merged: int = 1024) -> tuple[DataFrame, DataFrame]:
     """Exact counts of words, and of phrases that occur at least ``least`` times within a language.
 
     Words: (lang, word, n, id), with an id only where n is at least ``least``.  Phrases: (size, a, b, c, n), where
@@ -168,11 +177,13 @@ def count_phrases(docs: DataFrame, least: int, lang_col: str = "lang", text_col:
         "lang", "word", "n", (F.col("place") + 1).alias("id"))
     frequent = session.stored(frequent, "word_ids")
     bits = max(1, (frequent.count()).bit_length())
-    groups, ranges = blocks.count(), merged
+    groups, total = blocks.count(), counts.agg(F.sum("n")).first()[0] or 0
+    # One round needs no more ranges than give each task a small part of a block.
+    ranges = merged if groups > merged else min(merged, 1 + 16 * total // block_words)
     ids = listed.join(frequent, ["lang", "word"]).select(F.col("block").alias("of"), "number", "id")
     place = F.pmod(F.xxhash64("block"), F.lit(max(1, groups)))
     filters = (blocks.select("block", place.alias("place"), "numbers").groupBy("block")
-               .cogroup(ids.groupBy("of")).applyInArrow(_counter(bits, merged), FILTERS))
+               .cogroup(ids.groupBy("of")).applyInArrow(_counter(bits, ranges), FILTERS))
     while groups > merged:
         groups, ranges = -(-groups // merged), ranges * merged
         filters = (filters.withColumn("block", F.floor(F.col("block") / merged)).groupBy("size", "block", "range")

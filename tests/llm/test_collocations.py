@@ -61,7 +61,7 @@ def test_long_texts_are_cut_between_words(monkeypatch):
     block = co._Block()
     assert block.add(b"One two.three  ONE\ttwo") == 7
     assert block.row(1, "en")["words"] == [".", "one", "two", "three"]
-    assert np.frombuffer(block.row(1, "en")["numbers"], np.uint32).tolist() == [1, 2, 0, 3, 1, 2, 0]
+    assert co._from_planes(block.row(1, "en")["numbers"]).tolist() == [1, 2, 0, 3, 1, 2, 0]
 
 
 def test_no_phrases(spark):
