@@ -160,7 +160,7 @@ def _reader(bits: int, least: int) -> Callable:
 
 
 def count_phrases(docs: DataFrame, least: int, lang_col: str = "lang", text_col: str = "text",
-                  block_words: int = 1 << 21, merged: int = 1024) -> tuple[DataFrame, DataFrame]:
+                  block_words: int = 1 << 20, merged: int = 1024) -> tuple[DataFrame, DataFrame]:
     """Exact counts of words, and of phrases that occur at least ``least`` times within a language.
 
     Words: (lang, word, n, id), with an id only where n is at least ``least``.  Phrases: (size, a, b, c, n), where
