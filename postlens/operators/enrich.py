@@ -75,8 +75,8 @@ def with_influence(posts: DataFrame) -> DataFrame:
     return posts.withColumn("influence", scores.influence(F.col("followers"), F.col("engagement")))
 
 
-def enrich(posts: DataFrame, lexicon: Lexicon, stop: WordSet) -> DataFrame:
-    """Every enrichment of a valid post, as one wide row per delivery."""
+def enrich(posts: DataFrame, lexicon: Lexicon, stop: WordSet, *keep: str) -> DataFrame:
+    """Every enrichment of a valid post, as one wide row per delivery, with the columns ``keep`` beside it."""
     out = with_coordinates(posts)
     out = with_keywords(out, stop)
     out = with_influence(out)
@@ -84,4 +84,4 @@ def enrich(posts: DataFrame, lexicon: Lexicon, stop: WordSet) -> DataFrame:
     return out.select(
         F.col("post_id").alias("id"), F.col("created_at").alias("time"), "author_id", "is_retweet",
         "country", F.col("geo_lat").alias("lat"), F.col("geo_lon").alias("lon"), "hashtags", "keywords",
-        "engagement", "influence", "score", "sentiment")
+        "engagement", "influence", "score", "sentiment", *keep)

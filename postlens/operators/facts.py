@@ -50,12 +50,12 @@ def fact_tables(enriched: DataFrame) -> dict[str, DataFrame]:
 FACT_ROW_COLUMNS = ["table_name", "id", "time", "country", "lat", "lon", "sentiment", "terms"]
 
 
-def fact_rows(enriched: DataFrame) -> DataFrame:
+def fact_rows(enriched: DataFrame, *keep: str) -> DataFrame:
     """All four fact tables as one long table, from a single pass over the enriched posts.
 
     Each post yields one row per table it qualifies for, tagged ``table_name``;
     a job that reads several tables (the dashboard) then parses and enriches
-    the feed once instead of once per table.
+    the feed once instead of once per table.  Columns ``keep`` come along.
     """
     none_s, none_d = F.lit(None).cast("string"), F.lit(None).cast("double")
     none_terms = F.lit(None).cast("array<string>")
@@ -71,8 +71,8 @@ def fact_rows(enriched: DataFrame) -> DataFrame:
         F.when(F.size("hashtags") > 0, entry("hashtags", terms=F.col("hashtags"))),
         F.when(F.size("keywords") > 0, entry("keywords", terms=F.col("keywords"))),
     )
-    return (enriched.select("id", "time", F.inline(F.filter(entries, lambda e: e.isNotNull())))
-            .select(*FACT_ROW_COLUMNS))
+    return (enriched.select("id", "time", *keep, F.inline(F.filter(entries, lambda e: e.isNotNull())))
+            .select(*FACT_ROW_COLUMNS, *keep))
 
 
 def long_fact_rows(tables: dict[str, DataFrame]) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import session
@@ -103,12 +103,12 @@ def questions(panels: list[Panel]) -> tuple[dict[str, Panel], list[tuple[str, st
     return distinct, keys
 
 
-def bucket_counts(distinct: dict[str, Panel], fact_rows: DataFrame) -> DataFrame:
+def bucket_counts(distinct: dict[str, Panel], fact_rows: DataFrame, *by: str) -> DataFrame:
     """_query, bucket, post_count, lat, lon for every panel question, from one pass over long fact rows.
 
     Each fact row is expanded into one (question, bucket) row per question it
     feeds; one grouped aggregate, partially aggregated before its shuffle,
-    counts them all.  Works on batch and streaming rows alike.
+    counts them all, for each value of the columns ``by`` apart.  Works on batch and streaming rows alike.
     """
     no_point = F.lit(None).cast("double")
     feeds = []
@@ -117,8 +117,8 @@ def bucket_counts(distinct: dict[str, Panel], fact_rows: DataFrame) -> DataFrame
         lat, lon = (F.col("lat"), F.col("lon")) if with_point else (no_point, no_point)
         feeds.append(F.when(F.col("table_name") == panel.index_name,
                             F.transform(buckets, _fed_row(key, lat, lon))))
-    fed = fact_rows.select(F.inline(F.flatten(F.filter(F.array(*feeds), lambda f: f.isNotNull()))))
-    return fed.groupBy("_query", "bucket").agg(
+    fed = fact_rows.select(*by, F.inline(F.flatten(F.filter(F.array(*feeds), lambda f: f.isNotNull()))))
+    return fed.groupBy(*by, "_query", "bucket").agg(
         F.count(F.lit(1)).alias("post_count"), F.avg("lat").alias("lat"), F.avg("lon").alias("lon"))
 
 
@@ -153,3 +153,31 @@ def dashboard(panels: list[Panel], fact_rows: DataFrame, start=None, end=None) -
         union = union.unionByName(answer)
     catalog = spark.createDataFrame(keys, "panel_id string, _query string")
     return union.join(catalog, "_query").select(*PANEL_COLUMNS)
+
+
+def dashboards(panels: list[Panel], fact_rows: DataFrame, runs: list, by: str) -> DataFrame:
+    """Every panel's rows for each of several runs in one pass: ``by``, panel_id, bucket, post_count, lat, lon.
+
+    ``fact_rows`` has a row for each run (a value of ``by``) that counts it.  Term panels rank their counted
+    buckets with a limit, so that each task passes on only as many as a panel shows.
+    """
+    spark = fact_rows.sparkSession
+    distinct, keys = questions(panels)
+    counted = bucket_counts(distinct, fact_rows, by)
+    # A count panel has a row even where nothing was counted.
+    nothing = [(run, key, None, 0, None, None) for run in runs for key, panel in distinct.items() if panel.agg_type == "count"]
+    counted = counted.unionByName(spark.createDataFrame(nothing, counted.schema)).groupBy(by, "_query", "bucket").agg(
+        F.sum("post_count").alias("post_count"), F.max("lat").alias("lat"), F.max("lon").alias("lon"))
+    counted = session.stored(counted, "panel_buckets")
+    sizes = {key: panel.bucket_size for key, panel in distinct.items()
+             if panel.agg_type == "terms" and panel.bucket_size is not None}
+    answers = counted.where(~F.col("_query").isin(*sizes))
+    if sizes:
+        shown = spark.createDataFrame(list(sizes.items()), "_query string, shown int")
+        order = Window.partitionBy(by, "_query").orderBy(F.desc("post_count"), "bucket")
+        answers = answers.unionByName(
+            counted.where(F.col("_query").isin(*sizes)).withColumn("place", F.row_number().over(order))
+            .where(F.col("place") <= max(sizes.values())).join(F.broadcast(shown), "_query")
+            .where(F.col("place") <= F.col("shown")).drop("place", "shown"))
+    catalog = spark.createDataFrame(keys, "panel_id string, _query string")
+    return answers.join(F.broadcast(catalog), "_query").select(by, *PANEL_COLUMNS)

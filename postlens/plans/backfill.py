@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from .. import session
 from ..operators import enrich, facts
 from ..sources import feed, store
-from ..streaming.feed_stream import exists
 from .inputs import Inputs
 
 
@@ -50,7 +49,7 @@ def date_counts(spark: SparkSession, output_root: str) -> DataFrame:
     result = None
     for name in facts.FACT_TABLES:
         path = f"{output_root}/{name}"
-        if not exists(spark, path):
+        if not store.exists(spark, path):
             continue
         stored = spark.read.schema(f"{facts.FACT_SCHEMAS[name]}, post_date date").parquet(path)
         counts = (stored.groupBy("post_date").agg(F.count(F.lit(1)).alias("row_count"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from .. import session
 from ..functions import geo, text
 from ..operators import (approx, authors, classifier, clustering, delivery, enrich, facts, graph, labels,
-                         panels, profiles, terms)
+                         panels, places, posts, profiles, terms, threads)
 from ..sources import feed, lexicon, search_store, store
 from .inputs import Inputs
 
@@ -534,3 +534,37 @@ def score_posts_with_classifier(spark: SparkSession, data_dir: str, model_path:
     scored = classifier.predict(classifier.load(model_path), posts)
     return scored.select(F.col("post_id").alias("id"), F.col("created_at").alias("time"),
                          F.col("predicted").alias("sentiment"), "confidence")
+
+
+# ---------------------------------------------------------------- conversations and countries
+
+
+def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversations put together from replies: how many posts and people each drew, its depth and its end."""
+    inputs = Inputs(spark, data_dir)
+    columns = ["post_id", "created_at", "text", "author_id", "reply_to"]
+    both = None
+    for turn, name in enumerate(("tweet_feed", "reply_feed")):
+        valid = feed.valid_posts(feed.parse_posts(feed.spread_feed(inputs.table(name)), columns=columns))
+        valid = valid.drop("text").withColumn("feed", F.lit(turn))
+        both = valid if both is None else both.unionByName(valid)
+    once = posts.distinct_posts(both.where(F.col("post_id").isNotNull()), ["post_id", "created_at", "author_id", "reply_to"],
+                                order=["broker_ts", "feed", "part_no", "msg_offset"])
+    return threads.reply_threads(session.stored(once, "posts"))
+
+
+def _placed_posts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Distinct posts with the fields that tell where they come from."""
+    columns = ["post_id", "place_id", "country", *columns]
+    parsed = feed.parse_posts(Inputs(spark, data_dir).feed, columns=[*columns, "created_at", "text"])
+    return session.stored(posts.distinct_posts(feed.valid_posts(parsed), columns), "placed_posts")
+
+
+def country_name_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place and country as written, with the one name that its country goes by."""
+    return places.country_names(_placed_posts(spark, data_dir))[0]
+
+
+def resolve_post_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most likely country of every distinct post, from its point, its place or its author's profile."""
+    return places.post_countries(_placed_posts(spark, data_dir, "lon", "lat", "ring", "profile_location"))

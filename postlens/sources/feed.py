@@ -31,6 +31,7 @@ POST_JSON_SCHEMA = T.StructType([
         T.StructField("coordinates", T.ArrayType(T.DoubleType())),
     ])),
     T.StructField("place", T.StructType([
+        T.StructField("id", T.StringType()),
         T.StructField("country", T.StringType()),
         T.StructField("bounding_box", T.StructType([
             T.StructField("coordinates", T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType())))),
@@ -40,7 +41,9 @@ POST_JSON_SCHEMA = T.StructType([
         T.StructField("id", T.StringType()),
         T.StructField("screen_name", T.StringType()),
         T.StructField("followers_count", T.StringType()),
+        T.StructField("location", T.StringType()),
     ])),
+    T.StructField("in_reply_to_status_id", T.StringType()),
     T.StructField("retweet_count", T.StringType()),
     T.StructField("favorite_count", T.StringType()),
     T.StructField("retweeted_status", T.StructType([
@@ -69,6 +72,16 @@ POST_COLUMNS = [
     "favorites", "is_retweet", "retweeted_id", "retweeted_author_id",
 ]
 
+# The fields of the post object behind each column that only some jobs read, or that jobs can do without.
+_SOURCES = {
+    "created_at": ["created_at"], "post_id": ["id"], "text": ["text", "full_text", "extended_tweet"],
+    "hashtags": ["entities", "extended_tweet"], "lon": ["coordinates"], "lat": ["coordinates"],
+    "country": ["place"], "ring": ["place"], "place_id": ["place"], "author_id": ["user"], "screen_name": ["user"],
+    "followers": ["user"], "profile_location": ["user"], "retweets": ["retweet_count"], "favorites": ["favorite_count"],
+    "is_retweet": ["retweeted_status"], "retweeted_id": ["retweeted_status"], "retweeted_author_id": ["retweeted_status"],
+    "reply_to": ["in_reply_to_status_id"],
+}
+
 # Post time format: weekday, month, day, time, numeric offset, year.
 _TIME_SHAPE = r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Za-z]{3} \d{2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4}$"
 # HTML entities the stream escapes in post text, in the order they are undone.
@@ -98,7 +111,13 @@ def _as_bigint(text: Column) -> Column:
     return text.try_cast(T.LongType())
 
 
-def _parsed_stage(feed: DataFrame, *keep: str) -> DataFrame:
+def _schema_for(columns: list[str]) -> T.StructType:
+    """The part of the post object that the columns come from."""
+    read = {field for column in columns for field in _SOURCES.get(column, [])} | {"_corrupt"}
+    return T.StructType([field for field in POST_JSON_SCHEMA if field.name in read])
+
+
+def _parsed_stage(feed: DataFrame, *keep: str, columns: list[str] = POST_COLUMNS) -> DataFrame:
     """Feed rows with the payload parsed once into ``j`` (null unless a JSON object).
 
     The payload is parsed in a projection of its own, and the generator above
@@ -109,7 +128,7 @@ def _parsed_stage(feed: DataFrame, *keep: str) -> DataFrame:
     again for being an object with a mistyped field.
     """
     parsed = feed.select("part_no", "msg_offset", "broker_ts", "payload", *[c for c in keep if c != "payload"],
-                         F.from_json("payload", POST_JSON_SCHEMA, _JSON_OPTIONS).alias("_raw"))
+                         F.from_json("payload", _schema_for(columns), _JSON_OPTIONS).alias("_raw"))
     raw = F.col("_raw")
     is_object = raw.isNotNull() & (raw["_corrupt"].isNull() | F.json_object_keys("payload").isNotNull())
     return parsed.select(
@@ -118,37 +137,44 @@ def _parsed_stage(feed: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def _post_fields(j: Column) -> list[Column]:
+def _post_fields(j: Column, columns: list[str] = POST_COLUMNS) -> list[Column]:
     ext = j["extended_tweet"]
     tags = F.when(ext.isNotNull(), ext["entities"]["hashtags"]["text"]).otherwise(
         j["entities"]["hashtags"]["text"])
-    return [
-        _as_bigint(j["id"]).alias("post_id"),
-        parse_post_time(j["created_at"]).alias("created_at"),
-        unescape_entities(F.coalesce(ext["full_text"], j["full_text"], j["text"])).alias("text"),
-        F.when(j.isNotNull(), F.coalesce(tags, F.array().cast("array<string>"))).alias("hashtags"),
-        F.get(j["coordinates"]["coordinates"], 0).alias("lon"),
-        F.get(j["coordinates"]["coordinates"], 1).alias("lat"),
-        j["place"]["country"].alias("country"),
-        F.get(j["place"]["bounding_box"]["coordinates"], 0).alias("ring"),
-        _as_bigint(j["user"]["id"]).alias("author_id"),
-        j["user"]["screen_name"].alias("screen_name"),
-        _as_bigint(j["user"]["followers_count"]).alias("followers"),
-        _as_bigint(j["retweet_count"]).alias("retweets"),
-        _as_bigint(j["favorite_count"]).alias("favorites"),
-        F.when(j.isNotNull(), j["retweeted_status"].isNotNull()).alias("is_retweet"),
-        _as_bigint(j["retweeted_status"]["id"]).alias("retweeted_id"),
-        _as_bigint(j["retweeted_status"]["user"]["id"]).alias("retweeted_author_id"),
-    ]
-
-
-def parse_posts(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    fields = {
+        "post_id": _as_bigint(j["id"]),
+        "created_at": parse_post_time(j["created_at"]),
+        "text": unescape_entities(F.coalesce(ext["full_text"], j["full_text"], j["text"])),
+        "hashtags": F.when(j.isNotNull(), F.coalesce(tags, F.array().cast("array<string>"))),
+        "lon": F.get(j["coordinates"]["coordinates"], 0),
+        "lat": F.get(j["coordinates"]["coordinates"], 1),
+        "country": j["place"]["country"],
+        "ring": F.get(j["place"]["bounding_box"]["coordinates"], 0),
+        "author_id": _as_bigint(j["user"]["id"]),
+        "screen_name": j["user"]["screen_name"],
+        "followers": _as_bigint(j["user"]["followers_count"]),
+        "retweets": _as_bigint(j["retweet_count"]),
+        "favorites": _as_bigint(j["favorite_count"]),
+        "is_retweet": F.when(j.isNotNull(), j["retweeted_status"].isNotNull()),
+        "retweeted_id": _as_bigint(j["retweeted_status"]["id"]),
+        "retweeted_author_id": _as_bigint(j["retweeted_status"]["user"]["id"]),
+        "place_id": j["place"]["id"],
+        "profile_location": j["user"]["location"],
+        "reply_to": _as_bigint(j["in_reply_to_status_id"]),
+    }
+    return [fields[column].alias(column) for column in columns if column in fields]
+
+
+def parse_posts(feed: DataFrame, keep: tuple[str, ...] = (), columns: list[str] | None = None) -> DataFrame:
     """Typed post fields for every feed row; repeats kept, dirt gives nulls.
 
-    ``keep`` names extra feed columns (such as ``msg_key``) to carry along.
+    ``keep`` names extra feed columns (such as ``msg_key``) to carry along.  ``columns`` names the post
+    fields to read instead of the usual ones, among them place_id, profile_location and reply_to; only
+    their part of the payload is parsed.
     """
-    staged = _parsed_stage(feed, *keep)
-    return staged.select("part_no", "msg_offset", "broker_ts", *_post_fields(F.col("j")), *keep)
+    columns = columns or POST_COLUMNS
+    staged = _parsed_stage(feed, *keep, columns=columns)
+    return staged.select("part_no", "msg_offset", "broker_ts", *_post_fields(F.col("j"), columns), *keep)
 
 
 def spread_feed(feed: DataFrame) -> DataFrame:

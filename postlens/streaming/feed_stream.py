@@ -42,12 +42,6 @@ def _start(stream_writer, checkpoint: str, available_now: bool, processing_time:
     return writer.start()
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 # ---------------------------------------------------------------- topic to fact tables
 
 
@@ -104,7 +98,7 @@ def stored_row_counts(spark: SparkSession, output_root: str) -> DataFrame:
     counts = None
     for name in facts.FACT_TABLES:
         path = f"{output_root}/{name}"
-        if exists(spark, path):
+        if store.exists(spark, path):
             part = read_fact_table(spark, output_root, name).agg(F.count(F.lit(1)).alias("row_count"))
         else:
             part = spark.range(1).select(F.lit(0).cast("bigint").alias("row_count"))
@@ -120,7 +114,7 @@ def captured_lexicon(spark: SparkSession, checkpoint: str, opinion_lexicon: Data
                      start_revision: int | None) -> DataFrame:
     """The lexicon saved beside the checkpoint at first start; read back on every restart."""
     path = f"{checkpoint}/captured_lexicon"
-    if not exists(spark, f"{path}/_SUCCESS"):
+    if not store.exists(spark, f"{path}/_SUCCESS"):
         store.overwrite_table(lexicon.load_lexicon(opinion_lexicon, start_revision), path)
     return spark.read.parquet(path)
 
@@ -265,7 +259,7 @@ def stream_dedupe_posts(spark: SparkSession, source: str, topic: str | None, out
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         first = first_deliveries(feed.valid_posts(feed.parse_posts(batch))).select(
             "post_id", "created_at", "author_id", "part_no", "msg_offset", "broker_ts")
-        if exists(spark, output):
+        if store.exists(spark, output):
             seen = (spark.read.schema(f"post_id bigint, {BATCH} bigint").parquet(output)
                     .where(F.col(BATCH) < batch_id).select("post_id"))
             first = first.join(seen, "post_id", "left_anti")

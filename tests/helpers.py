@@ -11,7 +11,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["tweet_feed", "sentiment_labels", "index_export", "opinion_lexicon", "stop_words", "panel_catalog"]
+TABLES = ["tweet_feed", "reply_feed", "sentiment_labels", "index_export", "opinion_lexicon", "stop_words", "panel_catalog"]
 
 
 def data_root() -> str:

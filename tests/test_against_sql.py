@@ -2,10 +2,11 @@
 
 import pytest
 
-from postlens.plans import backfill, duckdb_statements, queries, streams
+from postlens.plans import backfill, daily, duckdb_statements, queries, streams
 from tests.helpers import assert_same_rows, data_dir
 
-JOBS = {name: getattr(queries, name, None) or getattr(streams, name, None) or getattr(backfill, name)
+JOBS = {name: getattr(queries, name, None) or getattr(streams, name, None) or getattr(backfill, name, None)
+        or getattr(daily, name)
         for name in duckdb_statements.available()}
 
 
