@@ -99,7 +99,13 @@ def author_sessions(distinct: DataFrame, gap_seconds: int = 1800, bucket_seconds
     local = (_islands(timed.withColumn("_end", F.col("created_at")), ["author_id", "_bucket"], "created_at", "_end", gap)
              .groupBy("author_id", "_bucket", "_island")
              .agg(F.min("created_at").alias("s"), F.max("created_at").alias("e"), F.count(F.lit(1)).alias("n")))
-    merged = _islands(local, ["author_id"], "s", "e", gap)
+    return merge_sessions(local.select("author_id", F.col("s").alias("session_start"), F.col("e").alias("session_end"),
+                                       F.col("n").alias("posts")), gap_seconds)
+
+
+def merge_sessions(sessions: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Sessions of different posts put together: those at most ``gap_seconds`` apart, or overlapping, become one."""
+    merged = _islands(sessions, ["author_id"], "session_start", "session_end", gap_seconds * 1_000_000)
     return (merged.groupBy("author_id", "_island").agg(
-        F.min("s").alias("session_start"), F.max("e").alias("session_end"), F.sum("n").alias("posts"))
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("posts").alias("posts"))
         .select("author_id", "session_start", "session_end", "posts"))

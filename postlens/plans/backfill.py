@@ -1,11 +1,12 @@
-"""Batch rebuild of the four fact tables from the landed feed, partitioned by post date.
+"""Batch rebuild of the four fact tables from the landed feed, a load for each post date.
 
-Reruns use dynamic partition overwrite: only the dates the run produces are
-replaced, so rerunning all dates or a chosen set of dates never duplicates rows.
+Reruns replace the dates they cover, all dates or chosen ones, so they never duplicate rows, and a date
+that has lost all its posts ends up empty.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
@@ -15,47 +16,39 @@ from pyspark.sql import functions as F
 from .. import session
 from ..operators import enrich, facts
 from ..sources import feed, store
+from ..sources.fact_store import FactStore
 from .inputs import Inputs
 
 
 def backfill(inputs: Inputs, output_root: str, dates: Iterable[str] | None = None) -> None:
-    """Write the four fact tables under ``output_root/<table>/post_date=D``; quarantine rejects on full runs.
+    """Rebuild the fact tables under ``output_root`` and the quarantine of rejected messages beside them.
 
-    The feed is parsed and enriched once: the enriched rows are cached (memory,
-    then disk) for the four writes and released afterwards.
+    Chosen ``dates`` are post dates for the facts and broker dates for rejected messages.  Every message is parsed
+    once: the enriched rows are cached (memory, then disk) for the two writes and released afterwards.
     """
-    parsed = feed.parse_posts(inputs.feed)
-    enriched = enrich.enrich(feed.valid_posts(parsed), inputs.lexicon_sets, inputs.stop_words)
+    checked = feed.checked_posts(inputs.feed)
+    messages = enrich.enrich(checked, inputs.lexicon_sets, inputs.stop_words, *feed.REJECT_COLUMNS)
+    messages = messages.withColumn("run_date", F.to_date(F.when(F.col("reason").isNull(), F.col("time"))
+                                                         .otherwise(F.col("broker_ts"))))
+    days = None
     if dates is not None:
-        enriched = enriched.where(F.to_date("time").isin(*[F.lit(d).cast("date") for d in dates]))
-    enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
+        days = [dt.date.fromisoformat(str(day)) for day in dates]
+        messages = messages.where(F.col("run_date").isin(days))
+    messages = messages.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for name, rows in facts.fact_tables(enriched).items():
-            # Range partitioning on (date, id) gives each task a few dates, so the
-            # write makes about one file per task rather than one per task and date,
-            # and a surge day still spreads over several tasks.
-            dated = rows.withColumn("post_date", F.to_date("time")).repartitionByRange("post_date", "id")
-            store.replace_partitions(dated, f"{output_root}/{name}", ["post_date"])
+        rows = facts.fact_rows(messages.where(F.col("reason").isNull()), "run_date")
+        FactStore(messages.sparkSession, output_root).replace_days(rows, days)
+        rejected = messages.where(F.col("reason").isNotNull()).select(*feed.REJECT_COLUMNS, F.col("run_date").alias("broker_date"))
+        store.replace_partitions(rejected.repartitionByRange("broker_date", "part_no", "msg_offset"),
+                                 f"{output_root}/rejected", ["broker_date"])
     finally:
-        enriched.unpersist()
-    if dates is None:
-        rejected = (feed.rejected_messages(inputs.feed).withColumn("broker_date", F.to_date("broker_ts"))
-                    .repartitionByRange("broker_date", "part_no", "msg_offset"))
-        store.replace_partitions(rejected, f"{output_root}/rejected", ["broker_date"])
+        messages.unpersist()
 
 
 def date_counts(spark: SparkSession, output_root: str) -> DataFrame:
     """table_name, post_date, row_count of the stored tables."""
-    result = None
-    for name in facts.FACT_TABLES:
-        path = f"{output_root}/{name}"
-        if not store.exists(spark, path):
-            continue
-        stored = spark.read.schema(f"{facts.FACT_SCHEMAS[name]}, post_date date").parquet(path)
-        counts = (stored.groupBy("post_date").agg(F.count(F.lit(1)).alias("row_count"))
-                  .select(F.lit(name).alias("table_name"), "post_date", "row_count"))
-        result = counts if result is None else result.unionByName(counts)
-    return result
+    return FactStore(spark, output_root).fact_rows().groupBy("table_name", "post_date").agg(
+        F.count(F.lit(1)).alias("row_count"))
 
 
 def backfill_fact_tables(spark: SparkSession, data_dir: str, output_root: str | None = None,

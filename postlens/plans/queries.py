@@ -125,31 +125,32 @@ def enriched_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- fact tables
 
 
-def _stored_fact(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _stored_fact(spark: SparkSession, data_dir: str, name: str, output_root: str | None) -> DataFrame:
+    """The whole table after this run's rows were added; without ``output_root`` it is a new one."""
     rows = Inputs(spark, data_dir).facts[name]
-    path = f"{session.new_work_dir(spark, 'facts')}/{name}"
+    path = f"{output_root or session.new_work_dir(spark, 'facts')}/{name}"
     store.append_table(rows, path)
     return store.read_table(spark, path)
 
 
-def write_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_locations(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Location facts (id, time, country, lat, lon), appended to the stored locations table."""
-    return _stored_fact(spark, data_dir, "locations")
+    return _stored_fact(spark, data_dir, "locations", output_root)
 
 
-def write_sentiments(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_sentiments(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Sentiment label facts (id, time, sentiment), appended to the stored sentiments table."""
-    return _stored_fact(spark, data_dir, "sentiments")
+    return _stored_fact(spark, data_dir, "sentiments", output_root)
 
 
-def write_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_hashtags(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Hashtag-list facts (id, time, hashtags), appended to the stored hashtags table."""
-    return _stored_fact(spark, data_dir, "hashtags")
+    return _stored_fact(spark, data_dir, "hashtags", output_root)
 
 
-def write_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_keywords(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Keyword-list facts (id, time, keywords), appended to the stored keywords table."""
-    return _stored_fact(spark, data_dir, "keywords")
+    return _stored_fact(spark, data_dir, "keywords", output_root)
 
 
 # ---------------------------------------------------------------- panels
@@ -271,14 +272,9 @@ def top_mentioned_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return authors.top_mentioned_accounts(Inputs(spark, data_dir).distinct)
 
 
-def author_session_bursts(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
-    """Each author's bursts: runs of posts at most ``gap_seconds`` apart."""
-    return authors.author_sessions(Inputs(spark, data_dir).distinct, gap_seconds)
-
-
-def upsert_author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current profile per author, merged into a stored author table."""
-    root = f"{session.new_work_dir(spark, 'author_profiles')}"
+def upsert_author_profiles(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """One current profile per author, merged into the author table stored under ``output_root``, or a new one."""
+    root = output_root or session.new_work_dir(spark, "author_profiles")
     return profiles.merge_profiles(spark, Inputs(spark, data_dir).valid, root)
 
 
@@ -413,10 +409,10 @@ def label_word_log_odds(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- legacy store and export
 
 
-def migrate_index_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed fact rows from the legacy store's export, merged by document id into stored tables."""
+def migrate_index_export(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Typed fact rows from the legacy store's export, merged by document id into the tables under ``output_root``."""
     migrated = search_store.migrate_export(Inputs(spark, data_dir).table("index_export"))
-    root = f"{session.new_work_dir(spark, 'legacy')}/legacy_facts"
+    root = f"{output_root or session.new_work_dir(spark, 'legacy')}/legacy_facts"
     return search_store.merge_legacy(spark, migrated, root)
 
 

@@ -78,3 +78,11 @@ def stream_dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/posts").select("post_id", "created_at", "author_id", "part_no",
                                                       "msg_offset", "broker_ts")
 
+
+def author_session_bursts(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Each author's bursts: runs of posts at most ``gap_seconds`` apart, kept current by a stream."""
+    root = session.new_work_dir(spark, "author_sessions")
+    query = fs.author_session_stream(spark, tables.table_path(data_dir, "tweet_feed"), None, f"{root}/sessions",
+                                     f"{root}/checkpoint", gap_seconds)
+    fs.await_all(query)
+    return fs.read_author_sessions(spark, f"{root}/sessions", gap_seconds)

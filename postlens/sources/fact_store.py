@@ -60,16 +60,21 @@ class FactStore:
         """The ids (post_id) of all posts that were taken out."""
         return self._table("deleted", "post_id bigint").distinct()
 
-    def replace_days(self, rows: DataFrame, days: list[dt.date]) -> None:
+    def replace_days(self, rows: DataFrame, days: list[dt.date] | None = None) -> None:
         """Make these fact rows, each with its ``run_date``, the only ones that the days have added.
 
-        ``rows`` are in the long form of ``facts.fact_rows``.
+        ``rows`` are in the long form of ``facts.fact_rows``.  Of ``days``, those without rows end up empty;
+        without ``days``, all days that the store holds are replaced.
         """
         run = uuid.uuid4().hex[:12]
         if store.exists(self.spark, f"{self.root}/deleted"):
             rows = rows.join(self.deleted(), rows["id"] == F.col("post_id"), "left_anti")
         self._write(rows.withColumn("load", F.concat_ws("-", "run_date", F.lit(run))).drop("run_date"))
-        self._make_current({day: f"{day}-{run}" for day in days})
+        if days is None:
+            written = self._table("facts", FACT_ROWS).where(F.col("load").endswith(run)).select("load").distinct()
+            days = {dt.date.fromisoformat(row["load"][:10]) for row in written.collect()} | set(self.loads())
+        if days:
+            self._make_current({day: f"{day}-{run}" for day in days})
 
     # ------------------------------------------------------------ reading
 

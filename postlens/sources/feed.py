@@ -194,12 +194,14 @@ def valid_posts(posts: DataFrame) -> DataFrame:
     return posts.where(F.col("created_at").isNotNull() & F.col("text").isNotNull())
 
 
-def rejected_messages(feed: DataFrame) -> DataFrame:
-    """Every feed row that ``valid_posts`` leaves out, with the first reason that applies.
+REJECT_COLUMNS = ["part_no", "msg_offset", "broker_ts", "reason", "payload"]
+
 
-    Reasons: null_payload, not_json, notice (an object with neither a created_at
-    nor a text field), bad_time, no_text.  Together with the valid posts these are
-    exactly the feed rows.
+def checked_posts(feed: DataFrame) -> DataFrame:
+    """The columns of ``parse_posts``, with a ``reason`` and the payload of every message that is not a valid post.
+
+    Reasons, the first that applies: null_payload, not_json, notice (an object with neither a created_at
+    nor a text field), bad_time, no_text.  Jobs that need both valid posts and rejects parse each message once this way.
     """
     staged = _parsed_stage(feed, "payload")
     fields = staged.select("part_no", "msg_offset", "broker_ts", "payload", "j", *_post_fields(F.col("j")))
@@ -210,8 +212,16 @@ def rejected_messages(feed: DataFrame) -> DataFrame:
               .when(~F.array_contains(keys, "created_at") & ~F.array_contains(keys, "text"), "notice")
               .when(F.col("created_at").isNull(), "bad_time")
               .otherwise("no_text"))
-    return (fields.select("part_no", "msg_offset", "broker_ts", reason.alias("reason"), "payload")
-            .where(F.col("reason").isNotNull()))
+    checked = fields.withColumn("reason", reason)
+    return checked.select(*POST_COLUMNS, "reason", F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"))
+
+
+def rejected_messages(feed: DataFrame) -> DataFrame:
+    """Every feed row that ``valid_posts`` leaves out, with its reason (see ``checked_posts``).
+
+    Together with the valid posts these are exactly the feed rows.
+    """
+    return checked_posts(feed).where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import distinct_lower_terms
 from ..functions.wordsets import WordSet
-from ..operators import enrich, facts, panels, posts
+from ..operators import authors, enrich, facts, panels
 from ..sources import feed, lexicon, store
 from ..sources.lexicon import Lexicon
 
@@ -52,18 +52,19 @@ def write_fact_batch(batch: DataFrame, batch_id: int, output_root: str, lexicon_
     The enriched rows are cached (memory, then disk) for the four writes; a lost
     block is recomputed from the batch, which the source can replay.
     """
-    batch = feed.spread_feed(batch)
-    enriched = enrich.enrich(feed.valid_posts(feed.parse_posts(batch)), lexicon_sets, stop)
-    enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
+    checked = feed.checked_posts(feed.spread_feed(batch))
+    messages = enrich.enrich(checked, lexicon_sets, stop, *feed.REJECT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    enriched = messages.where(F.col("reason").isNull())
     try:
         for name, rows in facts.fact_tables(enriched).items():
             store.overwrite_table(rows.withColumn("post_date", F.to_date("time")),
                                   _batch_path(output_root, name, batch_id), ["post_date"])
             if on_table_written:
                 on_table_written(batch_id, name)
-        store.overwrite_table(feed.rejected_messages(batch), _batch_path(output_root, "rejected", batch_id))
+        rejected = messages.where(F.col("reason").isNotNull()).select(*feed.REJECT_COLUMNS)
+        store.overwrite_table(rejected, _batch_path(output_root, "rejected", batch_id))
     finally:
-        enriched.unpersist()
+        messages.unpersist()
 
 
 def feed_to_fact_tables(spark: SparkSession, source: str, topic: str | None, output_root: str,
@@ -240,32 +241,57 @@ def read_live_panels(spark: SparkSession, output_root: str, panel_list: list[pan
 # ---------------------------------------------------------------- each post once
 
 
-def first_deliveries(batch_valid: DataFrame) -> DataFrame:
-    """Within one batch, each post's earliest delivery (broker_ts, then part_no, then msg_offset)."""
-    return posts.distinct_posts(batch_valid)
+SEEN_COLUMNS = ["post_id", "created_at", "author_id", "part_no", "msg_offset", "broker_ts"]
+
+
+def new_posts(valid: DataFrame, columns: list[str]) -> DataFrame:
+    """Of a stream of valid deliveries, each post in the batch that first holds it, by its earliest delivery there.
+
+    Seen ids live in the state store, so a batch costs as much as its own posts, however many came before.
+    To be run in update mode: a post seen before comes up again with an earlier first batch, and is left out.
+    """
+    order = ["broker_ts", "part_no", "msg_offset"]
+    rest = [c for c in columns if c not in order and c != "post_id"]
+    # The time of a batch is kept with its offsets, so a batch that is run again passes on the same posts.
+    stamped = valid.withColumn("batch_time", F.current_timestamp())
+    first = stamped.groupBy("post_id").agg(F.min(F.struct(*order, *rest)).alias("d"), F.min("batch_time").alias("first_batch"),
+                                           F.max("batch_time").alias("this_batch"))
+    return first.where(F.col("first_batch") == F.col("this_batch")).select(
+        *[F.col("post_id") if c == "post_id" else F.col("d")[c].alias(c) for c in columns])
 
 
 def stream_dedupe_posts(spark: SparkSession, source: str, topic: str | None, output: str, checkpoint: str,
                         available_now: bool = True, processing_time: str | None = None,
                         max_files_per_trigger: int | None = None, kafka_options: dict | None = None):
-    """Pass on each valid post the first time its post_id is seen.
+    """Pass on each valid post the first time its post_id is seen, also across restarts."""
+    valid = _valid_stream(spark, source, topic, max_files_per_trigger, kafka_options)
+    return publish_updates(new_posts(valid, SEEN_COLUMNS), output, checkpoint, available_now, processing_time)
+
+
+# ---------------------------------------------------------------- author sessions
 
-    The emitted posts are the memory of seen ids: a batch keeps only ids absent
-    from all earlier batches' output, so a replayed batch emits exactly what it
-    emitted before.
+
+def author_session_stream(spark: SparkSession, source: str, topic: str | None, output: str, checkpoint: str,
+                          gap_seconds: int = 1800, available_now: bool = True, processing_time: str | None = None,
+                          max_files_per_trigger: int | None = None, kafka_options: dict | None = None):
+    """Keep every author's runs of posts at most ``gap_seconds`` apart, however late posts arrive.
+
+    Each batch stores the sessions of the posts that are new in it.  ``read_author_sessions`` joins those that
+    belong together, so a late post extends or merges sessions without any being rewritten.
     """
-    stream = feed.read_feed_stream(spark, source, topic, max_files_per_trigger, kafka_options)
+    valid = _valid_stream(spark, source, topic, max_files_per_trigger, kafka_options)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        first = first_deliveries(feed.valid_posts(feed.parse_posts(batch))).select(
-            "post_id", "created_at", "author_id", "part_no", "msg_offset", "broker_ts")
-        if store.exists(spark, output):
-            seen = (spark.read.schema(f"post_id bigint, {BATCH} bigint").parquet(output)
-                    .where(F.col(BATCH) < batch_id).select("post_id"))
-            first = first.join(seen, "post_id", "left_anti")
-        store.overwrite_table(first, f"{output}/{BATCH}={batch_id}")
+        store.overwrite_table(authors.author_sessions(batch, gap_seconds), f"{output}/{BATCH}={batch_id}")
 
-    return _start(stream.writeStream.foreachBatch(each_batch), checkpoint, available_now, processing_time)
+    stream = new_posts(valid, ["post_id", "author_id", "created_at"])
+    return _start(stream.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, available_now, processing_time)
+
+
+def read_author_sessions(spark: SparkSession, output: str, gap_seconds: int = 1800) -> DataFrame:
+    """All sessions so far: author_id, session_start, session_end, posts."""
+    schema = "author_id bigint, session_start timestamp, session_end timestamp, posts bigint"
+    return authors.merge_sessions(spark.read.schema(schema).parquet(output), gap_seconds)
 
 
 def await_all(queries) -> None:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens.operators import facts, panels
-from postlens.plans import daily
+from postlens.plans import backfill, daily, queries
 from postlens.plans.inputs import Inputs
 from postlens.sources.fact_store import FactStore
 from tests.helpers import data_dir, normalized_rows, spark_frame
@@ -72,3 +72,25 @@ def test_reports_equal_the_dashboard_of_what_had_landed(spark, scratch):
     assert normalized_rows(again) == normalized_rows(got)
     assert Counter(got.run_date).keys() == {row[0] for row in Inputs(spark, data_dir("odd")).feed.select(
         F.to_date("broker_ts")).distinct().collect()}
+
+
+def test_backfill_empties_dates_that_lost_their_posts(spark, scratch):
+    inputs = Inputs(spark, data_dir("odd"))
+    backfill.backfill(inputs, f"{scratch}/facts")
+    before = {tuple(row) for row in backfill.date_counts(spark, f"{scratch}/facts").collect()}
+    lost = dt.date(2026, 3, 13)
+    inputs.feed = inputs.feed.where(~F.col("payload").startswith('{"created_at": "Fri Mar 13'))
+    assert any(row[1] == lost for row in before)
+    gone = {row for row in before if row[1] == lost}
+    backfill.backfill(inputs, f"{scratch}/facts", ["2026-03-13", "2026-03-14"])
+    after = {tuple(row) for row in backfill.date_counts(spark, f"{scratch}/facts").collect()}
+    assert before - after == gone and not after - before
+
+
+def test_stored_tables_grow_and_merge(spark, scratch):
+    folder = data_dir("odd")
+    once = queries.write_hashtags(spark, folder, scratch).count()
+    assert queries.write_hashtags(spark, folder, scratch).count() == 2 * once
+    for job in (queries.upsert_author_profiles, queries.migrate_index_export):
+        first = normalized_rows(spark_frame(job(spark, folder, f"{scratch}/{job.__name__}")))
+        assert normalized_rows(spark_frame(job(spark, folder, f"{scratch}/{job.__name__}"))) == first

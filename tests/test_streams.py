@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from postlens.operators import enrich, panels
+from postlens.operators import authors, enrich, panels
 from postlens.plans import queries
 from postlens.plans.inputs import Inputs
 from postlens.sources import lexicon
@@ -96,6 +96,17 @@ def test_dedupe_emits_each_post_once_across_restarts(spark, data_root, scratch):
     assert emitted.count() == emitted.select("post_id").distinct().count()
 
 
+def test_sessions_merge_late_posts_across_restarts(spark, data_root, scratch):
+    """The feed's pieces arrive in reverse, so nearly every post is late."""
+    folder = data_dir("odd")
+    source = feed_source(scratch, folder, files=0)
+    out, ckpt = os.path.join(scratch, "sessions"), os.path.join(scratch, "ckpt")
+    for piece in sorted(os.listdir(os.path.join(scratch, "staged")), reverse=True):
+        add_piece(os.path.join(scratch, "staged", piece), source)
+        fs.await_all(fs.author_session_stream(spark, source, None, out, ckpt))
+    assert rows(fs.read_author_sessions(spark, out)) == rows(authors.author_sessions(Inputs(spark, folder).distinct))
+
+
 def test_fixed_lexicon_survives_restart_with_new_revision(spark, data_root, scratch):
     folder = data_dir("odd")
     inputs = Inputs(spark, folder)
