@@ -2,12 +2,13 @@
 
 A block of ids is coded from a fresh model, so it can be read alone.  For each id the
 model gives a share of the code range to the id that followed the last two ids before
-(order 2), one to the id that followed the last id before (order 1), and the rest to the
-ids of the block so far by their frequency (order 0), with a small part for ids not seen
-yet.  The first two shares follow how often those guesses were right.
+(order 2), one to the id that followed the last id before (order 1), and the rest to two
+counts of single ids (order 0): the ids of the block so far, and a frequency table of all
+blocks that are coded together.  How much each of them gets follows how often it was right.
 
 Many blocks are coded side by side: each step codes one id of every block with array
-operations, so the cost per id is a few dozen machine operations.
+operations, so the cost per id is a few dozen machine operations.  Memory grows with the
+ids coded together, not with the vocabulary.
 """
 
 from __future__ import annotations
@@ -16,67 +17,89 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 4096
+BLOCK_IDS = 2048
 BLOCKS_AT_ONCE = 1024
-PARTS = 20  # the code range is cut into 2 ** PARTS parts
+PARTS = 22  # the code range is cut into 2 ** PARTS parts
 TABLE = 11  # bits of the tables that hold what followed a context
 RATE = 4
 HEADER = 8  # bytes: number of ids and their checksum
 _ALL = 1 << PARTS
+_MOST, _LEAST = _ALL * 13 // 16, _ALL // 16  # a share follows its hits from the least to the sum of both
 _32, _PARTS = np.uint64(32), np.uint64(PARTS)
 _LOW = np.uint64(2**32 - 1)
 
 
+def _pack_table(names: np.ndarray, counts: np.ndarray) -> bytes:
+    """Distinct ids and their counts; of a count, the leading three bits are kept."""
+    power = np.frexp(counts)[1] - 1
+    levels = power * 4 + (counts * 4 >> power) - 4
+    gaps = np.diff(names, prepend=0).astype("<u4")
+    return zlib.compress(gaps.view(np.uint8).reshape(-1, 4).T.tobytes() + levels.astype(np.uint8).tobytes(), 9)
+
+
+def _read_table(table: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ids, and where the share of each begins in the code range (and the last one ends)."""
+    data = np.frombuffer(zlib.decompress(table), dtype=np.uint8)
+    n = len(data) // 5
+    names = np.cumsum(np.ascontiguousarray(data[:4 * n].reshape(4, n).T).view("<u4").ravel(), dtype=np.int64)
+    levels = data[4 * n:].astype(np.int64)
+    sums = np.concatenate([[0], np.cumsum((levels & 3) + 4 << (levels >> 2))])
+    return names, np.arange(n + 1) + sums * (_ALL - n) // max(1, sums[-1])
+
+
 class _Model:
     """Predictions for the next id of each block; both coder and decoder feed it the ids as they go."""
 
-    def __init__(self, blocks: int, longest: int, ids: np.ndarray | None = None):
+    def __init__(self, blocks: int, history: np.ndarray, place: np.ndarray | None = None):
         self.rows = np.arange(blocks)
+        #: What followed a context, and in the lowest two bits how often that was right in a row.
         self.after_two = np.full(blocks << TABLE, -1, dtype=np.int32)
         self.after_one = np.full(blocks << TABLE, -1, dtype=np.int32)
-        self.trust_two, self.trust_one = (np.full(blocks, _ALL // 4) for _ in range(2))
+        self.trust_two, self.trust_one = (np.full(blocks * 4, _ALL // 4) for _ in range(2))
+        self.trust_old = np.full(blocks, _ALL // 4)
         self.last, self.before = np.zeros(blocks, dtype=np.int64), np.zeros(blocks, dtype=np.int64)
-        self.seen = np.zeros((longest, blocks), dtype=np.int32)  # a row for each step, so steps write in one place
+        self.history = history  # a row for each step, so steps write in one place
         self.slots = 0
         #: Where the run of an id begins in the sorted history, plus one; the coder alone looks ids up.
-        self.place = None
-        if ids is not None:
-            largest = int(ids.max())
-            self.names = np.unique(ids) if largest >= 1 << 17 else None
-            self.place = np.zeros((blocks, largest + 1 if self.names is None else len(self.names)), dtype=np.uint16)
-
-    def column(self, ids: np.ndarray) -> np.ndarray:
-        """The column of ``place`` for each id."""
-        return ids if self.names is None else np.searchsorted(self.names, ids)
+        self.place = place
 
     def predict(self, n: int) -> None:
         """Shares of the range for the first ``n`` blocks."""
-        shift = self.rows[:n] << TABLE
-        last, before = self.last[:n], self.before[:n]
-        self.at_two = shift + ((last * 40503 + before * 30011 >> 3) & (1 << TABLE) - 1)
-        self.at_one = shift + (last * 40503 >> 4 & (1 << TABLE) - 1)
-        self.two, self.one = self.after_two[self.at_two], self.after_one[self.at_one]
-        self.has_two, self.has_one = self.two >= 0, (self.one >= 0) & (self.one != self.two)
-        self.share_two = self.trust_two[:n] * self.has_two
-        self.known = self.share_two + self.trust_one[:n] * self.has_one
-        self.slot = (_ALL - self.known) * 15 >> 3 + self.slots.bit_length() if self.slots else np.zeros(n, dtype=np.int64)
+        rows, last = self.rows[:n], self.last[:n] * 40503
+        shift = rows << TABLE
+        self.at_two = shift + ((last + self.before[:n] * 30011 >> 3) & (1 << TABLE) - 1)
+        self.at_one = shift + (last >> 4 & (1 << TABLE) - 1)
+        two, one = self.after_two.take(self.at_two), self.after_one.take(self.at_one)
+        self.two, self.one = two >> 2, one >> 2
+        self.hits_two, self.hits_one = two & 3, one & 3
+        self.in_two, self.in_one = rows * 4 + self.hits_two, rows * 4 + self.hits_one
+        self.has_two, self.has_one = two >= 0, (one >= 0) & (self.one != self.two)
+        self.share_two = self.trust_two.take(self.in_two) * self.has_two
+        self.known = self.share_two + ((_ALL - self.share_two) * self.trust_one.take(self.in_one) >> PARTS) * self.has_one
+        self.slot = (_ALL - self.known) * self.trust_old[:n] >> PARTS + self.slots.bit_length() - 1 if self.slots \
+            else np.zeros(n, dtype=np.int64)
         self.new = self.known + self.slot * self.slots
 
-    def learn(self, step: int, ids: np.ndarray) -> None:
+    def learn(self, step: int, ids: np.ndarray, old: np.ndarray, new: np.ndarray) -> None:
+        """Take in the next ids; ``old`` and ``new`` are the blocks whose id came from the history and the table."""
         n = len(ids)
-        for trust, has, guess in ((self.trust_two, self.has_two, self.two), (self.trust_one, self.has_one, self.one)):
-            # Neither guess ever gets more than 7/16 of the range, nor less than a thousandth.
-            trust[:n] += has * ((guess == ids) * (_ALL * 7 // 16) + _ALL // 1024 - trust[:n] >> RATE)
-        self.after_two[self.at_two] = ids
-        self.after_one[self.at_one] = ids
+        for trust, at, has, guess, hits, after, place in (
+                (self.trust_two, self.in_two, self.has_two, self.two, self.hits_two, self.after_two, self.at_two),
+                (self.trust_one, self.in_one, self.has_one, self.one, self.hits_one, self.after_one, self.at_one)):
+            right = guess == ids
+            now = trust.take(at)
+            trust[at] = now + has * (right * _MOST + _ALL // 1024 - now >> RATE)
+            after[place] = ids << 2 | np.minimum(hits + 1, 3) * right
+        if self.slots:
+            self.trust_old[old] += _MOST + _LEAST - self.trust_old[old] >> RATE
+            self.trust_old[new] += _LEAST - self.trust_old[new] >> RATE
         self.before[:n], self.last[:n] = self.last[:n], ids
-        self.seen[step, :n] = ids
         if step + 1 >= 32 and step + 1 & step == 0:  # the history counts anew whenever it has doubled
             self._count(n, step + 1)
 
     def _count(self, n: int, length: int) -> None:
         self.slots = length
-        self.sorted = np.sort(self.seen[:length, :n].T, axis=1)
+        self.sorted = np.sort(self.history[:length, :n].T, axis=1)
         new = np.ones((n, length + 1), dtype=bool)
         new[:, 1:-1] = self.sorted[:, 1:] != self.sorted[:, :-1]
         places = np.arange(length + 1, dtype=np.uint16)
@@ -84,12 +107,7 @@ class _Model:
         following = np.where(new, places, np.uint16(length))[:, 1:]
         self.run = np.minimum.accumulate(following[:, ::-1], axis=1)[:, ::-1] - self.first
         if self.place is not None:
-            self.place[:n][self.rows[:n, None], self.column(self.sorted)] = self.first + 1
-
-
-def _sides(blocks: list) -> np.ndarray:
-    """Order in which longer blocks come first, so that those still open are always the first ones."""
-    return np.argsort([-len(b) for b in blocks], kind="stable")
+            self.place[self.rows[:n, None], self.sorted] = self.first + 1
 
 
 def _narrow(low: np.ndarray, width: np.ndarray) -> np.ndarray:
@@ -101,12 +119,21 @@ def _narrow(low: np.ndarray, width: np.ndarray) -> np.ndarray:
     return rows
 
 
-def _encode(blocks: list[np.ndarray]) -> list[bytes]:
+def _encode(blocks: list[np.ndarray], starts: np.ndarray) -> list[bytes]:
+    """Codes of blocks of places in the table, longest first."""
     lengths = np.array([len(b) for b in blocks])
-    ids = np.zeros((lengths[0], len(blocks)), dtype=np.int64)
+    ids, local = (np.zeros((lengths[0], len(blocks)), dtype=kind) for kind in (np.int32, np.uint16))
+    shares = np.diff(starts)
+    distinct, numbers = 0, np.zeros(len(starts) - 1, dtype=np.uint16)
     for row, block in enumerate(blocks):
-        ids[:len(block), row] = block
-    model = _Model(len(blocks), lengths[0], ids)
+        # Within a block, ids are numbered anew in the same order, so that its look-up table is small.
+        found = np.zeros(len(numbers), dtype=bool)
+        found[block] = True
+        names = np.flatnonzero(found)
+        numbers[names] = np.arange(len(names))
+        ids[:len(block), row], local[:len(block), row] = block, numbers[block]
+        distinct = max(distinct, len(names))
+    model = _Model(len(blocks), local, np.zeros((len(blocks), distinct), dtype=np.uint16))
     low, width = np.zeros(len(blocks), np.uint64), np.full(len(blocks), 2**64 - 1, np.uint64)
     out, size = np.zeros((len(blocks), lengths[0] * 2 + 4), dtype=np.uint32), np.zeros(len(blocks), dtype=np.int64)
 
@@ -122,40 +149,41 @@ def _encode(blocks: list[np.ndarray]) -> list[bytes]:
 
     for step in range(lengths[0]):
         n = int(np.searchsorted(-lengths, -step))
-        now = ids[step, :n]
+        now = ids[step, :n].astype(np.int64)
         model.predict(n)
-        start, share = model.new.copy(), _ALL - model.new
-        unseen = np.ones(n, dtype=bool)
+        in_two = model.has_two & (model.two == now)
+        in_one = model.has_one & (model.one == now)
+        start = np.where(in_two, 0, model.share_two)
+        share = np.where(in_two, model.share_two, model.known - model.share_two)
+        other = np.flatnonzero(~(in_two | in_one))
+        old, new = other[:0], other
         if model.slots:
-            place = model.place[model.rows[:n], model.column(now)].astype(np.int64) - 1
-            old = np.flatnonzero(place >= 0)
-            start[old] = model.known[old] + model.slot[old] * place[old]
-            share[old] = model.slot[old] * model.run[old, place[old]]
-            unseen[old] = False
-        one = np.flatnonzero(model.has_one & (model.one == now))
-        start[one], share[one], unseen[one] = model.share_two[one], model.known[one] - model.share_two[one], False
-        two = np.flatnonzero(model.has_two & (model.two == now))
-        start[two], share[two], unseen[two] = 0, model.share_two[two], False
+            place = model.place[other, local[step, other]].astype(np.int64) - 1
+            old, new, place = other[place >= 0], other[place < 0], place[place >= 0]
+            slot = model.slot.take(old)
+            start[old] = model.known.take(old) + slot * place
+            share[old] = slot * model.run[old, place]
+        first = model.new.take(new)
+        start[new], share[new] = first, _ALL - first
         code(slice(0, n), start, share)
-        new = np.flatnonzero(unseen)
-        if len(new):  # an id in two halves, all alike
-            for half in (now[new] >> 16, now[new] & 0xFFFF):
-                code(new, half << 4, np.full(len(new), 16))
-        model.learn(step, now)
+        if len(new):
+            code(new, starts.take(now.take(new)), shares.take(now.take(new)))
+        model.learn(step, now, old, new)
     for word in (low >> _32, low & _LOW):
         out[np.arange(len(blocks)), size] = word
         size += 1
     return [out[row, :size[row]].astype("<u4").tobytes() for row in range(len(blocks))]
 
 
-def _decode(blocks: list[bytes], lengths: np.ndarray) -> np.ndarray:
+def _decode(blocks: list[bytes], lengths: np.ndarray, starts: np.ndarray) -> np.ndarray:
     words = max(len(b) for b in blocks) // 4 + 4
-    data = np.zeros((len(blocks), words), dtype=np.uint64)
+    data = np.zeros((len(blocks), words), dtype=np.uint32)
     for row, block in enumerate(blocks):
         data[row, :len(block) // 4] = np.frombuffer(block, dtype="<u4")
-    model = _Model(len(blocks), lengths[0])
+    ids = np.zeros((lengths[0], len(blocks)), dtype=np.int32)
+    model = _Model(len(blocks), ids)
     low, width = np.zeros(len(blocks), np.uint64), np.full(len(blocks), 2**64 - 1, np.uint64)
-    code, at = data[:, 0] << _32 | data[:, 1], np.full(len(blocks), 2)
+    code, at = data[:, 0].astype(np.uint64) << _32 | data[:, 1], np.full(len(blocks), 2)
 
     def value(rows):
         return np.minimum((code[rows] - low[rows]) // (width[rows] >> _PARTS), np.uint64(_ALL - 1)).astype(np.int64)
@@ -174,54 +202,64 @@ def _decode(blocks: list[bytes], lengths: np.ndarray) -> np.ndarray:
         n = int(np.searchsorted(-lengths, -step))
         model.predict(n)
         v = value(slice(0, n))
-        in_two, in_one = v < model.share_two, v < model.known
+        in_two = v < model.share_two
         now = np.where(in_two, model.two, model.one).astype(np.int64)
         start = np.where(in_two, 0, model.share_two)
         share = np.where(in_two, model.share_two, model.known - model.share_two)
         unseen = v >= model.new
-        start[unseen], share[unseen] = model.new[unseen], _ALL - model.new[unseen]
-        old = np.flatnonzero(~in_one & ~unseen)
+        new, old = np.flatnonzero(unseen), np.flatnonzero((v >= model.known) & ~unseen)
+        start[new], share[new] = model.new[new], _ALL - model.new[new]
         if len(old):
             place = (v[old] - model.known[old]) // model.slot[old]
             now[old] = model.sorted[old, place]
             start[old] = model.known[old] + model.slot[old] * model.first[old, place]
             share[old] = model.slot[old] * model.run[old, place]
         take(slice(0, n), start, share)
-        new = np.flatnonzero(unseen)
         if len(new):
-            now[new] = 0
-            for _ in range(2):
-                half = value(new) >> 4
-                take(new, half << 4, np.full(len(new), 16))
-                now[new] = now[new] << 16 | half
-        model.learn(step, now)
-    return model.seen.T
-
-
-def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
-    """Each block of ids (below 2 ** 31) as bytes: number of ids, their CRC-32, and the code."""
-    out: list[bytes] = [b""] * len(blocks)
-    for first in range(0, len(blocks), BLOCKS_AT_ONCE):
-        part = blocks[first:first + BLOCKS_AT_ONCE]
-        order = _sides(part)
-        coded = _encode([part[i] for i in order]) if len(part[order[0]]) else [b""] * len(part)
-        for i, code in zip(order, coded):
-            ids = part[i].astype("<u4").tobytes()
-            out[first + i] = np.array([len(part[i]), zlib.crc32(ids)], dtype="<u4").tobytes() + code
-    return out
+            now[new] = np.searchsorted(starts, value(new), "right") - 1
+            take(new, starts[now[new]], starts[now[new] + 1] - starts[now[new]])
+        ids[step, :n] = now
+        model.learn(step, now, old, new)
+    return ids.T
+
+
+def _sides(lengths: np.ndarray) -> list[np.ndarray]:
+    """Blocks to code side by side.  Longer ones come first, so that those still open are always the first ones."""
+    order = np.argsort(-lengths, kind="stable")
+    order = order[lengths[order] > 0]
+    return np.split(order, np.arange(BLOCKS_AT_ONCE, len(order), BLOCKS_AT_ONCE)) if len(order) else []
+
+
+def encode_blocks(blocks: list[np.ndarray]) -> tuple[bytes, list[bytes]]:
+    """A frequency table, and each block of ids (below 2 ** 31) as bytes: number of ids, their CRC-32, and the code.
+
+    A block may have up to 2 ** 15 ids.  All together may have up to 2 ** 21 different ones.
+    """
+    joined = np.concatenate([np.zeros(0, dtype=np.int64), *blocks])
+    lengths = np.array([len(b) for b in blocks], dtype=np.int64)
+    names, counts = np.unique(joined, return_counts=True)
+    if len(names) > _ALL // 2 or lengths.max(initial=0) > 1 << 15:
+        raise ValueError("too many ids to code together")
+    table = _pack_table(names, counts)
+    starts = _read_table(table)[1]
+    codes = [b""] * len(blocks)
+    for order in _sides(lengths):
+        for i, code in zip(order, _encode([np.searchsorted(names, blocks[i]) for i in order], starts)):
+            codes[i] = code
+    heads = [np.array([len(b), zlib.crc32(b.astype("<u4").tobytes())], dtype="<u4").tobytes() for b in blocks]
+    return table, [head + code for head, code in zip(heads, codes)]
 
 
-def decode_blocks(coded: list[bytes]) -> list[np.ndarray]:
-    """The ids of each block.  Raises ValueError where they do not have the block's checksum."""
-    out: list[np.ndarray] = [np.zeros(0, dtype=np.uint32)] * len(coded)
-    for first in range(0, len(coded), BLOCKS_AT_ONCE):
-        part = coded[first:first + BLOCKS_AT_ONCE]
-        heads = np.array([np.frombuffer(b[:HEADER], dtype="<u4") for b in part]).astype(np.int64)
-        order = np.argsort(-heads[:, 0], kind="stable")
-        ids = _decode([part[i][HEADER:] for i in order], heads[order, 0]) if heads[:, 0].any() else None
+def decode_blocks(table: bytes, coded: list[bytes]) -> list[np.ndarray]:
+    """The ids of some blocks coded with a table.  Raises ValueError where they do not have the block's checksum."""
+    out: list[np.ndarray] = [np.zeros(0, dtype="<u4")] * len(coded)
+    names, starts = _read_table(table)
+    heads = np.array([np.frombuffer(b[:HEADER], dtype="<u4") for b in coded], dtype=np.int64).reshape(-1, 2)
+    for order in _sides(heads[:, 0]):
+        numbers = _decode([coded[i][HEADER:] for i in order], heads[order, 0], starts)
         for row, i in enumerate(order):
-            block = ids[row, :heads[i, 0]].astype("<u4") if heads[i, 0] else out[first + i]
-            if zlib.crc32(block.tobytes()) != heads[i, 1]:
-                raise ValueError(f"block {first + i} is damaged")
-            out[first + i] = block
+            out[i] = names[np.minimum(numbers[row, :heads[i, 0]], len(names) - 1)].astype("<u4")
+    for i, ids in enumerate(out):
+        if zlib.crc32(ids.tobytes()) != heads[i, 1]:
+            raise ValueError(f"block {i} is damaged")
     return out

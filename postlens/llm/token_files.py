@@ -2,9 +2,9 @@
 
 Texts are encoded with a tokenizer that drops white space, so words are encoded one by
 one and each word only once per worker, and an end id follows every text.  Documents are
-sorted by id.  The files are Parquet tables whose rows hold some hundred thousand ids of
-whole documents: the documents' ids and sizes, and the token ids in blocks of
-``id_coder``, each of which has a checksum and can be read alone.
+sorted by id.  The files are Parquet tables whose rows hold about two million ids of
+whole documents: the documents' ids and sizes, a frequency table of the token ids, and
+those in blocks of ``id_coder``, each of which has a checksum and can be read alone.
 
 A null text is encoded like an empty one, as a lone end id.  Documents without an id come first.
 """
@@ -26,10 +26,10 @@ from .word_hashes import CASED, SPACED, positions, words_of
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
-ROW_IDS = 64 * BLOCK_IDS
+ROW_IDS = BLOCKS_AT_ONCE * BLOCK_IDS
 WORDS_HELD = 1 << 20
 FILE_SCHEMA = ("part int, first bigint, names array<bigint>, sizes array<bigint>, n_ids bigint, "
-               "blocks array<binary>")
+               "table binary, blocks array<binary>")
 
 
 class _Words:
@@ -91,42 +91,25 @@ def write_ids(docs: DataFrame, path: str, tokenizer_path: str | None = None, id_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        part, first, rows, row, size = TaskContext.get().partitionId(), 0, [], [], 0
+        part, first, row, size = TaskContext.get().partitionId(), 0, [], 0
 
         def coded() -> pa.RecordBatch:
-            nonlocal first
-            blocks, ends, columns = [], [], {name: [] for name in ("first", "names", "sizes", "n_ids")}
-            for docs_of_row in rows:
-                ids = np.concatenate([d[2] for d in docs_of_row])
-                blocks += np.split(ids, np.arange(BLOCK_IDS, len(ids), BLOCK_IDS))
-                ends.append(len(blocks))
-                columns["first"].append(first)
-                columns["names"].append([name for d in docs_of_row for name in d[0]])
-                columns["sizes"].append(np.concatenate([d[1] for d in docs_of_row]))
-                columns["n_ids"].append(len(ids))
-                first += len(ids)
-            blocks = encode_blocks(blocks)
-            rows.clear()
+            ids = np.concatenate([d[2] for d in row])
+            table, blocks = encode_blocks(np.split(ids, np.arange(BLOCK_IDS, len(ids), BLOCK_IDS)))
             return pa.record_batch(
-                [pa.array([part] * len(ends), pa.int32()), pa.array(columns["first"], pa.int64()),
-                 pa.array(columns["names"], pa.list_(pa.int64())), pa.array(columns["sizes"], pa.list_(pa.int64())),
-                 pa.array(columns["n_ids"], pa.int64()),
-                 pa.array([blocks[a:b] for a, b in zip([0, *ends], ends)], pa.list_(pa.binary()))],
-                names=["part", "first", "names", "sizes", "n_ids", "blocks"])
+                [pa.array([part], pa.int32()), pa.array([first], pa.int64()),
+                 pa.array([[name for d in row for name in d[0]]], pa.list_(pa.int64())),
+                 pa.array([np.concatenate([d[1] for d in row])], pa.list_(pa.int64())),
+                 pa.array([len(ids)], pa.int64()), pa.array([table], pa.binary()), pa.array([blocks], pa.list_(pa.binary()))],
+                names=["part", "first", "names", "sizes", "n_ids", "table", "blocks"])
 
-        held = 0
         for some in _encoded(batches, tokenizer.value):
             row.append(some)
             size += len(some[2])
             if size >= ROW_IDS:
-                rows.append(row)
-                held, row, size = held + size, [], 0
-            if held >= BLOCKS_AT_ONCE * BLOCK_IDS:
                 yield coded()
-                held = 0
+                first, row, size = first + size, [], 0
         if row:
-            rows.append(row)
-        if rows:
             yield coded()
 
     (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -137,19 +120,17 @@ def read_ids(spark: SparkSession, path: str, with_tokens: bool = True) -> DataFr
     """Documents in the files of a folder: id, start (ids of all documents before it), n_tokens, ids_crc32 and tokens."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, BLOCKS_AT_ONCE * BLOCK_IDS // ROW_IDS):
-                rows = batch.slice(at, BLOCKS_AT_ONCE * BLOCK_IDS // ROW_IDS).to_pylist()
-                blocks = iter(decode_blocks([block for row in rows for block in row["blocks"]]))
-                for row in rows:
-                    ids = np.concatenate([next(blocks) for _ in row["blocks"]])
-                    ends = np.concatenate([[0], np.cumsum(row["sizes"])]).astype(np.int64)
-                    sums = [zlib.crc32(ids[a:b]) for a, b in zip(ends[:-1], ends[1:])]
-                    columns = [pa.array(row["names"], pa.int64()), pa.array([row["part"]] * len(sums), pa.int32()),
-                               pa.array(ends[:-1] + row["first"]), pa.array(np.diff(ends)), pa.array(sums, pa.int64())]
-                    if with_tokens:
-                        columns.append(pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(ids.astype(np.int32))))
-                    yield pa.record_batch(columns, names=["id", "part", "first", "n_tokens", "ids_crc32",
-                                                          "tokens"][:len(columns)])
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1).to_pylist()[0]
+                ids = np.concatenate(decode_blocks(row["table"], row["blocks"]))
+                ends = np.concatenate([[0], np.cumsum(row["sizes"])]).astype(np.int64)
+                sums = [zlib.crc32(ids[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+                columns = [pa.array(row["names"], pa.int64()), pa.array([row["part"]] * len(sums), pa.int32()),
+                           pa.array(ends[:-1] + row["first"]), pa.array(np.diff(ends)), pa.array(sums, pa.int64())]
+                if with_tokens:
+                    columns.append(pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(ids.astype(np.int32))))
+                yield pa.record_batch(columns, names=["id", "part", "first", "n_tokens", "ids_crc32",
+                                                      "tokens"][:len(columns)])
 
     files = spark.read.schema(FILE_SCHEMA).parquet(path)
     # One row for each file, so a single window over them stays small.

@@ -2,12 +2,14 @@
 
 A word's hash is the polynomial of its bytes modulo 2**64, taken as a difference of
 prefix sums, so the cost per byte is a handful of array operations and no Python
-object is made for a word.
+object is made for a word.  Such hashes are the same for some long words that repeat a
+doubling pattern, so words of 256 bytes or more get a cryptographic hash instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 2 << 20
+LONG_WORD = 256
 BASE = 0x9E3779B97F4A7C15
 WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 #: Bytes of words cut at white space only, and of words of letters and digits (all non-ASCII characters count as letters).
@@ -95,7 +98,11 @@ def words_of(texts: pa.Array, kind: np.ndarray = SPACED, chunk_bytes: int = CHUN
         ends = np.flatnonzero(inside[1:-1] & ~after) + 1
         words = Words(row, np.searchsorted(starts, borders), np.empty(0, np.uint64), starts, ends,
                       byte_sums(chunk, values))
-        yield words._replace(hashes=words.parts(starts, ends))
+        hashes = words.parts(starts, ends)
+        for i in np.flatnonzero(ends - starts >= LONG_WORD):
+            digest = blake2b(values[chunk[starts[i]:ends[i]]].astype("<u8").tobytes(), digest_size=8).digest()
+            hashes[i] = int.from_bytes(digest, "little")
+        yield words._replace(hashes=hashes)
 
 
 def word_runs(hashes: np.ndarray, firsts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

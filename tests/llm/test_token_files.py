@@ -15,14 +15,32 @@ def test_blocks_come_back_exactly():
     rng = np.random.default_rng(15)
     blocks = [rng.zipf(1.3, size=n) % 49_000 for n in (0, 1, 31, 32, 33, 5000, 8192)]
     blocks += [np.zeros(3000, int), np.arange(3000) % 7, np.array([2**31 - 1, 0, 5]), rng.integers(0, 49_000, 4000)]
-    coded = id_coder.encode_blocks(blocks)
-    assert all((a == b).all() and len(a) == len(b) for a, b in zip(blocks, id_coder.decode_blocks(coded)))
-    assert id_coder.decode_blocks(coded[5:6])[0].tolist() == blocks[5].tolist()  # blocks can be read alone
+    table, coded = id_coder.encode_blocks(blocks)
+    back = id_coder.decode_blocks(table, coded)
+    assert len(back) == len(blocks) and all(a.tolist() == b.tolist() for a, b in zip(blocks, back))
+    assert id_coder.decode_blocks(table, coded[5:6])[0].tolist() == blocks[5].tolist()  # blocks can be read alone
     assert len(coded[8]) < 700 and len(coded[6]) < 2 * 8192
     damaged = bytearray(coded[5])
     damaged[40] ^= 1
     with pytest.raises(ValueError):
-        id_coder.decode_blocks([bytes(damaged)])
+        id_coder.decode_blocks(table, [bytes(damaged)])
+    assert id_coder.decode_blocks(*id_coder.encode_blocks([])) == []
+
+
+def test_more_blocks_than_are_coded_at_once():
+    rng = np.random.default_rng(16)
+    blocks = [rng.zipf(1.5, size=rng.integers(0, 40)) % 500 for _ in range(id_coder.BLOCKS_AT_ONCE + 50)]
+    assert all(a.tolist() == b.tolist() for a, b in zip(blocks, id_coder.decode_blocks(*id_coder.encode_blocks(blocks))))
+
+
+def test_codes_are_smaller_than_those_of_a_general_compressor():
+    rng = np.random.default_rng(17)
+    phrases = [rng.zipf(1.2, size=rng.integers(2, 9)) % 49_000 for _ in range(3000)]
+    ids = np.concatenate([phrases[i] for i in rng.zipf(1.2, size=60_000) % 3000])
+    blocks = np.split(ids, np.arange(id_coder.BLOCK_IDS, len(ids), id_coder.BLOCK_IDS))
+    table, coded = id_coder.encode_blocks(blocks)
+    general = sum(len(zlib.compress(b.astype("<u2").tobytes(), 9)) for b in blocks)
+    assert len(table) + sum(map(len, coded)) < 0.9 * general
 
 
 def test_files_hold_the_ids_of_the_library(spark, scratch):
