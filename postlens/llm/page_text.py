@@ -1,16 +1,18 @@
 """Main text of web pages, by differencing pages with their nearest neighbours.
 
 Pages of one site share their menus, notices, adverts and footers.  Pages are ordered by
-host and URL path, and each is compared with the neighbour of its host whose path has
-more in common with its own.  The text lines of the two are aligned by their longest
-common subsequence, and shared lines are deleted.  Lines inside an ``article`` or ``main``
+host and URL path, and each is compared with the next page before or after it that is of
+its host and no copy of it, whichever path has more in common with its own.  The text lines
+of the two are aligned by their longest common subsequence, and shared lines are deleted.  Lines inside an ``article`` or ``main``
 element stay, as copies of an article share those too.  What a site does not repeat word
 for word (forms, comments, adverts that change) is recognised by its element or class.
+A form, or an element whose class only contains such a word (``header-fixed``), is a frame
+around the page if it holds most of its text, and stays.
 
 Hosts of any size are cut into ranges of paths, so no task gets a whole site.  A page that
 is the only one of its host in its range has no neighbour, and only its elements speak.
 
-A null or empty page has the empty text.  Repeated pages are each other's neighbours.
+A null or empty page has the empty text.  Copies of a page have the same neighbours, and one text.
 Broken markup is read as far as it goes; character references are decoded.
 """
 
@@ -21,6 +23,7 @@ import os
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,44 +45,91 @@ NAMING = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]+)",
 MARKUP = re.compile(r"<!--.*?(?:-->|$)|<(" + "|".join(SILENT) + r")\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|$)|"
                     r"<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>", re.I | re.S)
 VOID = {"br", "hr", "img", "input", "meta", "link", "wbr", "source", "col", "area", "embed", "track"}
+#: Of some elements, the end tag may be missing: those that a start tag ends, and those that it does not reach beyond.
+ENDED_BY = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+            "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
+            "tr": ({"tr"}, {"table"}), "option": ({"option"}, {"datalist"})}
+FRAMES = ("html", "body", "article", "main")
+COMMENT_NAMES = re.compile(r"comment|disqus|replies", re.I)
 PLAIN, ARTICLE, OTHER = "p", "a", "o"
 
 
+class _Part(NamedTuple):
+    """An element around other things than the article, if it does not hold most of the page."""
+
+    inside: int | None  # the part around it
+    certain: bool  # whether it is one whatever it holds
+
+
 def lines_of(page: str | None) -> list[tuple[str, str]]:
     """The text lines of a page, each marked PLAIN, ARTICLE (inside an article) or OTHER (menus and so on)."""
-    lines, text, at = [], [], 0
-    article, other = 0, []  # depth of article elements; the open element that is not article text, once per level
+    page, text, at = page or "", [], 0
+    found: list[tuple[int | None, bool, str]] = []  # lines, with their part and whether they are inside an article
+    parts: list[_Part] = []
+    open_: list[tuple[str, int | None, bool]] = [("", None, False)]  # name, part and whether inside an article
 
     def end_line():
         line = " ".join(html.unescape("".join(text)).split())
         if line:
-            lines.append((OTHER if other else ARTICLE if article else PLAIN, line))
+            found.append((*open_[-1][1:], line))
         text.clear()
 
-    page = page or ""
+    def close(names: set[str], borders: set[str]):
+        """End the innermost element of these names, and all inside it, unless a border lies between."""
+        for i in range(len(open_) - 1, 0, -1):
+            if open_[i][0] in names:
+                if open_[i - 1][1:] != open_[-1][1:]:
+                    end_line()
+                del open_[i:]
+                return
+            if open_[i][0] in borders:
+                return
+
     for mark in MARKUP.finditer(page):
         text.append(page[at:mark.start()])
         at = mark.end()
         closing, name, attributes = mark[2], (mark[3] or "").lower(), mark[4]
         if not name:
             continue
-        changes = name in ("article", "main") or (other and name == other[0]) or name in ASIDE or (
-            not closing and not other and attributes and name not in ("body", "html")
-            and any(ASIDE_NAMES.search(n.partition("=")[2]) for n in NAMING.findall(attributes)))
-        if name in BLOCKS or changes:
+        if name in BLOCKS:
             end_line()
-        if name in VOID or not changes:
+        if closing:
+            close({name}, set() if name in BLOCKS else BLOCKS)
+            continue
+        if name in BLOCKS:
+            close({"p"}, BLOCKS)
+        if name in ENDED_BY:
+            close(*ENDED_BY[name])
+        if name in VOID or attributes and attributes.endswith("/") and name not in BLOCKS:
             continue
-        if name in ("article", "main") and not other:
-            article = max(0, article + (-1 if closing else 1))
-        elif closing:
-            if other and name == other[0]:
-                other.pop()
-        elif not other or name == other[0]:
-            other.append(name)
+        _, part, article = open_[-1]
+        words = [w for n in NAMING.findall(attributes or "") for w in n.partition("=")[2].strip(" \t\r\n\"'").split()]
+        naming = [m for m in map(ASIDE_NAMES.search, words) if m] if name not in FRAMES else []
+        if (name in ASIDE or naming) and not (part is not None and parts[part].certain):
+            end_line()
+            # A class like "header-fixed" may speak of the whole page; one like "header" does not.
+            certain = (article or name in ASIDE and name != "form" or any(map(COMMENT_NAMES.search, words))
+                       or any(m[0] == m.string for m in naming))
+            parts.append(_Part(part, certain))
+            part = len(parts) - 1
+        if name in ("article", "main"):
+            article = True
+        open_.append((name, part, article))
     text.append(page[at:])
     end_line()
-    return lines
+
+    sizes = [0] * len(parts)
+    for part, _, line in found:
+        if part is not None:
+            sizes[part] += len(line)
+    for i in range(len(parts) - 1, -1, -1):
+        if parts[i].inside is not None:
+            sizes[parts[i].inside] += sizes[i]
+    half, other = sum(len(line) for *_, line in found) / 2, []
+    for part, size in zip(parts, sizes):
+        other.append(part.certain or size <= half or part.inside is not None and other[part.inside])
+    return [(OTHER if part is not None and other[part] else ARTICLE if article else PLAIN, line)
+            for part, article, line in found]
 
 
 def shared_lines(a: list[str], b: list[str]) -> set[int]:
@@ -132,29 +182,41 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts of pages in order, each compared with the page before or after it."""
+    """Texts of pages in order, each compared with the nearest page before or after it that is no copy."""
     def pages():
         for batch in batches:
             for row in batch.to_pylist():
-                packed = pa.decompress(row.pop("lines"), row["size"], "zstd", asbytes=True).decode()
-                yield row, [(x[0], x[1:]) for x in packed.split("\n") if x]
-
-    def near(a, b):
-        return len(os.path.commonprefix([a[0]["path"], b[0]["path"]])) if b and a[0]["host"] == b[0]["host"] else -1
-
-    def texts():
-        last, page = None, None
-        for following in pages():
-            if page:
-                yield page, last if near(page, last) >= near(page, following) else following
-            last, page = page, following
-        if page:
-            yield page, last
+                yield row, pa.decompress(row.pop("lines"), row["size"], "zstd", asbytes=True).decode()
+
+    def near(row, other):
+        return len(os.path.commonprefix([row["path"], other["path"]])) if other and row["host"] == other["host"] else -1
+
+    def unpacked(packed):
+        return [(x[0], x[1:]) for x in packed.split("\n") if x]
+
+    def texts(copies, packed, before, after):
+        """Texts of successive copies; of the pages around them, each has its last or first row and its lines."""
+        lines, made = unpacked(packed), {}
+        for row in copies:
+            sides = [near(row, before[0]), near(row, after[0])]
+            side = None if max(sides) < 0 else sides[1] > sides[0]
+            if side not in made:
+                made[side] = main_text(lines, None if side is None else unpacked((before, after)[side][1]))
+            yield row["id"], row["url"], made[side]
+
+    def all_texts():
+        before, copies, packed = (None, ""), [], ""
+        for row, lines in pages():
+            if copies and (lines != packed or row["host"] != copies[0]["host"]):
+                yield from texts(copies, packed, before, (row, lines))
+                before, copies = (copies[-1], packed), []
+            copies.append(row)
+            packed = lines
+        yield from texts(copies, packed, before, (None, ""))
 
     ready = []
-    for page, other in texts():
-        text = main_text(page[1], other[1] if near(page, other) >= 0 else None)
-        ready.append((page[0]["id"], page[0]["url"], text))
+    for text in all_texts():
+        ready.append(text)
         if len(ready) == 500:
             yield _as_batch(ready)
             ready = []

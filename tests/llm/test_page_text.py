@@ -38,3 +38,32 @@ def test_pages_lose_shared_lines_and_other_elements(spark):
     assert page_text.main_text(lines[1], lines[2]) == "One & only text goes on"
     assert page_text.main_text(lines[2], lines[1]) == "Other text and its end"
     assert page_text.extract_text(pages.where("false")).count() == 0
+
+
+def test_copied_pages_lose_only_what_other_pages_share(spark):
+    def page(body):
+        return f"<div>Best site</div><p>Read more</p>{body}<p>Imprint</p>"
+    rows = [(1, "https://a.example/x/1", page("<p>First text")), (2, "https://a.example/x/1?from=mail", page("<p>First text")),
+            (3, "https://a.example/x/1?from=home", page("<p>First text")), (4, "https://a.example/x/2", page("<p>Second text")),
+            (5, "https://b.example/x/2", page("<p>Second text"))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        got = {r.page_id: r.text for r in page_text.extract_text(pages).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert got == {1: "First text", 2: "First text", 3: "First text", 4: "Second text",
+                   5: "Best site Read more Second text Imprint"}
+
+
+def test_frames_around_the_page_and_missing_end_tags():
+    def text(page):
+        return page_text.main_text(page_text.lines_of(page), None)
+    long = "A long text that is what the page is about. " * 3
+    assert text(f"<div class='page header-fixed'><div class='menu'>Home</div><p>{long}</div>") == long.strip()
+    assert text(f"<form id=all><nav>Home</nav><article>{long}</article></form>") == long.strip()
+    assert text(f"<p>Short text</p><div class='comments'>{long}</div>") == "Short text"
+    assert text("<ul><li class='ad'>Buy<li>One<li>Two</ul><p class=share>Send<p>Three<div>Four</div>") == "One Two Three Four"
+    assert text("<div><p class='share'>Send <b>it</b> now</div>Five") == "Five"
+    assert text("<article>One <b>two<p class='ad'>Buy</b> now</p>three</article>") == "One two three"
