@@ -73,10 +73,10 @@ def draw(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source
          shard_words: int = SHARD_WORDS) -> DataFrame:
     """What the mix takes of each row of ``docs``: id, key (a hash of the row), size, source_size, target and draws.
 
-    ``draws`` holds one (shard, words) for each time a document is taken.  ``words``
-    is its size, but for the one document of each source at which its target is
-    reached, of which the mix takes the first words only.  ``weights`` gives the weight
-    of the source at a position in code-point order.
+    ``draws`` holds one (shard, words) for each time a document is taken, always whole:
+    the one document of each source at which its target is reached is taken or left,
+    whichever ends nearer to the target.  ``weights`` gives the weight of the source at
+    a position in code-point order.
     """
     spark = docs.sparkSession
     key = F.xxhash64(*[docs[c] for c in docs.columns])
@@ -113,13 +113,13 @@ def draw(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source
         [(s, n, [int(x) for x in ends[:, i]]) for i, (s, _, n) in enumerate(totals)],
         "source string, n_blocks long, ends array<long>"))
 
-    # Only the block at which a source reaches its target is cut, in a permuted order of its documents.
+    # Only the block at which a source reaches its target is parted, in a permuted order of its documents.
     rows = sized.join(drawn.select("source", "block", "block_size", "source_size", "target", "repeats", "place",
                                    "more"), ["source", "block"])
     cut = (F.col("more") > 0) & (F.col("more") < F.col("block_size"))
     in_block = Window.partitionBy("source", "block").orderBy(F.xxhash64("key", F.lit(SEED + 2)), "key", "id")
     before = F.sum("size").over(in_block.rowsBetween(Window.unboundedPreceding, -1))
-    part = F.greatest(F.lit(0), F.least("size", F.col("more") - F.coalesce(before, F.lit(0))))
+    part = F.when(2 * (F.col("more") - F.coalesce(before, F.lit(0))) >= F.col("size"), F.col("size")).otherwise(0)
     rows = (rows.where(~cut).withColumn("part", F.when(F.col("more") > 0, F.col("size")).otherwise(0))
             .union(rows.where(cut).withColumn("part", part)))
     shard = lambda n: F.size(F.filter("ends", lambda end: end <= F.col("place") + F.col("n_blocks") * n))
@@ -132,14 +132,6 @@ def draw(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source
                  F.when(F.col("part") > 0, rest).otherwise(F.array())).alias("draws"))
 
 
-def first_words(text: Column, n: Column) -> Column:
-    """The text up to its n-th word, white space as it is."""
-    pieces = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    lead = F.when(text.rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
-    return F.regexp_replace(F.array_join(F.slice(pieces, F.lit(1), (n + lead).cast("int")), ""),
-                            r"[\x20\x09-\x0D]+$", "")
-
-
 def mix(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
     """The mixed documents, in the columns of ``docs``: one row each time the mix takes a document.
 
@@ -151,8 +143,6 @@ def mix(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
     packed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"),
                          F.xxhash64(*[docs[c] for c in docs.columns]).alias("key"))
     rows = packed.join(taken, "key").select("row", "key", F.posexplode("draws").alias("turn", "draw"))
-    text = F.col("row")[text_col]
-    text = F.when(F.col("draw.words") < n_words(text), first_words(text, F.col("draw.words"))).otherwise(text)
-    columns = [text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns]
+    columns = [F.col("row")[c].alias(c) for c in docs.columns]
     order = F.xxhash64("key", "turn", F.lit(SEED + 3))
     return rows.repartitionById(shards, F.col("draw.shard").cast("int")).sortWithinPartitions(order).select(*columns)

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from postlens.llm import mixing
 
@@ -36,24 +35,23 @@ def test_taken_words_meet_targets_and_mix_delivers_them(spark):
     assert len(drawn) == 804
     by_source = {}
     for r in drawn:
+        assert all(d.words == r["size"] for d in r.draws)  # documents are never cut
         taken = sum(d.words for d in r.draws)
         assert taken <= 3 * r["size"]
         total = by_source.setdefault((r.source_size, r.target), [0])
         total[0] += taken
     for (size, target), (taken,) in by_source.items():
-        assert abs(taken - target) <= 1
+        assert abs(taken - target) <= 26  # half of the longest document, and rounding
     assert sorted(map(str, drawn)) == sorted(map(str, mixing.draw(docs, shard_words=2000).collect()))
     mixed = mixing.mix(docs, shard_words=2000)
     assert mixed.columns == docs.columns
-    words = sum(len(r.text.split()) for r in mixed.collect())
+    rows, texts = mixed.collect(), {r.text for r in docs.collect()}
+    assert all(r.text in texts for r in rows)
+    # A row that is in the table twice is drawn as one.
+    words = sum(len(r.text.split()) for r in rows)
     assert abs(words - sum(sum(d.words for d in r.draws) for r in drawn)) <= 6
 
 
-def test_first_words_keeps_white_space(spark):
-    row = spark.createDataFrame([("\n a  b\tc ",)], "t string").select(mixing.first_words(F.col("t"), F.lit(2))).first()
-    assert row[0] == "\n a  b"
-
-
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert mixing.draw(empty).count() == 0 and mixing.mix(empty).count() == 0
