@@ -9,14 +9,13 @@ word within a band, and are linked when at most a fifth of the longer one differ
 texts with a fifth of their words changed here and there, 98 % share one of the 32 sketches
 or more; with fewer changes, nearly all do.
 
-Equal word sequences are put together first.  In a bucket of equal sketches, every text
-is aligned with one leader: the most central text, whose buckets hold the most texts in sum.  Edited copies
-of one original often differ more from each other than from it, and the original is the most central of
-them, so each copy meets it in the first round, and a group of any size costs a few alignments a text.  Texts known to
-be linked through a leader count as one group.  A bucket of one group is done.  In others, texts
-of different groups go on together, those like the leader too, as they can link the others to it: in a small
-bucket each is aligned with all others outside its group, and a large
-one is parted by a further sketch, with a new leader in each part.
+Equal word sequences are put together first.  Then each text is aligned with the most central text that it shares
+a sketch with, the one whose sketches are shared most: edited copies of one original often differ more from each other
+than from it, and this joins most of them.  What remains are texts that share a sketch but are in different groups.
+All of those pairs are looked at, whatever the number of texts with a sketch.  Most are ruled out by how often each of
+256 classes of words occurs in them, which bounds their edit distance from below; the others are aligned, those that
+are the closest of their group first, as texts of groups that these join need no more alignments.  Texts with a common
+sketch are compared in blocks, so no task holds more than two blocks of them at once.
 
 Texts without words link with nothing.  Texts of fewer than three words are one k-mer.
 Word sequences are told apart by 64-bit hashes.
@@ -39,7 +38,9 @@ SIMILARITY = 0.8
 KMER_WORDS = 3
 SKETCHES = 32
 SKETCH_KMERS = 2
-SMALL_BUCKET = 16
+WORD_CLASSES = 256
+BLOCK = 1024
+ALIGNED_ROWS = 500
 _LAST = np.uint64(2**64 - 1)
 
 
@@ -77,6 +78,21 @@ def sketches(runs: np.ndarray, starts: np.ndarray, n_sketches: int, n_kmers: int
     return out
 
 
+def class_counts(hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """How many words of each class every text has, up to 255."""
+    n_texts = len(firsts) - 1
+    text = np.repeat(np.arange(n_texts), np.diff(firsts))
+    cells = text * WORD_CLASSES + (hashes >> np.uint64(20)).astype(np.int64) % WORD_CLASSES
+    counts = np.bincount(cells, minlength=n_texts * WORD_CLASSES)
+    return np.minimum(counts, 255).astype(np.uint8).reshape(n_texts, WORD_CLASSES)
+
+
+def _lists(values: np.ndarray) -> pa.ListArray:
+    """The rows of a table of 64-bit values as lists."""
+    return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1],
+                                    pa.array(values.ravel().view(np.int64)))
+
+
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for words in words_of(batch.column("text"), LETTERS):
@@ -90,11 +106,11 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 terms = words.hashes * powers(place.max() + 2, 0xA0761D6478BD642F)[place + 1]
                 content[filled] = mixed(np.add.reduceat(terms, words.firsts[:-1][filled]))
                 found[filled] = sketches(*kmers(words.hashes, words.firsts, KMER_WORDS), SKETCHES, SKETCH_KMERS)
-            lists = pa.ListArray.from_arrays(np.arange(len(n_words) + 1, dtype=np.int32) * SKETCHES,
-                                             pa.array(found.ravel().view(np.int64)))
+            counts = class_counts(words.hashes, words.firsts)
             yield pa.record_batch([rows.column("id"), rows.column("text_key"),
-                                   pa.array(content.view(np.int64), mask=~filled), lists],
-                                  names=["id", "text_key", "node", "sketches"])
+                                   pa.array(content.view(np.int64), mask=~filled), _lists(found),
+                                   pa.array(n_words), _lists(counts.view(np.int64))],
+                                  names=["id", "text_key", "node", "sketches", "n_words", "counts"])
 
 
 def banded_distance(a: list[int], b: list[int], limit: int) -> int:
@@ -151,49 +167,87 @@ def similar(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sides = []
-        for side in ("a", "b"):
-            words = []
-            for chunk in words_of(batch.column(side), LETTERS):
-                words.extend(np.split(chunk.hashes, chunk.firsts[1:-1]))
-            sides.append(words)
-        found = [similar(a, b, SIMILARITY) for a, b in zip(*sides)]
-        yield pa.record_batch([batch.column("node"), batch.column("leader"), pa.array(found, pa.bool_())],
-                              names=["node", "leader", "similar"])
-
-
-def _align(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (node, leader) and whether their texts are similar."""
+    for whole in batches:
+        for start in range(0, len(whole), ALIGNED_ROWS):
+            batch = whole.slice(start, ALIGNED_ROWS)
+            sides = []
+            for side in ("a", "b"):
+                words = []
+                for chunk in words_of(batch.column(side), LETTERS):
+                    words.extend(np.split(chunk.hashes, chunk.firsts[1:-1]))
+                sides.append(words)
+            found = pa.array([similar(a, b, SIMILARITY) for a, b in zip(*sides)], pa.bool_())
+            yield pa.record_batch([batch.column("node"), batch.column("leader")], names=["a", "b"]).filter(found)
+
+
+def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (node, leader) whose texts are similar, as (a, b)."""
+    # Pairs are few bytes but long to align, so their number of tasks must not follow from their size.
+    parts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return session.stored(
-        pairs.join(texts.select("node", F.col("text").alias("a")), "node")
+        pairs.repartition(parts, "node", "leader").join(texts.select("node", F.col("text").alias("a")), "node")
         .join(texts.select(F.col("node").alias("leader"), F.col("text").alias("b")), "leader")
-        .mapInArrow(_aligned, "node bigint, leader bigint, similar boolean"), "aligned")
-
+        .mapInArrow(_aligned, "a bigint, b bigint"), "links")
 
-def _links(aligned: DataFrame) -> DataFrame:
-    return aligned.where("similar").select(F.col("node").alias("a"), F.col("leader").alias("b"))
 
-
-def _grouped(links: DataFrame, central: DataFrame) -> DataFrame:
-    """(node, group): the most central text that each linked text was led to, directly or through one other.
-
-    Texts with one group are linked; linked texts may still have two, which only costs further alignments.
-    """
-    rank = central.select(F.col("node").alias("b"), "central")
-    first = session.stored(links.join(rank, "b").groupBy(F.col("a").alias("node")).agg(
-        F.max_by("b", F.struct("central", "b")).alias("group")), "led")
-    further = first.select(F.col("node").alias("group"), F.col("group").alias("further"))
-    return first.join(further, "group", "left").select("node", F.coalesce("further", "group").alias("group"))
+def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of different groups in each part whose word counts allow them to be similar.  Parts come in one piece."""
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch] if rest is None else [rest, batch]).combine_chunks()
+        parts = table["part"].to_numpy()
+        end = int(np.searchsorted(parts, parts[-1])) if len(parts) else 0  # the last part may go on in the next batch
+        yield from _close_in(table.slice(0, end))
+        rest = pa.Table.from_batches(table.slice(end).to_batches()).combine_chunks().to_batches()
+        rest = rest[0] if rest else None
+    if rest is not None:
+        yield from _close_in(pa.Table.from_batches([rest]))
+
+
+def _close_in(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    part, node, group, block, n_words = (
+        table[name].to_numpy() for name in ("part", "node", "group", "block", "n_words"))
+    counts = table["counts"].combine_chunks().flatten().to_numpy().view(np.uint8).reshape(-1, WORD_CLASSES)
+    one, step = np.arange(len(part)), 0
+    while len(one):
+        step += 1  # each row meets the one that many rows further on, while that is in its part
+        one = one[:np.searchsorted(one, len(part) - step)]
+        one = one[part[one] == part[one + step]]
+        x = one[(group[one] != group[one + step]) & ((block[one] != block[one + step]) | (block[one] < 0))]
+        longest = np.maximum(n_words[x], n_words[x + step])
+        limit = ((1 - SIMILARITY) * longest + 1e-9).astype(np.int64)
+        uneven = np.abs(n_words[x] - n_words[x + step])
+        x, longest, limit, uneven = (v[uneven <= limit] for v in (x, longest, limit, uneven))
+        a, b = counts[x], counts[x + step]
+        # A changed word alters two counts by one, an added or missing word one.
+        least = (uneven + (np.maximum(a, b) - np.minimum(a, b)).sum(axis=1, dtype=np.int64) + 1) // 2
+        x, least, longest = (v[least <= limit] for v in (x, least, longest))
+        if len(x):
+            yield pa.record_batch([np.minimum(node[x], node[x + step]), np.maximum(node[x], node[x + step]),
+                                   least / longest], names=["node", "leader", "distance"])
+
+
+def _close_across_groups(members: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, leader, distance): all pairs with a common sketch that may be similar and are in different groups."""
+    grouped = session.stored(members.join(groups, "node"), "grouped")
+    mixed_keys = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    last = F.floor((F.col("n") - 1) / BLOCK)
+    parts = (grouped.join(mixed_keys.select("key"), "key", "left_semi")
+             .join(nodes.select("node", "n_words", "counts"), "node")
+             .withColumn("own", F.pmod(F.xxhash64("node"), last + 1))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
+             .select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("part"), "node", "group",
+                     F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")).alias("block"),
+                     "n_words", "counts"))
+    return session.stored(
+        parts.repartition("part").sortWithinPartitions("part")
+        .mapInArrow(_close_pairs, "node bigint, leader bigint, distance double").distinct(), "close")
 
 
-def _unlinked_pairs(compared: DataFrame) -> DataFrame:
-    """Pairs (node, leader) of each bucket's members in different groups, without those of two that are like its leader."""
-    buckets = compared.groupBy("key").agg(F.collect_list(F.struct("node", "similar", "group")).alias("members"))
-    return (buckets.select(F.explode("members").alias("x"), "members")
-            .select("x", F.explode("members").alias("y"))
-            .where("x.node < y.node and not (x.similar and y.similar) and x.group != y.group")
-            .select(F.col("x.node").alias("node"), F.col("y.node").alias("leader")))
+def _with_groups(pairs: DataFrame, groups: DataFrame, a: str, b: str) -> DataFrame:
+    """Pairs of texts with the groups of both."""
+    return (pairs.join(groups.select(F.col("node").alias(a), F.col("group").alias("group_a")), a)
+            .join(groups.select(F.col("node").alias(b), F.col("group").alias("group_b")), b))
 
 
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -202,63 +256,42 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     keyed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                         F.xxhash64(F.col(text_col)).alias("text_key"))
     rows = session.stored(
-        keyed.mapInArrow(_sketch_batches, f"id {id_type}, text_key bigint, node bigint, sketches array<bigint>")
+        keyed.mapInArrow(_sketch_batches, f"id {id_type}, text_key bigint, node bigint, sketches array<bigint>, "
+                                          "n_words bigint, counts array<bigint>")
         .withColumn("row", F.monotonically_increasing_id()), "sketches")
     nodes = session.stored(rows.where("node is not null").groupBy("node").agg(
-        F.min(F.struct("id", "text_key")).alias("first"), F.first("sketches").alias("sketches")), "nodes")
-
-    pending = nodes.select("node", F.posexplode("sketches").alias("band", "sketch")).select(
-        "node", "band", F.xxhash64("band", "sketch").alias("key"))
-    texts, links, others, central, group, turn = None, None, None, None, None, 0
-    while True:
-        sizes = pending.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-        shared = session.stored(pending.join(sizes, "key"), "shared")
-        if central is None:
-            central = session.stored(shared.groupBy("node").agg(F.sum("n").alias("central")), "central")
-        leaders = session.stored(shared.join(central, "node").groupBy("key").agg(
-            F.max(F.struct("central", "node")).alias("leader")), "leaders")
-        members = session.stored(shared.join(leaders, "key").where("node != leader.node"), "members")
-        if texts is None:  # later rounds pair texts of the first only
-            wanted = shared.select("node").distinct().join(nodes, "node").select(
-                "node", F.col("first.id").alias("id"), F.col("first.text_key").alias("text_key"))
-            texts = session.stored(
-                keyed.join(wanted, keyed["id"].eqNullSafe(wanted["id"]) & (keyed["text_key"] == wanted["text_key"]))
-                .select("node", "text").dropDuplicates(["node"]), "texts")
-            # Each text meets the most central of its leaders first; that alone joins most copies with their original.
-            best = members.groupBy("node").agg(F.max("leader").alias("leader")).select("node", "leader.node")
-            aligned = _align(best.toDF("node", "leader"), texts)
-            links = _links(aligned)
-            group = session.stored(_grouped(links, central), "groups")
-        members = members.withColumn("leader", F.col("leader.node"))
-        pairs = members.select("node", "leader")
-        pairs = (pairs if others is None else pairs.union(others)).distinct()
-        if turn == 0:
-            pairs = pairs.join(aligned, ["node", "leader"], "left_anti")
-        leading = group.select(F.col("node").alias("leader"), F.col("group").alias("leading"))
-        pairs = session.stored(
-            pairs.join(group, "node", "left").join(leading, "leader", "left")
-            .where(F.coalesce("group", "node") != F.coalesce("leading", "leader")).select("node", "leader"), "pairs")
-        if turn and pairs.isEmpty():
-            break
-        aligned = _align(pairs, texts) if turn else aligned.union(_align(pairs, texts))
-        links = links.union(_links(aligned))
-        group = session.stored(_grouped(links.distinct(), central), "groups")
-        turn += 1
-        # Pairs that were not aligned were in one group before.
-        compared = session.stored(
-            members.join(aligned, ["node", "leader"], "left").join(group, "node", "left")
-            .withColumns({"group": F.coalesce("group", "node"), "similar": F.coalesce("similar", F.lit(True))}), "compared")
-        # The leader was compared with all others, so a bucket whose other texts are one group has no more links to find.
-        mixed_keys = compared.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-        compared = compared.join(mixed_keys.select("key"), "key", "left_semi")
-        others = _unlinked_pairs(compared.where(F.col("n") <= SMALL_BUCKET))
-        pending = (compared.where(F.col("n") > SMALL_BUCKET).join(nodes, "node")
-                   .select("node", "band", F.xxhash64(
-                       "key", F.get("sketches", (F.col("band") + turn) % SKETCHES)).alias("key")))
-    components = connected_components(links, nodes.select("node"))
-    named = rows.drop("sketches").join(components, "node", "left")
+        F.min(F.struct("id", "text_key")).alias("first"),
+        *[F.first(c).alias(c) for c in ("sketches", "n_words", "counts")]), "nodes")
+
+    buckets = nodes.select("node", F.posexplode("sketches").alias("band", "sketch")).select(
+        "node", F.xxhash64("band", "sketch").alias("key"))
+    sizes = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    members = session.stored(buckets.join(sizes, "key"), "members")
+    central = session.stored(members.groupBy("node").agg(F.sum("n").alias("central")), "central")
+    wanted = central.join(nodes, "node").select(
+        "node", F.col("first.id").alias("id"), F.col("first.text_key").alias("text_key"))
+    texts = session.stored(
+        keyed.join(wanted, keyed["id"].eqNullSafe(wanted["id"]) & (keyed["text_key"] == wanted["text_key"]))
+        .select("node", "text").dropDuplicates(["node"]), "texts")
+
+    leaders = members.join(central, "node").groupBy("key").agg(F.max(F.struct("central", "node")).alias("leader"))
+    best = members.join(leaders, "key").groupBy("node").agg(F.max("leader")["node"].alias("leader"))
+    links = _links(best.where("node != leader"), texts)
+    groups = session.stored(connected_components(links, central).withColumnRenamed("component", "group"), "groups")
+    close = _close_across_groups(members, groups, nodes)
+    for all_pairs in (False, False, True):
+        across = _with_groups(close, groups, "node", "leader").where("group_a != group_b")
+        if not all_pairs:  # the closest pair of each group joins most groups that belong together
+            across = (across.withColumn("group", F.explode(F.array("group_a", "group_b"))).groupBy("group")
+                      .agg(F.min(F.struct("distance", "node", "leader")).alias("pair")).select("pair.*").distinct())
+        links = _with_groups(_links(across.select("node", "leader"), texts), groups, "a", "b")
+        joined = connected_components(links.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")),
+                                      groups.select(F.col("group").alias("node")))
+        groups = session.stored(groups.join(joined.withColumnRenamed("node", "group"), "group")
+                                .select("node", F.col("component").alias("group")), "groups")
+    named = rows.drop("sketches", "n_words", "counts").join(groups, "node", "left")
     # Documents without words are classes of their own.
-    named = session.stored(named.withColumn("class", F.coalesce(F.concat(F.lit("="), "component"),
+    named = session.stored(named.withColumn("class", F.coalesce(F.concat(F.lit("="), F.coalesce("group", "node")),
                                                                 F.col("row").cast("string"))), "classes")
     firsts = session.stored(named.groupBy("class").agg(
         F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first")), "firsts")

@@ -118,6 +118,28 @@ def test_edited_copies_of_one_text_are_one_group_at_any_number(spark):
     assert {r.id: r.class_id for r in got} == expected
 
 
+def test_no_link_is_lost_where_many_texts_share_a_passage(spark):
+    """All pairs with a common sketch count, also when far more texts than those two have it."""
+    rng = random.Random(10)
+    vocabulary = [f"w{i}" for i in range(5000)]
+    passage = rng.choices(vocabulary, k=150)
+    rows = []
+    for _ in range(150):
+        words = passage + rng.choices(vocabulary, k=150)
+        rows.append((len(rows), " ".join(words)))
+        for at in rng.sample(range(150, 300), 54):
+            words[at] = rng.choice(vocabulary)
+        rows.append((len(rows), " ".join(words)))
+    (words,) = words_of(pa.array([text for _, text in rows]), LETTERS)
+    found = near_copies.sketches(*near_copies.kmers(words.hashes, words.firsts, near_copies.KMER_WORDS),
+                                 near_copies.SKETCHES, near_copies.SKETCH_KMERS)
+    shared = (found[::2] == found[1::2]).any(axis=1)
+    assert shared.sum() > 140
+    got = near_copies.near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = {i: i - i % 2 if shared[i // 2] else i for i, _ in rows}
+    assert {r.id: r.class_id for r in got} == expected
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_copies.near_copy_groups(empty).count() == 0 and near_copies.drop_near_copies(empty).count() == 0
