@@ -135,9 +135,10 @@ def test_no_link_is_lost_where_many_texts_share_a_passage(spark):
                                  near_copies.SKETCHES, near_copies.SKETCH_KMERS)
     shared = (found[::2] == found[1::2]).any(axis=1)
     assert shared.sum() > 140
-    got = near_copies.near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
     expected = {i: i - i % 2 if shared[i // 2] else i for i, _ in rows}
-    assert {r.id: r.class_id for r in got} == expected
+    assert {r.id: r.class_id for r in near_copies.near_copy_groups(docs).collect()} == expected
+    assert sorted(r.doc_id for r in near_copies.drop_near_copies(docs).collect()) == sorted(set(expected.values()))
 
 
 def test_empty_table(spark):
