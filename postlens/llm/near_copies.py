@@ -13,9 +13,10 @@ Equal word sequences are put together first.  Then each text is aligned with the
 a sketch with, the one whose sketches are shared most: edited copies of one original often differ more from each other
 than from it, and this joins most of them.  What remains are texts that share a sketch but are in different groups.
 All of those pairs are looked at, whatever the number of texts with a sketch.  Most are ruled out by how often each of
-256 classes of words occurs in them, which bounds their edit distance from below; the others are aligned, those that
-are the closest of their group first, as texts of groups that these join need no more alignments.  Texts with a common
-sketch are compared in blocks, so no task holds more than two blocks of them at once.
+256 classes of words occurs in them, which bounds their edit distance from below.  The others are aligned where their
+texts lie together, the closest first, and texts whose groups are joined by then need no more alignments; so what
+leaves a task are the links that join groups, never more than it has texts.  Texts with a common sketch are compared in
+blocks, so no task holds more than two blocks of them at once.
 
 Texts without words link with nothing.  Texts of fewer than three words are one k-mer.
 Word sequences are told apart by 64-bit hashes.
@@ -190,24 +191,29 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         .mapInArrow(_aligned, "a bigint, b bigint"), "links")
 
 
-def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of different groups in each part whose word counts allow them to be similar.  Parts come in one piece."""
+def _whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows that come sorted by part, in tables that hold all rows of their parts."""
     rest = None
     for batch in batches:
         table = pa.Table.from_batches([batch] if rest is None else [rest, batch]).combine_chunks()
         parts = table["part"].to_numpy()
         end = int(np.searchsorted(parts, parts[-1])) if len(parts) else 0  # the last part may go on in the next batch
-        yield from _close_in(table.slice(0, end))
-        rest = pa.Table.from_batches(table.slice(end).to_batches()).combine_chunks().to_batches()
+        if end:
+            yield table.slice(0, end)
+        rest = pa.Table.from_batches(table.slice(end).to_batches(), table.schema).combine_chunks().to_batches()
         rest = rest[0] if rest else None
     if rest is not None:
-        yield from _close_in(pa.Table.from_batches([rest]))
+        yield pa.Table.from_batches([rest])
 
 
-def _close_in(table: pa.Table) -> Iterator[pa.RecordBatch]:
-    part, node, group, block, n_words = (
-        table[name].to_numpy() for name in ("part", "node", "group", "block", "n_words"))
+def _close_in(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of rows of one part, but different groups, whose word counts allow them to be similar, and how far apart
+    they are at least.  A pair with several common sketches is found for just one of them."""
+    part, node, group, band, block, n_words = (
+        table[name].to_numpy() for name in ("part", "node", "group", "band", "block", "n_words"))
     counts = table["counts"].combine_chunks().flatten().to_numpy().view(np.uint8).reshape(-1, WORD_CLASSES)
+    sketched = table["sketches"].combine_chunks().flatten().to_numpy().reshape(-1, SKETCHES)
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     one, step = np.arange(len(part)), 0
     while len(one):
         step += 1  # each row meets the one that many rows further on, while that is in its part
@@ -223,31 +229,65 @@ def _close_in(table: pa.Table) -> Iterator[pa.RecordBatch]:
         least = (uneven + (np.maximum(a, b) - np.minimum(a, b)).sum(axis=1, dtype=np.int64) + 1) // 2
         x, least, longest = (v[least <= limit] for v in (x, least, longest))
         if len(x):
-            yield pa.record_batch([np.minimum(node[x], node[x + step]), np.maximum(node[x], node[x + step]),
-                                   least / longest], names=["node", "leader", "distance"])
-
-
-def _close_across_groups(members: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(node, leader, distance): all pairs with a common sketch that may be similar and are in different groups."""
+            common = np.cumsum(sketched[x] == sketched[x + step], axis=1)
+            turn = (node[x] ^ node[x + step]) % np.maximum(common[:, -1], 1) + 1
+            here = common[np.arange(len(x)), band[x]] == turn
+            found.append((x[here], x[here] + step, (least / longest)[here]))
+    return tuple(np.concatenate(columns) for columns in zip(*found))
+
+
+def _close_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows that are in a close pair."""
+    for table in _whole_parts(batches):
+        paired = np.zeros(len(table), dtype=bool)
+        for rows in _close_in(table)[:2]:
+            paired[rows] = True
+        yield from table.filter(pa.array(paired)).to_batches()
+
+
+def _joined_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of groups that a similar pair of texts joins, without those that earlier pairs have joined already."""
+    into: dict[int, int] = {}
+
+    def joined(group: int) -> int:
+        while (up := into.get(group, group)) != group:
+            into[group] = into.get(up, up)
+            group = up
+        return group
+
+    for table in _whole_parts(batches):
+        words = []
+        for chunk in words_of(table["text"].combine_chunks(), LETTERS):
+            words.extend(np.split(chunk.hashes, chunk.firsts[1:-1]))
+        groups, links = table["group"].to_pylist(), []
+        one, other, distance = _close_in(table)
+        nearest = np.argsort(distance, kind="stable")
+        for x, y in zip(one[nearest].tolist(), other[nearest].tolist()):
+            a, b = joined(groups[x]), joined(groups[y])
+            if a != b and similar(words[x], words[y], SIMILARITY):
+                into[a] = b
+                links.append((groups[x], groups[y]))
+        yield pa.record_batch([pa.array([link[side] for link in links], pa.int64()) for side in (0, 1)], names=["a", "b"])
+
+
+def _links_across_groups(members: DataFrame, groups: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs of groups (a, b) that join all groups with similar texts among those with a common sketch."""
     grouped = session.stored(members.join(groups, "node"), "grouped")
     mixed_keys = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
     last = F.floor((F.col("n") - 1) / BLOCK)
     parts = (grouped.join(mixed_keys.select("key"), "key", "left_semi")
-             .join(nodes.select("node", "n_words", "counts"), "node")
+             .join(nodes.select("node", "n_words", "counts", "sketches"), "node")
              .withColumn("own", F.pmod(F.xxhash64("node"), last + 1))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
              .select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("part"), "node", "group",
-                     F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")).alias("block"),
-                     "n_words", "counts"))
-    return session.stored(
-        parts.repartition("part").sortWithinPartitions("part")
-        .mapInArrow(_close_pairs, "node bigint, leader bigint, distance double").distinct(), "close")
-
-
-def _with_groups(pairs: DataFrame, groups: DataFrame, a: str, b: str) -> DataFrame:
-    """Pairs of texts with the groups of both."""
-    return (pairs.join(groups.select(F.col("node").alias(a), F.col("group").alias("group_a")), a)
-            .join(groups.select(F.col("node").alias(b), F.col("group").alias("group_b")), b))
+                     "band", F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")).alias("block"),
+                     "n_words", "counts", "sketches"))
+    close = session.stored(parts.repartition("part").sortWithinPartitions("part").mapInArrow(_close_rows, parts.schema),
+                           "close")
+    # Rows are few bytes but long to align, so their number of tasks must not follow from their size.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return session.stored(close.join(texts, "node").repartition(tasks, "part").sortWithinPartitions("part")
+                          .mapInArrow(_joined_groups, "a bigint, b bigint"), "joins")
 
 
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -264,7 +304,7 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         *[F.first(c).alias(c) for c in ("sketches", "n_words", "counts")]), "nodes")
 
     buckets = nodes.select("node", F.posexplode("sketches").alias("band", "sketch")).select(
-        "node", F.xxhash64("band", "sketch").alias("key"))
+        "node", "band", F.xxhash64("band", "sketch").alias("key"))
     sizes = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = session.stored(buckets.join(sizes, "key"), "members")
     central = session.stored(members.groupBy("node").agg(F.sum("n").alias("central")), "central")
@@ -278,17 +318,10 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     best = members.join(leaders, "key").groupBy("node").agg(F.max("leader")["node"].alias("leader"))
     links = _links(best.where("node != leader"), texts)
     groups = session.stored(connected_components(links, central).withColumnRenamed("component", "group"), "groups")
-    close = _close_across_groups(members, groups, nodes)
-    for all_pairs in (False, False, True):
-        across = _with_groups(close, groups, "node", "leader").where("group_a != group_b")
-        if not all_pairs:  # the closest pair of each group joins most groups that belong together
-            across = (across.withColumn("group", F.explode(F.array("group_a", "group_b"))).groupBy("group")
-                      .agg(F.min(F.struct("distance", "node", "leader")).alias("pair")).select("pair.*").distinct())
-        links = _with_groups(_links(across.select("node", "leader"), texts), groups, "a", "b")
-        joined = connected_components(links.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")),
-                                      groups.select(F.col("group").alias("node")))
-        groups = session.stored(groups.join(joined.withColumnRenamed("node", "group"), "group")
-                                .select("node", F.col("component").alias("group")), "groups")
+    joined = connected_components(_links_across_groups(members, groups, nodes, texts),
+                                  groups.select(F.col("group").alias("node")))
+    groups = session.stored(groups.join(joined.withColumnRenamed("node", "group"), "group")
+                            .select("node", F.col("component").alias("group")), "groups")
     named = rows.drop("sketches", "n_words", "counts").join(groups, "node", "left")
     # Documents without words are classes of their own.
     named = session.stored(named.withColumn("class", F.coalesce(F.concat(F.lit("="), F.coalesce("group", "node")),

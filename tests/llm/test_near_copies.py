@@ -141,6 +141,23 @@ def test_no_link_is_lost_where_many_texts_share_a_passage(spark):
     assert sorted(r.doc_id for r in near_copies.drop_near_copies(docs).collect()) == sorted(set(expected.values()))
 
 
+def test_similar_texts_are_joined_by_fewer_links_than_texts():
+    rng = random.Random(31)
+    original = [f"w{rng.randrange(900)}" for _ in range(120)]
+    texts = [" ".join(f"x{rng.randrange(900)}" if rng.random() < .04 else w for w in original) for _ in range(80)]
+    docs = pa.record_batch({"id": range(80), "text": texts, "text_key": range(80)})
+    rows = [r for batch in near_copies._sketch_batches([docs]) for r in batch.to_pylist()]
+    shared = sorted(({**r, "part": hash((band, r["sketches"][band])), "band": band, "group": r["id"], "block": -1,
+                      "text": texts[r["id"]]} for r in rows for band in range(near_copies.SKETCHES)), key=lambda r: r["part"])
+    batches = pa.Table.from_pylist(shared).to_batches(max_chunksize=700)
+    links = [r for batch in near_copies._joined_groups(batches) for r in batch.to_pylist()]
+    groups = {i: {i} for i in range(80)}
+    for link in links:
+        both = groups[link["a"]] | groups[link["b"]]
+        groups.update(dict.fromkeys(both, both))
+    assert len(groups[0]) == 80 and len(links) == 79
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_copies.near_copy_groups(empty).count() == 0 and near_copies.drop_near_copies(empty).count() == 0
