@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 ROW_IDS = BLOCKS_AT_ONCE * BLOCK_IDS
 WORDS_HELD = 1 << 20
+WORDS_AT_ONCE = 2048  # the tokenizer's results take a hundred times the memory of their ids
+CHUNK_BYTES = 1 << 20
 FILE_SCHEMA = ("part int, first bigint, names array<bigint>, sizes array<bigint>, n_ids bigint, "
                "table binary, blocks array<binary>")
 
@@ -36,6 +39,7 @@ class _Words:
     """Ids of the words met so far."""
 
     def __init__(self, tokenizer: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already share out the cores
         from tokenizers import Tokenizer  # its threads must not outlive a fork of the worker
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.clear()
@@ -54,21 +58,30 @@ class _Words:
             len(distinct), dtype=bool)
         new = np.flatnonzero(~known)
         if len(new):
-            found = [e.ids for e in self.tokenizer.encode_batch_fast([word(at[i]) for i in new], add_special_tokens=False)]
-            lengths = np.array([len(ids) for ids in found])
+            lengths, ids = self._tokenized(word, at[new])
             self.hashes = np.insert(self.hashes, place[new], distinct[new])
             self.firsts = np.insert(self.firsts, place[new], len(self.ids) + np.cumsum(lengths) - lengths)
             self.lengths = np.insert(self.lengths, place[new], lengths)
-            self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.int32, lengths.sum())])
+            self.ids = np.concatenate([self.ids, ids])
             place = np.searchsorted(self.hashes, distinct)
         return self.firsts[place][back], self.lengths[place][back]
 
+    def _tokenized(self, word, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of ids of some words, and those ids."""
+        lengths, ids = [], []
+        for start in range(0, len(at), WORDS_AT_ONCE):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(
+                [word(i) for i in at[start:start + WORDS_AT_ONCE]], add_special_tokens=False)]
+            lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.int32, lengths[-1].sum()))
+        return np.concatenate(lengths), np.concatenate(ids)
+
 
 def _encoded(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
     """Ids of some documents, the number of their token ids, and those."""
     words = _Words(tokenizer)
     for batch in batches:
-        for chunk in words_of(batch.column("text"), SPACED, values=CASED):
+        for chunk in words_of(batch.column("text"), SPACED, CHUNK_BYTES, CASED):
             data = chunk_bytes(batch.column("text"), chunk.first_row, len(chunk.firsts) - 1)
             firsts, lengths = words.encode(chunk.hashes, lambda i: data[chunk.starts[i]:chunk.ends[i]].decode())
             # An end after each text: the first of all held ids.

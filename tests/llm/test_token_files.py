@@ -61,6 +61,23 @@ def test_files_hold_the_ids_of_the_library(spark, scratch):
         start += len(ids)
 
 
+def test_tokenizer_gets_few_words_at_once():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER), encoding="utf-8") as file:
+        words = token_files._Words(file.read())
+    library, sizes = words.tokenizer, []
+
+    class Counted:
+        def encode_batch_fast(self, some, **options):
+            sizes.append(len(some))
+            return library.encode_batch_fast(some, **options)
+
+    words.tokenizer = Counted()
+    n = 3 * token_files.WORDS_AT_ONCE + 1
+    firsts, lengths = words.encode(np.arange(n, dtype=np.uint64), lambda i: f"word{i}")
+    assert sum(sizes) == n and max(sizes) <= token_files.WORDS_AT_ONCE
+    assert words.ids[firsts[-1]:firsts[-1] + lengths[-1]].tolist() == library.encode(f"word{n - 1}").ids
+
+
 def test_empty_table(spark, scratch):
     token_files.write_ids(spark.createDataFrame([], "doc_id long, text string"), f"{scratch}/none")
     assert token_files.read_ids(spark, f"{scratch}/none").count() == 0
