@@ -103,13 +103,8 @@ def questions(panels: list[Panel]) -> tuple[dict[str, Panel], list[tuple[str, st
     return distinct, keys
 
 
-def bucket_counts(distinct: dict[str, Panel], fact_rows: DataFrame, *by: str) -> DataFrame:
-    """_query, bucket, post_count, lat, lon for every panel question, from one pass over long fact rows.
-
-    Each fact row is expanded into one (question, bucket) row per question it
-    feeds; one grouped aggregate, partially aggregated before its shuffle,
-    counts them all, for each value of the columns ``by`` apart.  Works on batch and streaming rows alike.
-    """
+def _fed_buckets(distinct: dict[str, Panel], fact_rows: DataFrame, *by: str) -> DataFrame:
+    """Long fact rows expanded into one (question, bucket) row per question they feed, with the columns ``by``."""
     no_point = F.lit(None).cast("double")
     feeds = []
     for key, panel in distinct.items():
@@ -117,8 +112,16 @@ def bucket_counts(distinct: dict[str, Panel], fact_rows: DataFrame, *by: str) ->
         lat, lon = (F.col("lat"), F.col("lon")) if with_point else (no_point, no_point)
         feeds.append(F.when(F.col("table_name") == panel.index_name,
                             F.transform(buckets, _fed_row(key, lat, lon))))
-    fed = fact_rows.select(*by, F.inline(F.flatten(F.filter(F.array(*feeds), lambda f: f.isNotNull()))))
-    return fed.groupBy(*by, "_query", "bucket").agg(
+    return fact_rows.select(*by, F.inline(F.flatten(F.filter(F.array(*feeds), lambda f: f.isNotNull()))))
+
+
+def bucket_counts(distinct: dict[str, Panel], fact_rows: DataFrame) -> DataFrame:
+    """_query, bucket, post_count, lat, lon for every panel question, from one pass over long fact rows.
+
+    One grouped aggregate, partially aggregated before its shuffle, counts all questions.
+    Works on batch and streaming rows alike.
+    """
+    return _fed_buckets(distinct, fact_rows).groupBy("_query", "bucket").agg(
         F.count(F.lit(1)).alias("post_count"), F.avg("lat").alias("lat"), F.avg("lon").alias("lon"))
 
 
@@ -155,19 +158,26 @@ def dashboard(panels: list[Panel], fact_rows: DataFrame, start=None, end=None) -
     return union.join(catalog, "_query").select(*PANEL_COLUMNS)
 
 
-def dashboards(panels: list[Panel], fact_rows: DataFrame, runs: list, by: str) -> DataFrame:
+def dashboards(panels: list[Panel], fact_rows: DataFrame, runs: list, by: str, groups: list[str],
+               counting: Column) -> DataFrame:
     """Every panel's rows for each of several runs in one pass: ``by``, panel_id, bucket, post_count, lat, lon.
 
-    ``fact_rows`` has a row for each run (a value of ``by``) that counts it.  Term panels rank their counted
-    buckets with a limit, so that each task passes on only as many as a panel shows.
+    ``counting`` is the array of runs (values of ``by``) that count a fact row, and follows from its columns
+    ``groups``.  Each row is counted once, within its group; only these counts are repeated for the runs.
+    Term panels rank their counted buckets with a limit, so that each task passes on only as many as a panel shows.
     """
     spark = fact_rows.sparkSession
     distinct, keys = questions(panels)
-    counted = bucket_counts(distinct, fact_rows, by)
+    counted = _fed_buckets(distinct, fact_rows, *groups).groupBy(*groups, "_query", "bucket").agg(
+        F.count(F.lit(1)).alias("post_count"), F.count("lat").alias("points"),
+        F.sum("lat").alias("lat"), F.sum("lon").alias("lon"))
+    counted = counted.select(F.explode(counting).alias(by), "_query", "bucket", "post_count", "points", "lat", "lon")
     # A count panel has a row even where nothing was counted.
-    nothing = [(run, key, None, 0, None, None) for run in runs for key, panel in distinct.items() if panel.agg_type == "count"]
+    nothing = [(run, key, None, 0, 0, None, None)
+               for run in runs for key, panel in distinct.items() if panel.agg_type == "count"]
+    points = F.nullif(F.sum("points"), F.lit(0))
     counted = counted.unionByName(spark.createDataFrame(nothing, counted.schema)).groupBy(by, "_query", "bucket").agg(
-        F.sum("post_count").alias("post_count"), F.max("lat").alias("lat"), F.max("lon").alias("lon"))
+        F.sum("post_count").alias("post_count"), (F.sum("lat") / points).alias("lat"), (F.sum("lon") / points).alias("lon"))
     counted = session.stored(counted, "panel_buckets")
     sizes = {key: panel.bucket_size for key, panel in distinct.items()
              if panel.agg_type == "terms" and panel.bucket_size is not None}

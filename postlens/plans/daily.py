@@ -43,7 +43,7 @@ def report_days(stored: FactStore, panel_list: list[panels.Panel], runs: list[dt
     rows = stored.fact_rows(min(runs) - (days - 1) * DAY, max(runs) + DAY)
     first, last = F.greatest("post_date", "run_date"), F.date_add("post_date", days - 1)
     counting = F.filter(F.when(first <= last, F.sequence(first, last)), lambda run: run.isin(runs))
-    answers = panels.dashboards(panel_list, rows.withColumn("run_date", F.explode(counting)), runs, "run_date")
+    answers = panels.dashboards(panel_list, rows, runs, "run_date", ["post_date", "run_date"], counting)
     turn = (_answers(stored).agg(F.max("turn")).first()[0] or 0) + 1
     store.append_table(answers.withColumn("turn", F.lit(turn)).coalesce(1), f"{stored.root}/answers", ["turn"])
 

@@ -74,6 +74,26 @@ def test_reports_equal_the_dashboard_of_what_had_landed(spark, scratch):
         F.to_date("broker_ts")).distinct().collect()}
 
 
+def test_runs_share_the_counts_of_their_days(spark, monkeypatch):
+    """Made-up points of two days: a run over both has the mean of all points, not of the days' means."""
+    rows = facts.fact_rows(enriched_rows(spark, [(1, "2026-03-01 10:00:00", ["a"], D1), (2, "2026-03-01 11:00:00", ["a"], D1),
+                                                 (3, "2026-03-02 10:00:00", ["A"], D2)]), "run_date")
+    rows = rows.withColumn("lat", F.when(F.col("lat").isNotNull(), F.col("id") * 0.5))
+    panel_list = [panels.Panel("count", "sentiments", "count", None, None, None),
+                  panels.Panel("tags", "hashtags", "terms", "hashtags", 5, None),
+                  panels.Panel("map", "locations", "geohash_grid", None, None, 1)]
+    kept, stored = [], panels.session.stored
+    monkeypatch.setattr(panels.session, "stored", lambda df, name: kept.append(df) or stored(df, name))
+    counting = F.when(F.col("run_date") == F.lit(D1), F.array(F.lit(D1), F.lit(D2))).otherwise(F.array(F.lit(D2)))
+    got = panels.dashboards(panel_list, rows, [D1, D2], "run_date", ["run_date"], counting).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([
+        (D1, "count", None, 2, None, None), (D1, "tags", "a", 2, None, None), (D1, "map", "s", 2, 0.75, 2.0),
+        (D2, "count", None, 3, None, None), (D2, "tags", "a", 3, None, None), (D2, "map", "s", 3, 1.0, 2.0)], key=str)
+    # Rows are counted before anything is repeated for the runs (a plan lists its last step first).
+    plan = kept[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan[plan.index("explode("):plan.index("inline(")]
+
+
 def test_backfill_empties_dates_that_lost_their_posts(spark, scratch):
     inputs = Inputs(spark, data_dir("odd"))
     backfill.backfill(inputs, f"{scratch}/facts")
