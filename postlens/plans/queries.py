@@ -465,7 +465,9 @@ def approx_hashtag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retweet_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of authors in the repost graph: reposting passes rank to the original author."""
-    reposts = Inputs(spark, data_dir).distinct.where(
+    columns = ["post_id", "is_retweet", "author_id", "retweeted_author_id"]
+    parsed = feed.parse_posts(Inputs(spark, data_dir).feed, columns=[*columns, "created_at", "text"])
+    reposts = posts.distinct_posts(feed.valid_posts(parsed), columns).where(
         F.col("is_retweet") & F.col("author_id").isNotNull() & F.col("retweeted_author_id").isNotNull()
         & (F.col("author_id") != F.col("retweeted_author_id")))
     edges = reposts.select(F.col("author_id").alias("src"), F.col("retweeted_author_id").alias("dst"),

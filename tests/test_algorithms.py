@@ -87,6 +87,18 @@ def test_pagerank_matches_linear_solve(spark, data_root):
         assert got[node] == pytest.approx(rank, abs=1e-10)
 
 
+def test_influence_rank_reads_only_the_repost_fields(spark, data_root, monkeypatch):
+    edges = []
+    monkeypatch.setattr(graph, "pagerank", lambda df: edges.append(df) or df.withColumnRenamed("src", "node").withColumn(
+        "rank", F.lit(0.0)))
+    queries.retweet_influence_rank(spark, data_dir("odd"))
+    plan = edges[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "retweeted_status" in plan
+    assert not [field for field in ("bounding_box", "favorite_count", "retweet_count") if field in plan]
+    grouped = next(line for line in plan.splitlines() if "Aggregate" in line)
+    assert "text#" not in grouped and "hashtags" not in grouped
+
+
 def test_pagerank_small_graph_with_dangling_node(spark):
     edges = [(1, 2), (1, 2), (2, 3), (3, 1), (1, 4)]
     df = spark.createDataFrame([(a, b, 1.0) for a, b in edges], "src long, dst long, w double")
