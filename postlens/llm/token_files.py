@@ -1,8 +1,9 @@
 """Corpora as files of compressed token ids, in document order.
 
 Texts are encoded with a tokenizer that drops white space, so words are encoded one by
-one and each word only once per worker, and an end id follows every text.  Documents are
-sorted by id.  The files are Parquet tables whose rows hold about two million ids of
+one.  The distinct words of all texts are encoded first, each once, into sorted arrays in
+shared storage, where workers look up the ids.  An end id follows every text.  Documents are
+sorted by id.  The files are Parquet tables whose rows hold about four million ids of
 whole documents: the documents' ids and sizes, a frequency table of the token ids, and
 those in blocks of ``id_coder``, each of which has a checksum and can be read alone.
 
@@ -14,7 +15,9 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 
 from .. import session
 from .id_coder import BLOCK_IDS, BLOCKS_AT_ONCE, decode_blocks, encode_blocks
+from .shared_arrays import load_array, look_up, save_array, shard_of
 from .word_hashes import CASED, SPACED, positions, words_of
 
 TOKENIZER = "word_bpe_49k.json"
@@ -31,18 +35,43 @@ ROW_IDS = BLOCKS_AT_ONCE * BLOCK_IDS
 WORDS_HELD = 1 << 20
 WORDS_AT_ONCE = 2048  # the tokenizer's results take a hundred times the memory of their ids
 CHUNK_BYTES = 1 << 20
+SHARD_BYTES = 64 << 20  # of text, for each shard of its distinct words
 FILE_SCHEMA = ("part int, first bigint, names array<bigint>, sizes array<bigint>, n_ids bigint, "
                "table binary, blocks array<binary>")
 
 
+class Vocabulary(NamedTuple):
+    """Encoded words in shared storage."""
+    folder: str
+    shards: int
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of ids of some words, in the order of their hashes, and those ids.  Words not held have -1."""
+        _, shards, at = look_up(self.folder, "words", hashes, self.shards)
+        lengths, ids = np.full(len(hashes), -1), [np.empty(0, np.int32)]
+        borders = np.searchsorted(shards, np.arange(self.shards + 1))
+        for shard in np.flatnonzero(np.diff(borders)):
+            some = slice(borders[shard], borders[shard + 1])
+            ends, held = (load_array(self.folder, f"{name}-{shard}") for name in ("ends", "ids"))
+            known = at[some][at[some] >= 0]
+            sizes = ends[known + 1] - ends[known]
+            lengths[some][at[some] >= 0] = sizes
+            ids.append(held[positions(ends[known], sizes)])
+        return lengths, np.concatenate(ids)
+
+
 class _Words:
     """Ids of the words met so far."""
 
-    def __init__(self, tokenizer: str):
+    def __init__(self, tokenizer: str, vocabulary: Vocabulary | None = None):
+        self.model, self.vocabulary = tokenizer, vocabulary
+        self.clear()
+
+    @cached_property
+    def tokenizer(self):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already share out the cores
         from tokenizers import Tokenizer  # its threads must not outlive a fork of the worker
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.clear()
+        return Tokenizer.from_str(self.model)
 
     def clear(self) -> None:
         self.hashes, self.firsts = np.empty(0, np.uint64), np.empty(0, np.int64)
@@ -58,7 +87,7 @@ class _Words:
             len(distinct), dtype=bool)
         new = np.flatnonzero(~known)
         if len(new):
-            lengths, ids = self._tokenized(word, at[new])
+            lengths, ids = self._looked_up(distinct[new], word, at[new])
             self.hashes = np.insert(self.hashes, place[new], distinct[new])
             self.firsts = np.insert(self.firsts, place[new], len(self.ids) + np.cumsum(lengths) - lengths)
             self.lengths = np.insert(self.lengths, place[new], lengths)
@@ -66,7 +95,14 @@ class _Words:
             place = np.searchsorted(self.hashes, distinct)
         return self.firsts[place][back], self.lengths[place][back]
 
-    def _tokenized(self, word, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _looked_up(self, hashes: np.ndarray, word, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if self.vocabulary:
+            lengths, ids = self.vocabulary.find(hashes)
+            if (lengths >= 0).all():
+                return lengths, ids
+        return self.tokenized(word, at)  # the texts were others when they were read before
+
+    def tokenized(self, word, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of ids of some words, and those ids."""
         lengths, ids = [], []
         for start in range(0, len(at), WORDS_AT_ONCE):
@@ -77,9 +113,68 @@ class _Words:
         return np.concatenate(lengths), np.concatenate(ids)
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
+def _distinct_words(shards: int):
+    """The distinct words of a task's texts, in a row for each shard: hashes, numbers of bytes, and the bytes."""
+    def rows(hashes: np.ndarray, lengths: np.ndarray, data: np.ndarray) -> pa.RecordBatch:
+        order, firsts = np.argsort(hashes), np.cumsum(lengths) - lengths
+        hashes, lengths, firsts = hashes[order], lengths[order], firsts[order]
+        shard = shard_of(hashes, shards)
+        names = np.unique(shard)
+        parts = [slice(*np.searchsorted(shard, [name, name + 1])) for name in names]
+        columns = [[hashes[part].tobytes() for part in parts], [lengths[part].tobytes() for part in parts],
+                   [data[positions(firsts[part], lengths[part])].tobytes() for part in parts]]
+        return pa.record_batch([pa.array(names, pa.int32()), *[pa.array(c, pa.binary()) for c in columns]],
+                               names=["shard", "hashes", "lengths", "data"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, found = np.empty(0, np.uint64), []
+        for batch in batches:
+            for chunk in words_of(batch.column("text"), SPACED, CHUNK_BYTES, CASED):
+                hashes, at = np.unique(chunk.hashes, return_index=True)
+                if len(seen):
+                    new = seen[np.minimum(np.searchsorted(seen, hashes), len(seen) - 1)] != hashes
+                    hashes, at = hashes[new], at[new]
+                data = np.frombuffer(chunk_bytes(batch.column("text"), chunk.first_row, len(chunk.firsts) - 1), np.uint8)
+                lengths = chunk.ends[at] - chunk.starts[at]
+                found.append((hashes, lengths, data[positions(chunk.starts[at], lengths)]))
+                seen = np.sort(np.concatenate([seen, hashes]))
+                if len(seen) > WORDS_HELD:
+                    yield rows(*map(np.concatenate, zip(*found)))
+                    seen, found = np.empty(0, np.uint64), []
+        if len(seen):
+            yield rows(*map(np.concatenate, zip(*found)))
+    return run
+
+
+def encode_words(texts: DataFrame, tokenizer) -> Vocabulary:
+    """Encode the distinct words of all texts (text) into a new folder of the session's shared storage."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = int(4 + size // SHARD_BYTES)
+    folder = session.new_work_dir(texts.sparkSession, "encoded_words")
+
+    def save(group: pa.Table) -> pa.Table:
+        shard = group.column("shard")[0].as_py()
+        hashes, lengths = (np.concatenate([np.frombuffer(row.as_buffer(), kind) for row in group.column(name)])
+                           for name, kind in (("hashes", np.uint64), ("lengths", np.int64)))
+        data = b"".join(row.as_buffer() for row in group.column("data"))
+        hashes, at = np.unique(hashes, return_index=True)
+        ends = np.cumsum(lengths)
+        sizes, ids = _Words(tokenizer.value).tokenized(lambda i: data[ends[i] - lengths[i]:ends[i]].decode(), at)
+        save_array(folder, f"words-{shard}", hashes)
+        save_array(folder, f"ends-{shard}", np.concatenate([[0], np.cumsum(sizes)]))
+        save_array(folder, f"ids-{shard}", ids)
+        return pa.table({"words": pa.array([len(hashes)], pa.int64())})
+
+    words = texts.mapInArrow(_distinct_words(shards), "shard int, hashes binary, lengths binary, data binary")
+    held = words.repartition(2 * shards, "shard").groupBy("shard").applyInArrow(save, "words bigint")
+    held.agg(F.sum("words")).collect()
+    return Vocabulary(folder, shards)
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], tokenizer: str,
+             vocabulary: Vocabulary | None = None) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
     """Ids of some documents, the number of their token ids, and those."""
-    words = _Words(tokenizer)
+    words = _Words(tokenizer, vocabulary)
     for batch in batches:
         for chunk in words_of(batch.column("text"), SPACED, CHUNK_BYTES, CASED):
             data = chunk_bytes(batch.column("text"), chunk.first_row, len(chunk.firsts) - 1)
@@ -101,6 +196,7 @@ def write_ids(docs: DataFrame, path: str, tokenizer_path: str | None = None, id_
     """Encode all documents into the files of a new folder."""
     with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as file:
         tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
+    vocabulary = encode_words(docs.select(F.col(text_col).alias("text")), tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -116,7 +212,7 @@ def write_ids(docs: DataFrame, path: str, tokenizer_path: str | None = None, id_
                  pa.array([len(ids)], pa.int64()), pa.array([table], pa.binary()), pa.array([blocks], pa.list_(pa.binary()))],
                 names=["part", "first", "names", "sizes", "n_ids", "table", "blocks"])
 
-        for some in _encoded(batches, tokenizer.value):
+        for some in _encoded(batches, tokenizer.value, vocabulary):
             row.append(some)
             size += len(some[2])
             if size >= ROW_IDS:

@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -78,6 +79,19 @@ def test_tokenizer_gets_few_words_at_once():
     assert words.ids[firsts[-1]:firsts[-1] + lengths[-1]].tolist() == library.encode(f"word{n - 1}").ids
 
 
+def test_documents_take_their_ids_from_the_encoded_words(spark):
+    texts = ["one two one", None, "two\u3000 \u3000 three,four", ""]
+    with open(os.environ["TOKENIZER_DIR"] + "/" + token_files.TOKENIZER, encoding="utf-8") as file:
+        tokenizer = spark.sparkContext.broadcast(file.read())
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    vocabulary = token_files.encode_words(docs, tokenizer)
+    batch = pa.record_batch([pa.array(range(4)), pa.array(texts)], names=["id", "text"])
+    (names, sizes, ids), = token_files._encoded(iter([batch]), "no tokenizer", vocabulary)
+    library = Tokenizer.from_str(tokenizer.value)
+    want = [library.encode(t or "", add_special_tokens=False).ids + [2] for t in texts]
+    assert names == [0, 1, 2, 3] and sizes.tolist() == list(map(len, want)) and ids.tolist() == sum(want, [])
+
+
 def test_empty_table(spark, scratch):
     token_files.write_ids(spark.createDataFrame([], "doc_id long, text string"), f"{scratch}/none")
     assert token_files.read_ids(spark, f"{scratch}/none").count() == 0
